@@ -66,3 +66,38 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.message_quality(tables.messages(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the message jobs that need no payload decoding.
+
+READ_MESSAGES_SQL = "SELECT value, partition, \"offset\", timestamp AS ingest_time FROM sensor_messages"
+
+WITH_ARRIVAL_KEY_SQL = """
+SELECT partition, "offset", timestamp AS ingest_time,
+       CAST(row_number() OVER (ORDER BY timestamp, partition, "offset") AS BIGINT) AS arrival_rank
+FROM sensor_messages
+"""
+
+PARTITION_PROGRESS_SQL = """
+SELECT partition, CAST(count(*) AS BIGINT) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") + 1 AS next_offset, min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
+FROM sensor_messages GROUP BY partition
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT partition, "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM (
+  SELECT partition, "offset", lead("offset") OVER (PARTITION BY partition ORDER BY "offset") AS next_offset
+  FROM (SELECT DISTINCT partition, "offset" FROM sensor_messages)
+) WHERE next_offset > "offset" + 1
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT partition, "offset", first_partition, first_offset FROM (
+  SELECT partition, "offset",
+         first_value(partition) OVER w AS first_partition,
+         first_value("offset") OVER w AS first_offset
+  FROM sensor_messages WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY value ORDER BY timestamp, partition, "offset")
+) WHERE partition <> first_partition OR "offset" <> first_offset
+"""

@@ -151,3 +151,162 @@ def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_ops.export_backlog(tables.store(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what each store job returns; the
+# tables are visible as views under their own names.
+
+SCAN_READINGS_SQL = "SELECT * FROM reading_store"
+
+ONLY_ANOMALIES_SQL = "SELECT * FROM reading_store WHERE is_anomaly"
+
+WITH_METRIC_SQL = "SELECT * FROM reading_store WHERE temperature_celsius IS NOT NULL"
+
+FOR_DEVICE_SQL = "SELECT * FROM reading_store WHERE device_id = 'thermostat-0042'"
+
+WITH_DEVICE_KIND_SQL = """
+SELECT seq, device_id,
+       CASE WHEN contains(device_id, 'thermostat') THEN 'thermostat'
+            WHEN contains(device_id, 'motion') THEN 'motion'
+            ELSE 'other' END AS device_kind
+FROM reading_store
+"""
+
+FLAG_WITH_RULE_SQL = """
+SELECT seq, coalesce(temperature_celsius > 30.0 OR humidity_percent > 65.0, false) AS is_anomaly
+FROM reading_store
+"""
+
+LATE_READINGS_SQL = """
+SELECT seq, device_id, timestamp, ingest_time,
+       CAST(epoch_us(ingest_time) - epoch_us(timestamp) AS DOUBLE) / 1000000.0 AS lag_seconds
+FROM reading_store
+WHERE timestamp IS NOT NULL AND epoch_us(ingest_time) - epoch_us(timestamp) > 3600000000
+"""
+
+REPEATED_READINGS_SQL = """
+SELECT min(seq) AS first_seq, device_id, timestamp, CAST(count(*) AS BIGINT) AS copies, max(seq) AS last_seq
+FROM reading_store
+GROUP BY device_id, timestamp, temperature_celsius, humidity_percent, motion_detected, camera_status
+HAVING count(*) > 1
+"""
+
+RECENT_READINGS_SQL = "SELECT * FROM reading_store ORDER BY seq DESC LIMIT 100"
+
+RECENT_ANOMALIES_SQL = "SELECT * FROM reading_store WHERE is_anomaly ORDER BY seq DESC LIMIT 50"
+
+DEVICE_TEMPERATURE_SQL = """
+SELECT * FROM reading_store
+WHERE device_id = 'thermostat-0042' AND temperature_celsius IS NOT NULL
+ORDER BY seq DESC LIMIT 20
+"""
+
+RECENT_TEMPERATURES_SQL = """
+SELECT * FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 30
+"""
+
+TEMPERATURE_TREND_SQL = """
+SELECT seq, device_id, temperature_celsius, strftime(timezone('UTC', timestamp), '%H:%M:%S') AS time_label
+FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 20
+"""
+
+RECENT_PER_DEVICE_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY seq DESC) AS INTEGER) AS position
+  FROM reading_store WHERE temperature_celsius IS NOT NULL
+) WHERE position <= 20
+"""
+
+LAST_READING_PER_DEVICE_SQL = """
+SELECT r.*, g.readings
+FROM (SELECT max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS readings FROM reading_store GROUP BY device_id) g
+JOIN reading_store r ON r.seq = g.last_seq
+"""
+
+TOTAL_RECORDS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_records FROM reading_store"
+
+ANOMALY_COUNT_SQL = "SELECT CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomalies FROM reading_store"
+
+DEVICE_COUNTS_SQL = "SELECT device_id, CAST(count(*) AS BIGINT) AS count FROM reading_store GROUP BY device_id"
+
+AVG_TEMPERATURE_SQL = """
+SELECT coalesce(round(avg(CAST(temperature_celsius AS DOUBLE)), 2), 0.0) AS avg_temperature FROM reading_store
+"""
+
+ACTIVE_DEVICES_SQL = """
+SELECT CAST(count(DISTINCT device_id) + coalesce(max(CASE WHEN device_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+       AS active_devices
+FROM reading_store
+"""
+
+DEVICE_SUMMARY_SQL = """
+SELECT device_id,
+       CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomalies,
+       CAST(count(temperature_celsius) AS BIGINT) AS temperature_readings,
+       avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature,
+       min(seq) AS first_seq,
+       max(seq) AS last_seq
+FROM reading_store GROUP BY device_id
+"""
+
+KIND_SUMMARY_SQL = """
+SELECT device_kind,
+       CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomalies,
+       CAST(count(DISTINCT device_id) + max(CASE WHEN device_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS devices,
+       avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature
+FROM (
+  SELECT *, CASE WHEN contains(device_id, 'thermostat') THEN 'thermostat'
+                 WHEN contains(device_id, 'motion') THEN 'motion'
+                 ELSE 'other' END AS device_kind
+  FROM reading_store
+) GROUP BY device_kind
+"""
+
+BUSIEST_DEVICES_SQL = """
+SELECT device_id, readings, CAST(row_number() OVER (ORDER BY readings DESC, device_id) AS INTEGER) AS position
+FROM (
+  SELECT device_id, CAST(count(*) AS BIGINT) AS readings
+  FROM reading_store WHERE device_id IS NOT NULL GROUP BY device_id
+  ORDER BY readings DESC, device_id LIMIT 10
+)
+"""
+
+RECENT_DEVICE_COUNTS_SQL = """
+SELECT coalesce(device_id, 'unknown') AS device_id, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT * FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 30)
+GROUP BY coalesce(device_id, 'unknown')
+"""
+
+RECENT_ANOMALY_SPLIT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE NOT coalesce(is_anomaly, false)) AS BIGINT) AS normal,
+       CAST(count(*) FILTER (WHERE coalesce(is_anomaly, false)) AS BIGINT) AS anomaly
+FROM (SELECT * FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 30)
+"""
+
+TO_POINTS_SQL = """
+SELECT 'iot_sensors' AS measurement, coalesce(device_id, 'unknown') AS device_id,
+       CAST(temperature_celsius AS DOUBLE) AS temperature, CAST(humidity_percent AS DOUBLE) AS humidity,
+       motion_detected AS motion, is_anomaly AS anomaly, seq, timestamp AS time
+FROM reading_store
+"""
+
+UNEXPORTED_READINGS_SQL = """
+SELECT * FROM reading_store r WHERE NOT EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)
+"""
+
+LEDGER_ORPHANS_SQL = """
+SELECT seq, CAST(count(*) AS BIGINT) AS times_recorded, min(exported_at) AS first_exported_at
+FROM export_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM reading_store r WHERE r.seq = l.seq)
+GROUP BY seq
+"""
+
+EXPORT_BACKLOG_SQL = """
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM reading_store r WHERE EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)) AS exported,
+  (SELECT CAST(count(*) AS BIGINT) FROM reading_store r WHERE NOT EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)) AS unexported,
+  (SELECT min(ingest_time) FROM reading_store r WHERE NOT EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)) AS oldest_unexported,
+  (SELECT CAST(count(DISTINCT seq) AS BIGINT) FROM export_ledger l WHERE NOT EXISTS (SELECT 1 FROM reading_store r WHERE r.seq = l.seq)) AS orphans
+"""
