@@ -45,7 +45,7 @@ def float_text(value: Column) -> Column:
 
 def escape_tag(value: Column) -> Column:
     """Escape space, comma and '=' with a backslash, as tag values require."""
-    return F.regexp_replace(value, r"([ ,=])", r"\\\\$1")
+    return F.regexp_replace(value, r"([ ,=])", r"\\$1")
 
 
 def _number_field(name: str, value: Column) -> Column:
