@@ -114,7 +114,8 @@ def message_quality(messages: DataFrame) -> DataFrame:
     """Counts of each payload defect per log partition.
 
     The key-type checks parse the payload into VARIANT values, which keep the
-    JSON type of each key (string, number, null, ...).
+    JSON type of each key (string, number, null, ...). Both parses and the
+    object test are projected once and shared by all the defect flags.
     """
     source = with_ingest_time(messages)
     variant_schema = "device_id variant, timestamp variant, temperature_celsius variant, _unparsed string"
@@ -125,24 +126,29 @@ def message_quality(messages: DataFrame) -> DataFrame:
         parse_payload(F.col("value"), WIRE_SCHEMA).alias("_parsed"),
         F.from_json(text, variant_schema, {"allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_unparsed"}).alias("_v"),
     )
-    is_object = is_json_object(F.col("value"), F.col("_parsed"))
+    staged = parsed.select(
+        "partition",
+        F.col("value").isNull().alias("null_value"),
+        is_json_object(F.col("value"), F.col("_parsed")).alias("is_object"),
+        F.col("_parsed.timestamp").alias("stamp_text"),
+        F.col("_v.device_id").alias("device"),
+        F.col("_v.timestamp").alias("stamp"),
+        F.col("_v.temperature_celsius").alias("temperature"),
+    )
 
     def present(v: Column) -> Column:
         return v.isNotNull() & ~F.is_variant_null(v)
 
-    device = F.col("_v.device_id")
-    stamp = F.col("_v.timestamp")
-    temperature = F.col("_v.temperature_celsius")
-    stamp_text = F.col("_parsed.timestamp")
-    numeric = F.schema_of_variant(temperature).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
-    per_message = parsed.select(
+    is_object = F.col("is_object")
+    numeric = F.schema_of_variant(F.col("temperature")).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+    per_message = staged.select(
         "partition",
-        F.col("value").isNull().alias("null_value"),
-        (F.col("value").isNotNull() & ~is_object).alias("not_object"),
-        (is_object & ~(present(device) & (F.schema_of_variant(device) == F.lit("STRING")))).alias("no_device"),
-        (is_object & ~present(stamp)).alias("no_time"),
-        (is_object & present(stamp) & parse_iso_instant(stamp_text).isNull()).alias("bad_time"),
-        (is_object & present(temperature) & ~numeric).alias("bad_temperature"),
+        "null_value",
+        (~F.col("null_value") & ~is_object).alias("not_object"),
+        (is_object & ~(present(F.col("device")) & (F.schema_of_variant(F.col("device")) == F.lit("STRING")))).alias("no_device"),
+        (is_object & ~present(F.col("stamp"))).alias("no_time"),
+        (is_object & present(F.col("stamp")) & parse_iso_instant(F.col("stamp_text")).isNull()).alias("bad_time"),
+        (is_object & present(F.col("temperature")) & ~numeric).alias("bad_temperature"),
     )
     return per_message.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),

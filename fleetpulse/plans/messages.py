@@ -15,19 +15,19 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.decode_readings(tables.messages(spark, tables_dir))
+    return ops.decode_readings(tables.messages_for_decoding(spark, tables_dir))
 
 
 def decode_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.decode_extended(tables.messages(spark, tables_dir))
+    return ops.decode_extended(tables.messages_for_decoding(spark, tables_dir))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.parse_event_time(tables.messages(spark, tables_dir))
+    return ops.parse_event_time(tables.messages_for_decoding(spark, tables_dir))
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.flag_anomalies(tables.messages(spark, tables_dir))
+    return ops.flag_anomalies(tables.messages_for_decoding(spark, tables_dir))
 
 
 def with_arrival_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,11 +45,11 @@ def quarantine_failures(messages: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_failures(tables.messages(spark, tables_dir), fresh_dir(spark, "quarantine"))
+    return quarantine_failures(tables.messages_for_decoding(spark, tables_dir), fresh_dir(spark, "quarantine"))
 
 
 def bad_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.bad_timestamps(tables.messages(spark, tables_dir))
+    return ops.bad_timestamps(tables.messages_for_decoding(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.message_quality(tables.messages(spark, tables_dir))
+    return ops.message_quality(tables.messages_for_decoding(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) for the message jobs that need no payload decoding.
