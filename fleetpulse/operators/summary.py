@@ -204,3 +204,50 @@ def chart_summary(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
         F.map_from_arrays(devices, counts).alias("devices"),
         F.struct((F.size("_rows").cast("long") - anomalies).alias("normal"), anomalies.alias("anomaly")).alias("anomalies"),
     )
+
+
+def silent_devices(store: DataFrame, max_silence_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Devices whose newest reading arrived more than `max_silence_seconds` before the store's newest.
+
+    Silence is measured against the newest arrival in the store, not the
+    clock, so a replayed or paused store does not make every device look
+    dead. Per-device partials are reduced on the map side; the store-wide
+    newest arrival is a one-row table joined to them.
+    """
+    per_device = store.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.max("ingest_time").alias("last_ingest_time"),
+        F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    newest = store.agg(F.max("ingest_time").alias("_newest"))
+    silence = F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("last_ingest_time"))
+    return (
+        per_device.crossJoin(F.broadcast(newest))
+        .where(silence > F.lit(int(round(max_silence_seconds * 1_000_000))))
+        .select(
+            "device_id",
+            "last_seq",
+            "last_ingest_time",
+            "readings",
+            (silence.cast("double") / F.lit(1_000_000.0)).alias("silent_seconds"),
+        )
+    )
+
+
+def hourly_temperature(store: DataFrame) -> DataFrame:
+    """Per device and event-time hour (UTC): temperature count, mean, min, max and anomalies.
+
+    Readings without an event time or a temperature are left out. Hours are
+    epoch-aligned tumbling windows, so they do not depend on the session
+    time zone; the aggregation is partial per task.
+    """
+    temperature = F.col("temperature_celsius").cast("double")
+    rows = store.where(F.col("timestamp").isNotNull() & F.col("temperature_celsius").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(3600)) * F.lit(3600))
+    return rows.groupBy("device_id", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(temperature).alias("avg_temperature"),
+        F.min(temperature).alias("min_temperature"),
+        F.max(temperature).alias("max_temperature"),
+        F.count_if(F.col("is_anomaly")).alias("anomalies"),
+    )

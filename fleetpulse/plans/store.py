@@ -310,3 +310,34 @@ SELECT
   (SELECT min(ingest_time) FROM reading_store r WHERE NOT EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)) AS oldest_unexported,
   (SELECT CAST(count(DISTINCT seq) AS BIGINT) FROM export_ledger l WHERE NOT EXISTS (SELECT 1 FROM reading_store r WHERE r.seq = l.seq)) AS orphans
 """
+
+
+def silent_devices(spark: SparkSession, tables_dir: str, max_silence_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Devices quiet for over six hours (by default) before the store's newest arrival."""
+    return summary_ops.silent_devices(tables.store(spark, tables_dir), max_silence_seconds)
+
+
+def hourly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-device hourly temperature statistics by event time."""
+    return summary_ops.hourly_temperature(tables.store(spark, tables_dir))
+
+
+SILENT_DEVICES_SQL = """
+SELECT device_id, last_seq, last_ingest_time, readings, silent_seconds FROM (
+  SELECT device_id, max(seq) AS last_seq, max(ingest_time) AS last_ingest_time, CAST(count(*) AS BIGINT) AS readings,
+         CAST((SELECT epoch_us(max(ingest_time)) FROM reading_store) - epoch_us(max(ingest_time)) AS DOUBLE) / 1000000.0
+           AS silent_seconds
+  FROM reading_store WHERE device_id IS NOT NULL GROUP BY device_id
+) WHERE silent_seconds > 21600
+"""
+
+HOURLY_TEMPERATURE_SQL = """
+SELECT device_id, to_timestamp(CAST(floor(epoch_us(timestamp) / 3600000000) AS BIGINT) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS readings,
+       avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature,
+       min(CAST(temperature_celsius AS DOUBLE)) AS min_temperature,
+       max(CAST(temperature_celsius AS DOUBLE)) AS max_temperature,
+       CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomalies
+FROM reading_store WHERE timestamp IS NOT NULL AND temperature_celsius IS NOT NULL
+GROUP BY device_id, hour_start
+"""

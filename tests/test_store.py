@@ -46,6 +46,8 @@ WITH_SQL = [
     "unexported_readings",
     "ledger_orphans",
     "export_backlog",
+    "silent_devices",
+    "hourly_temperature",
 ]
 
 
