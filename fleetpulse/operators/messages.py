@@ -202,22 +202,31 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def redelivered_messages(messages: DataFrame) -> DataFrame:
+def redelivered_messages(messages: DataFrame, salts: int = 16) -> DataFrame:
     """Messages whose exact payload bytes arrived before, with the first delivery's key.
 
     Arrival order is (broker time, partition, offset). The first delivery of
-    each payload comes from a partial aggregation, so a payload repeated
-    millions of times is reduced on the map side; only payloads seen more
-    than once join back, and AQE broadcasts that side or splits a skewed key.
+    each payload comes from a partial aggregation, so even a payload repeated
+    a huge number of times is reduced on the map side. Only payloads seen
+    more than once join back to the log, and that join is salted: each
+    message carries one of `salts` salt values (a hash of its key) and each
+    repeated payload's first delivery is copied once per salt, so the copies
+    of one hot payload spread over `salts` tasks instead of one.
     """
     source = with_ingest_time(messages).where(F.col("value").isNotNull()).select("value", *KEY, "ingest_time")
     firsts = (
         source.groupBy("value")
         .agg(F.min(F.struct("ingest_time", "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select("value", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))
+        .select(
+            "value",
+            F.col("_first.partition").alias("first_partition"),
+            F.col("_first.offset").alias("first_offset"),
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+        )
     )
-    joined = source.join(firsts, "value")
+    salted = source.withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int"))
+    joined = salted.join(firsts, ["value", "_salt"])
     return joined.where(
         (F.col("partition") != F.col("first_partition")) | (F.col("offset") != F.col("first_offset"))
     ).select(*KEY, "first_partition", "first_offset")

@@ -17,24 +17,25 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, table_path(tables_dir, MESSAGES))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give CPU-heavy work (payload parsing) at least one task per core.
 
     A scan yields one task per file split, and a Parquet row group cannot be
     split, so a log kept in a few large row groups would parse on a few
-    cores. Such an input is redistributed round-robin first; an input that
-    already has a task per core - any large one - is left as it is, with no
-    extra shuffle.
+    cores. Such an input is hash-redistributed on its key first (hashing
+    keeps a retried task's rows the same, unlike round-robin); an input
+    that already has a task per core - any large one - is left as it is,
+    with no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
 def messages_for_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log, spread over all cores when it arrives in few splits."""
-    return spread(messages(spark, tables_dir))
+    return spread(messages(spark, tables_dir), "partition", "offset")
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:

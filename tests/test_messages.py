@@ -196,3 +196,19 @@ def test_iso_parser_rejects_loose_forms(spark):
     texts = ["2025-03-01", "2025", "2025-03-01T00:51", "2025-03-01T00:51:04 UTC", " 2025-03-01T00:51:04Z", "2025-02-30T00:00:00Z"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_instant(F.col("t")).alias("ts"))
     assert [r["ts"] for r in df.collect()] == [None] * len(texts)
+
+
+def test_hot_redelivered_payload(spark):
+    """A made-up payload delivered 3000 times over 4 partitions, plus a few singletons."""
+    hot = b'{"device_id":"t1","temperature_celsius":20.5}'
+    rows = [(hot, i % 4, i, None) for i in range(3000)]
+    rows += [(f'{{"device_id":"s{i}"}}'.encode(), 9, i, None) for i in range(50)]
+    rows += [(None, 8, 0, None), (None, 8, 1, None), (b"", 7, 0, None), (b"", 7, 1, None)]
+    df = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp").withColumn(
+        "timestamp", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("offset") * 10 + F.col("partition"))
+    )
+    result = ops.redelivered_messages(df).collect()
+    assert len(result) == 2999 + 1
+    firsts = {(r["first_partition"], r["first_offset"]) for r in result}
+    assert firsts == {(0, 0), (7, 0)}
+    assert len({(r["partition"], r["offset"]) for r in result}) == len(result)
