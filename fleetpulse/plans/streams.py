@@ -28,9 +28,10 @@ from fleetpulse.streaming import (
 DRAIN = {"availableNow": True}
 
 
-def _messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table as a stream, each micro-batch parsed on every core."""
     path = tables.stream_path(tables.table_path(tables_dir, tables.MESSAGES))
-    return message_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return message_stream(spark, path, min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:

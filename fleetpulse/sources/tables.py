@@ -34,15 +34,21 @@ def message_stream(
     fmt: str = "parquet",
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The message log as a stream with the envelope columns.
 
     With `kafka_options` (bootstrap servers, `subscribe`, `startingOffsets`,
     `maxOffsetsPerTrigger`, ...) it reads a Kafka topic; otherwise it reads
-    envelope files as they land in `path`.
+    envelope files as they land in `path`. `min_partitions` spreads each
+    micro-batch over at least that many tasks: Kafka splits its offset
+    ranges itself, files are hash-redistributed on the message key.
     """
     if kafka_options is not None:
-        raw = spark.readStream.format("kafka").options(**kafka_options).load()
+        options = dict(kafka_options)
+        if min_partitions:
+            options.setdefault("minPartitions", str(min_partitions))
+        raw = spark.readStream.format("kafka").options(**options).load()
         return raw.select(
             F.col("value"),
             F.col("partition").cast("int"),
@@ -52,7 +58,10 @@ def message_stream(
     reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    stream = reader.load(path)
+    if min_partitions:
+        stream = stream.repartition(min_partitions, "partition", "offset")
+    return stream
 
 
 def store_stream(
