@@ -25,3 +25,20 @@ def parse_iso_instant(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_clock(ts: Column) -> Column:
+    """'HH:mm:ss' of an instant in UTC, whatever the session time zone; null for null."""
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(86_400))
+    return F.format_string(
+        "%02d:%02d:%02d",
+        (seconds / 3600).cast("int"),
+        ((seconds % 3600) / 60).cast("int"),
+        (seconds % 60).cast("int"),
+    )
+
+
+def utc_datetime_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of an instant in UTC, whatever the session time zone; null for null."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+    return F.concat(day.cast("string"), F.lit(" "), utc_clock(ts))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.formats import two_decimals_with_unit
+from fleetpulse.functions.timeparse import utc_clock, utc_datetime_text
 from fleetpulse.operators.store import for_device, only_anomalies, with_metric
 from fleetpulse.schemas import (
     ANOMALY_LIMIT,
@@ -51,8 +52,7 @@ def recent_temperatures(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
 def temperature_trend(store: DataFrame, n: int = TREND_LIMIT) -> DataFrame:
     """The newest n temperature readings as a chart series with UTC time-of-day labels."""
     rows = recent_temperatures(store, n)
-    label = F.when(F.col("timestamp").isNotNull(), F.date_format(F.col("timestamp"), "HH:mm:ss"))
-    return rows.select("seq", "device_id", "temperature_celsius", label.alias("time_label"))
+    return rows.select("seq", "device_id", "temperature_celsius", utc_clock(F.col("timestamp")).alias("time_label"))
 
 
 def recent_per_device(store: DataFrame, n: int = DEVICE_LIMIT) -> DataFrame:
@@ -94,5 +94,5 @@ def reading_report(store: DataFrame, n: int = REPORT_LIMIT) -> DataFrame:
         .otherwise(F.lit("No"))
         .alias("motion"),
         F.when(F.col("is_anomaly"), F.lit("ANOMALY")).otherwise(F.lit("Normal")).alias("status"),
-        F.coalesce(F.date_format(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss"), F.lit("-")).alias("time"),
+        F.coalesce(utc_datetime_text(F.col("timestamp")), F.lit("-")).alias("time"),
     )
