@@ -30,12 +30,13 @@ def utc_date(ts: Column) -> Column:
 def utc_clock(ts: Column) -> Column:
     """'HH:mm:ss' of an instant in UTC, whatever the session time zone; null for null."""
     seconds = F.pmod(F.unix_seconds(ts), F.lit(86_400))
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d",
         (seconds / 3600).cast("int"),
         ((seconds % 3600) / 60).cast("int"),
         (seconds % 60).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_datetime_text(ts: Column) -> Column:
