@@ -9,13 +9,24 @@ waits for it, and returns the sink's final contents. In production the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from fleetpulse.plans import tables
 from fleetpulse.plans.ingest import INGESTED_SCHEMA, read_ingested
 from fleetpulse.schemas import STORE_SCHEMA
 from fleetpulse.session import fresh_dir
 from fleetpulse.sources.tables import message_stream, store_stream
+from fleetpulse.streaming.common import commit_log, latest_committed
+from fleetpulse.streaming.dashboard import device_partials_schema
+from fleetpulse.streaming.export import exported_lines
 from fleetpulse.streaming import (
     start_anomaly_feed,
     start_device_counts,
@@ -27,6 +38,21 @@ from fleetpulse.streaming import (
 
 DRAIN = {"availableNow": True}
 
+# One fleet overview row, as the live overview writes it.
+OVERVIEW_SCHEMA = StructType(
+    [
+        StructField("total_records", LongType(), True),
+        StructField("anomalies", LongType(), True),
+        StructField(
+            "devices",
+            ArrayType(StructType([StructField("device_id", StringType(), True), StructField("count", LongType(), True)])),
+            True,
+        ),
+        StructField("avg_temperature", DoubleType(), True),
+        StructField("active_devices", LongType(), True),
+    ]
+)
+
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table as a stream, each micro-batch parsed on every core."""
@@ -38,11 +64,9 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_stream(spark, tables.stream_path(tables.table_path(tables_dir, tables.STORE)))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot written by the newest batch under `root` (per-batch folders `batch_id=N`)."""
-    snapshots = spark.read.parquet(root)
-    newest = snapshots.agg(F.max("batch_id").alias("_newest"))
-    return snapshots.join(newest, snapshots["batch_id"] == newest["_newest"]).drop("_newest", "batch_id")
+def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The snapshot committed by the newest batch under `root`."""
+    return latest_committed(spark, root, commit_log(root), schema)
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +97,7 @@ def export_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         ledger_dir=f"{work}/ledger",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/out/manifest").select("seq", "line")
+    return exported_lines(f"{work}/out", spark).select("seq", "line")
 
 
 def ingest_and_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +113,7 @@ def ingest_and_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = store_stream(spark, f"{work}/store", schema=INGESTED_SCHEMA)
     export = start_export(stored, f"{work}/out", f"{work}/export-checkpoint", key=["partition", "offset"], trigger=DRAIN)
     export.awaitTermination()
-    return spark.read.parquet(f"{work}/out/manifest").select("partition", "offset", "line")
+    return exported_lines(f"{work}/out", spark).select("partition", "offset", "line")
 
 
 def stream_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +121,7 @@ def stream_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "fleet-stats")
     query = start_fleet_stats(_store(spark, tables_dir), f"{work}/overview", f"{work}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
-    return latest_snapshot(spark, f"{work}/overview")
+    return latest_snapshot(spark, f"{work}/overview", OVERVIEW_SCHEMA)
 
 
 def stream_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +129,11 @@ def stream_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "recent")
     query = start_recent(_store(spark, tables_dir), f"{work}/snapshots", f"{work}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
-    columns = [f.name for f in STORE_SCHEMA.fields] + ["in_recent", "in_temperatures"]
-    return latest_snapshot(spark, f"{work}/snapshots").select(*columns)
+    schema = StructType(
+        list(STORE_SCHEMA.fields)
+        + [StructField("in_recent", BooleanType(), True), StructField("in_temperatures", BooleanType(), True)]
+    )
+    return latest_snapshot(spark, f"{work}/snapshots", schema)
 
 
 def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +141,4 @@ def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "device-counts")
     query = start_device_counts(_store(spark, tables_dir), f"{work}/table", f"{work}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
-    return latest_snapshot(spark, f"{work}/table").select(
-        "device_id", "readings", "anomalies", "temperature_readings", "temperature_sum"
-    )
+    return latest_snapshot(spark, f"{work}/table", device_partials_schema())

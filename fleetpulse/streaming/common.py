@@ -1,10 +1,24 @@
-"""Helpers shared by the streaming jobs."""
+"""Helpers shared by the streaming jobs: triggers and an exactly-once commit log for batch outputs.
+
+`foreachBatch` sinks write each micro-batch into its own attempt folder,
+`<root>/batch_id=N/attempt=X`, and then append one row (N, X) to a small
+commit log, `<root>/_commits`. A batch already in the log is skipped when it
+is replayed; readers see only committed attempts. Nothing is ever deleted or
+overwritten: an attempt cut short by a failure simply stays invisible.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
+
 
 def apply_trigger(writer: DataStreamWriter, trigger: dict | None, default: dict | None = None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. {"processingTime": "5 seconds"} or {"availableNow": True}."""
@@ -12,25 +26,66 @@ def apply_trigger(writer: DataStreamWriter, trigger: dict | None, default: dict
     return writer.trigger(**chosen) if chosen else writer
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    """The output folder of one micro-batch; a replayed batch overwrites its own folder."""
-    return f"{root}/batch_id={batch_id}"
+def commit_log(root: str) -> str:
+    return f"{root}/_commits"
+
+
+def attempt_folder(root: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/batch_id={batch_id}/attempt={attempt}"
+
+
+def new_attempt() -> str:
+    return "a" + uuid.uuid4().hex[:12]
+
+
+def _commits(spark: SparkSession, commits: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(commits)
+    except AnalysisException:
+        return None
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows of the newest per-batch snapshot under `root` written by a batch before `batch_id`.
+def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    log = _commits(spark, commits)
+    return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def record_commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
+    """Append the commit row of one batch attempt (an append, never a rewrite)."""
+    row = [(batch_id, attempt, dt.datetime.now(dt.timezone.utc))]
+    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
+
+
+def read_committed(spark: SparkSession, root: str, commits: str, fmt: str = "parquet") -> DataFrame:
+    """All committed batch outputs under `root`, with their `batch_id`."""
+    data = spark.read.format(fmt).load(root)
+    log = _commits(spark, commits)
+    keys = log.select("batch_id", "attempt") if log is not None else spark.createDataFrame([], "batch_id long, attempt string")
+    data = data.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+    return data.join(keys.dropDuplicates(["batch_id"]), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_committed(spark: SparkSession, root: str, commits: str, schema, before: int | None = None) -> DataFrame:
+    """The newest committed batch output under `root` (optionally older than batch `before`).
 
     Building snapshot k from snapshot k-1 (never from "the latest") keeps a
-    replayed batch from counting its own rows twice.
+    replayed batch from counting its own rows twice. Empty when there is none.
     """
-    try:
-        snapshots = spark.read.schema(schema).parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema).drop("batch_id")
-        raise
-    earlier = snapshots.where(snapshots["batch_id"] < batch_id)
-    newest = earlier.agg({"batch_id": "max"}).collect()[0][0]
-    if newest is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return earlier.where(earlier["batch_id"] == newest).drop("batch_id")
+    log = _commits(spark, commits)
+    if log is not None and before is not None:
+        log = log.where(F.col("batch_id") < before)
+    newest = log.orderBy(F.col("batch_id").desc()).limit(1).collect() if log is not None else []
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(attempt_folder(root, newest[0]["batch_id"], newest[0]["attempt"]))
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int, write) -> bool:
+    """Run `write(folder)` for a batch not committed yet, then record it. Returns False for a replay."""
+    commits = commit_log(root)
+    if is_committed(spark, commits, batch_id):
+        return False
+    attempt = new_attempt()
+    write(attempt_folder(root, batch_id, attempt))
+    record_commit(spark, commits, batch_id, attempt)
+    return True

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from fleetpulse.operators.recent import newest
 from fleetpulse.operators.summary import overview_from_partials
 from fleetpulse.schemas import CHART_LIMIT, RECENT_LIMIT
-from fleetpulse.streaming.common import apply_trigger, batch_folder, latest_before
+from fleetpulse.streaming.common import apply_trigger, commit_batch, commit_log, latest_committed
 
 REFRESH_EVERY = {"processingTime": "15 seconds"}
 
@@ -37,13 +37,13 @@ def start_fleet_stats(
 
     The streaming aggregation keeps the per-device sums in the state store
     (restored from the checkpoint on restart) and emits them in complete
-    mode; each batch rolls them up into one overview row written to the
-    batch's own folder.
+    mode; each batch rolls them up into one overview row, committed once
+    under `out_dir` (see `fleetpulse.streaming.common`).
     """
 
     def publish(partials: DataFrame, batch_id: int) -> None:
         overview = overview_from_partials(partials, include_devices)
-        overview.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        commit_batch(partials.sparkSession, out_dir, batch_id, lambda folder: overview.write.parquet(folder))
 
     writer = (
         device_partials(readings)
@@ -66,15 +66,14 @@ def start_device_counts(
     version of the keyed table, built from the previous version with the
     changed devices replaced (null device id compared null-safely).
     """
-    schema = StructType(
-        list(device_partials_schema().fields) + [StructField("batch_id", LongType(), True)]
-    )
+    schema = device_partials_schema()
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = latest_before(spark, out_dir, batch_id, schema)
+        previous = latest_committed(spark, out_dir, commit_log(out_dir), schema, before=batch_id)
         kept = previous.join(changed, previous["device_id"].eqNullSafe(changed["device_id"]), "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        table = kept.unionByName(changed)
+        commit_batch(spark, out_dir, batch_id, lambda folder: table.write.parquet(folder))
 
     writer = (
         device_partials(readings)
@@ -130,18 +129,16 @@ def start_recent(
     """
     snapshot_schema = StructType(
         list(readings.schema.fields)
-        + [
-            StructField("in_recent", BooleanType(), True),
-            StructField("in_temperatures", BooleanType(), True),
-            StructField("batch_id", LongType(), True),
-        ]
+        + [StructField("in_recent", BooleanType(), True), StructField("in_temperatures", BooleanType(), True)]
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_before(spark, out_dir, batch_id, snapshot_schema).drop("in_recent", "in_temperatures")
+        previous = latest_committed(spark, out_dir, commit_log(out_dir), snapshot_schema, before=batch_id)
+        previous = previous.drop("in_recent", "in_temperatures")
         candidates = previous.unionByName(batch.select(*previous.columns))
-        recent_snapshot(candidates, n_recent, n_temperatures).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        snapshot = recent_snapshot(candidates, n_recent, n_temperatures)
+        commit_batch(spark, out_dir, batch_id, lambda folder: snapshot.write.parquet(folder))
 
     writer = readings.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return apply_trigger(writer, trigger, REFRESH_EVERY).start()

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.export import point_lines, unexported_readings
-from fleetpulse.streaming.common import apply_trigger, batch_folder
+from fleetpulse.streaming.common import (
+    apply_trigger,
+    attempt_folder,
+    commit_log,
+    is_committed,
+    new_attempt,
+    read_committed,
+    record_commit,
+)
 
 POLL_EVERY = {"processingTime": "5 seconds"}
 
@@ -16,23 +24,34 @@ POLL_EVERY = {"processingTime": "5 seconds"}
 def write_line_batch(lines: DataFrame, out_dir: str, batch_id: int, key: list[str], ledger_dir: str | None = None) -> None:
     """Write one batch of lines: text for the time-series loader, a keyed manifest, then ledger rows.
 
-    Every output goes to this batch's own folder in overwrite mode, so a
-    replayed batch rewrites identical files instead of adding copies. The
-    ledger rows are written last, only after the lines are safely stored.
+    All three go to this batch attempt's own folders; the batch counts as
+    exported only once its row is in `<out_dir>/_commits`, written last. A
+    replayed batch that is already committed writes nothing.
     """
+    spark = lines.sparkSession
+    commits = commit_log(out_dir)
+    if is_committed(spark, commits, batch_id):
+        return
     lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if lines.isEmpty():
             return
-        lines.select("line").write.mode("overwrite").text(batch_folder(f"{out_dir}/lines", batch_id))
-        lines.select(*key, "line").write.mode("overwrite").parquet(batch_folder(f"{out_dir}/manifest", batch_id))
+        attempt = new_attempt()
+        lines.select("line").write.text(attempt_folder(f"{out_dir}/lines", batch_id, attempt))
+        lines.select(*key, "line").write.parquet(attempt_folder(f"{out_dir}/manifest", batch_id, attempt))
         if ledger_dir is not None and key == ["seq"]:
             entries = lines.select("seq", F.current_timestamp().alias("exported_at"))
-            entries.write.mode("overwrite").parquet(batch_folder(ledger_dir, batch_id))
+            entries.write.mode("append").parquet(ledger_dir)
+        record_commit(spark, commits, batch_id, attempt)
     finally:
         lines.unpersist()
 
 
+def exported_lines(out_dir: str, spark) -> DataFrame:
+    """Every committed (key, line) row an export stream has written."""
+    return read_committed(spark, f"{out_dir}/manifest", commit_log(out_dir))
+
+
 def start_export(
     readings: DataFrame,
     out_dir: str,
@@ -48,7 +67,9 @@ def start_export(
     DataFrame of earlier exports) are skipped with a stream-static anti-join.
     The checkpoint is the durable progress: after a restart the stream
     resumes with the first file it has not committed, and a replayed batch
-    rewrites its own folder, so no reading is exported twice.
+    finds its commit row and writes nothing, so no reading is exported
+    twice. With `ledger_dir`, exported keys are also appended to a ledger
+    folder that batch export passes read.
     """
     key = key or ["seq"]
     pending = unexported_readings(readings, ledger) if ledger is not None else readings

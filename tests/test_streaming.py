@@ -12,7 +12,10 @@ from fleetpulse.operators.recent import recent_readings, recent_temperatures
 from fleetpulse.operators.summary import device_summary, fleet_stats
 from fleetpulse.plans import tables
 from fleetpulse.plans.ingest import INGESTED_SCHEMA, read_ingested
-from fleetpulse.plans.streams import latest_snapshot
+from fleetpulse.plans.streams import OVERVIEW_SCHEMA, latest_snapshot
+from fleetpulse.streaming.common import commit_log, read_committed
+from fleetpulse.streaming.dashboard import device_partials_schema
+from fleetpulse.streaming.export import exported_lines
 from fleetpulse.schemas import ENVELOPE_SCHEMA
 from fleetpulse.sources.tables import message_stream, store_stream
 from fleetpulse.streaming import (
@@ -27,6 +30,17 @@ from fleetpulse.streaming import (
 DRAIN = {"availableNow": True}
 
 
+def _recent_schema():
+    from pyspark.sql.types import BooleanType, StructField, StructType
+
+    from fleetpulse.schemas import STORE_SCHEMA
+
+    return StructType(
+        list(STORE_SCHEMA.fields)
+        + [StructField("in_recent", BooleanType(), True), StructField("in_temperatures", BooleanType(), True)]
+    )
+
+
 def _split(df, path, parts=3, order="offset"):
     df.repartitionByRange(parts, order).write.parquet(path)
     return path
@@ -86,10 +100,10 @@ def test_export_stream_skips_ledger_and_never_repeats(spark, data_dir, scratch):
     run()
     _replay_last_batch(checkpoint, f"{scratch}/aside")
     run()
-    manifest = spark.read.parquet(f"{out}/manifest")
+    manifest = exported_lines(out, spark)
     expected = tables.store(spark, path).join(ledger.select("seq"), "seq", "left_anti")
     assert manifest.count() == expected.count() == manifest.select("seq").distinct().count()
-    assert spark.read.text(f"{out}/lines").count() == expected.count()
+    assert read_committed(spark, f"{out}/lines", commit_log(out), fmt="text").count() == expected.count()
 
 
 def test_chained_ingest_and_export_replays_without_repeats(spark, data_dir, scratch):
@@ -112,7 +126,7 @@ def test_chained_ingest_and_export_replays_without_repeats(spark, data_dir, scra
     export()
     _replay_last_batch(f"{scratch}/c2", f"{scratch}/aside2")
     export()
-    manifest = spark.read.parquet(f"{scratch}/out/manifest")
+    manifest = exported_lines(f"{scratch}/out", spark)
     total = tables.messages(spark, f"{data_dir}/sf0.001").count()
     assert manifest.count() == total == manifest.select("partition", "offset").distinct().count()
 
@@ -134,10 +148,10 @@ def test_live_fleet_stats_and_recent_equal_batch(spark, data_dir, scratch):
     run_recent()
     _replay_last_batch(f"{scratch}/c2", f"{scratch}/aside")
     run_recent()
-    live = latest_snapshot(spark, f"{scratch}/stats").collect()[0].asDict(recursive=True)
+    live = latest_snapshot(spark, f"{scratch}/stats", OVERVIEW_SCHEMA).collect()[0].asDict(recursive=True)
     batch = fleet_stats(full).collect()[0].asDict(recursive=True)
     assert live == batch
-    snapshot = latest_snapshot(spark, f"{scratch}/recent")
+    snapshot = latest_snapshot(spark, f"{scratch}/recent", _recent_schema())
     assert snapshot.count() == snapshot.select("seq").distinct().count()
     recent = {r["seq"] for r in recent_readings(full).collect()}
     temps = {r["seq"] for r in recent_temperatures(full).collect()}
@@ -152,7 +166,7 @@ def test_device_counts_and_alerts_equal_batch(spark, data_dir, scratch):
     source = _split(tables.store(spark, path), f"{scratch}/store", order="seq")
     q = start_device_counts(store_stream(spark, source, max_files_per_trigger=1), f"{scratch}/table", f"{scratch}/c1", trigger=DRAIN)
     q.awaitTermination()
-    table = latest_snapshot(spark, f"{scratch}/table")
+    table = latest_snapshot(spark, f"{scratch}/table", device_partials_schema())
     summary = device_summary(tables.store(spark, path))
     expected = summary.select(
         "device_id", "readings", "anomalies", "temperature_readings"
@@ -167,3 +181,15 @@ def test_device_counts_and_alerts_equal_batch(spark, data_dir, scratch):
     batch = readings_from_messages(tables.messages(spark, path)).where("is_anomaly")
     assert alerts.count() == batch.count()
     assert _same(alerts.select("partition", "offset"), batch.select("partition", "offset"))
+
+
+def test_uncommitted_attempts_stay_invisible(spark, scratch):
+    from fleetpulse.streaming.common import attempt_folder, commit_batch, read_committed
+
+    root = f"{scratch}/out"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, line string")
+    assert commit_batch(spark, root, 0, lambda folder: rows.write.parquet(folder))
+    assert not commit_batch(spark, root, 0, lambda folder: rows.write.parquet(folder))
+    rows.write.parquet(attempt_folder(root, 1, "acrashed0000"))
+    seen = read_committed(spark, root, commit_log(root))
+    assert sorted(r["seq"] for r in seen.collect()) == [1, 2]
