@@ -3,8 +3,9 @@
 Each `start_*` function takes a streaming DataFrame, an output folder and a
 checkpoint folder, and returns the running StreamingQuery. The transforms are
 the same functions the batch jobs use. Exactly-once output comes from the
-checkpoint plus either the file sink's commit log or per-batch output folders
-that a replayed batch overwrites with identical content.
+checkpoint plus either the file sink's commit log or, for `foreachBatch`
+sinks, per-batch attempt folders and an append-only commit log that a
+replayed batch finds and skips (`fleetpulse.streaming.common`).
 """
 
 from fleetpulse.streaming.alerts import start_anomaly_feed
