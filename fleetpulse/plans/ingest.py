@@ -33,25 +33,20 @@ INGESTED_SCHEMA = StructType(
 )
 
 
-def balanced(dated: DataFrame) -> DataFrame:
-    """Cluster rows by ingest date before a partitioned write.
-
-    A REBALANCE lets AQE size the write tasks: each date's rows go to few
-    tasks (so few files per date), a busy date is split across several
-    tasks, and small dates are coalesced.
-    """
-    return dated.hint("rebalance", INGEST_DATE)
-
-
 def read_ingested(spark: SparkSession, store_path: str) -> DataFrame:
     """A keyed store written by the ingest jobs (its date partitions are pruned by filters on `ingest_date`)."""
     return spark.read.schema(INGESTED_SCHEMA).parquet(store_path).select(*INGESTED_COLUMNS)
 
 
 def write_ingested(readings: DataFrame, store_path: str, mode: str = "append") -> None:
-    """Write keyed readings into a store partitioned by UTC ingest date."""
+    """Write keyed readings into a store partitioned by UTC ingest date.
+
+    No shuffle before the write: each task writes one file per ingest date
+    it holds (Spark sorts each task's rows by date first), and a log read in
+    arrival order holds few dates per task.
+    """
     dated = readings.withColumn(INGEST_DATE, utc_date(F.col("ingest_time")))
-    balanced(dated).write.mode(mode).partitionBy(INGEST_DATE).parquet(store_path)
+    dated.write.mode(mode).partitionBy(INGEST_DATE).parquet(store_path)
 
 
 def ingest_messages(messages: DataFrame, store_path: str) -> DataFrame:
@@ -77,7 +72,7 @@ def merge_messages(messages: DataFrame, store_path: str, store_exists: bool) ->
     if store_exists:
         stored = messages.sparkSession.read.schema(INGESTED_SCHEMA).parquet(store_path).select(INGEST_DATE, *KEY)
         readings = readings.join(stored, [INGEST_DATE, *KEY], "left_anti")
-    balanced(readings).write.mode("append").partitionBy(INGEST_DATE).parquet(store_path)
+    readings.write.mode("append").partitionBy(INGEST_DATE).parquet(store_path)
 
 
 def append_messages(messages: DataFrame, store_path: str) -> None:
@@ -100,14 +95,14 @@ def append_messages(messages: DataFrame, store_path: str) -> None:
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the whole message log into a fresh store; return the store."""
-    return ingest_messages(tables.messages_for_decoding(spark, tables_dir), fresh_dir(spark, "store"))
+    return ingest_messages(tables.messages_for_ingest(spark, tables_dir), fresh_dir(spark, "store"))
 
 
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the message log to a working copy of the reading store; return the grown store."""
     store_path = fresh_dir(spark, "store")
     tables.store(spark, tables_dir).write.parquet(store_path)
-    append_messages(tables.messages_for_decoding(spark, tables_dir), store_path)
+    append_messages(tables.messages(spark, tables_dir), store_path)
     return read_store(spark, store_path)
 
 

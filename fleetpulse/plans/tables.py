@@ -38,6 +38,21 @@ def messages_for_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(messages(spark, tables_dir), "partition", "offset")
 
 
+def messages_for_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log for a date-partitioned write, spread over all cores by arrival-time ranges.
+
+    Ranges of arrival time keep each task to a few ingest dates, so the
+    store gets few files per date without a shuffle before the write. An
+    input that already has a task per core keeps its own splits, which a log
+    written in arrival order also keeps to a few dates each.
+    """
+    df = messages(spark, tables_dir)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartitionByRange(cores, "timestamp", "partition", "offset")
+    return df
+
+
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, table_path(tables_dir, STORE))
 
