@@ -82,24 +82,35 @@ def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(F.get_json_object("json", "$.seq").alias("seq_text"), "json")
 
 
-def publish_messages(store: DataFrame, log_path: str, partition: int = 0) -> None:
-    """Write readings as JSON messages to a message-log folder, in `seq` order.
+def publish_messages(
+    store: DataFrame,
+    log_path: str | None = None,
+    partition: int = 0,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Write readings as JSON messages to a message log, in `seq` order.
 
     Offsets follow `seq` order from 0 (an exact distributed rank, no
     single-task window); the key is the store key as text, so a replayed
-    message can be traced back. The same frame can be written to Kafka with
-    `.select("key", "value").write.format("kafka")`.
+    message can be traced back. With `fmt="kafka"` the key and value go to
+    the topic named in `options` (the broker assigns offsets); otherwise an
+    envelope folder is written at `log_path`.
     """
     messages = ops.publish_readings(store)
+    key = F.col("seq").cast("string").cast("binary").alias("key")
+    if fmt == "kafka":
+        messages.orderBy("seq").select(key, "value").write.format("kafka").options(**(options or {})).save()
+        return
     ranked = global_rank(messages, ["seq"], "_position")
     envelope = ranked.select(
-        F.col("seq").cast("string").cast("binary").alias("key"),
+        key,
         "value",
         F.lit(partition).cast("int").alias("partition"),
         (F.col("_position") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    envelope.orderBy("offset").write.mode("errorifexists").parquet(log_path)
+    envelope.orderBy("offset").write.format(fmt).options(**(options or {})).mode("errorifexists").save(log_path)
 
 
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ replayed batch finds and skips (`fleetpulse.streaming.common`).
 from fleetpulse.streaming.alerts import start_anomaly_feed
 from fleetpulse.streaming.dashboard import start_device_counts, start_fleet_stats, start_recent
 from fleetpulse.streaming.export import start_export
-from fleetpulse.streaming.ingest import start_ingest
+from fleetpulse.streaming.ingest import start_ingest, start_ingest_to
 
 __all__ = [
     "start_anomaly_feed",
@@ -19,5 +19,6 @@ __all__ = [
     "start_export",
     "start_fleet_stats",
     "start_ingest",
+    "start_ingest_to",
     "start_recent",
 ]

@@ -44,3 +44,33 @@ def start_ingest(
     if query_name:
         writer = writer.queryName(query_name)
     return apply_trigger(writer, trigger).start(store_path)
+
+
+def start_ingest_to(
+    messages: DataFrame,
+    checkpoint_path: str,
+    fmt: str,
+    options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+    threshold: float = ANOMALY_THRESHOLD_CELSIUS,
+) -> StreamingQuery:
+    """Append readings to an external store through its batch connector (e.g. a document store).
+
+    Each micro-batch is cached, skipped when empty, and appended with
+    `df.write.format(fmt).options(...).mode("append")`. The checkpoint
+    resumes after the last committed batch; a batch replayed after a failure
+    is written again, so the sink should upsert on (partition, offset) to be
+    exactly-once. Use `start_ingest` for the exactly-once file store.
+    """
+    settings = dict(options or {})
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.format(fmt).options(**settings).mode("append").save()
+        finally:
+            batch.unpersist()
+
+    writer = store_rows(messages, threshold).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
+    return apply_trigger(writer, trigger).start()

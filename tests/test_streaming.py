@@ -193,3 +193,18 @@ def test_uncommitted_attempts_stay_invisible(spark, scratch):
     rows.write.parquet(attempt_folder(root, 1, "acrashed0000"))
     seen = read_committed(spark, root, commit_log(root))
     assert sorted(r["seq"] for r in seen.collect()) == [1, 2]
+
+
+def test_ingest_through_a_batch_connector(spark, data_dir, scratch):
+    source = _split(tables.messages(spark, f"{data_dir}/sf0.001"), f"{scratch}/log")
+    from fleetpulse.streaming import start_ingest_to
+
+    q = start_ingest_to(
+        message_stream(spark, source, max_files_per_trigger=1),
+        f"{scratch}/ckpt",
+        "parquet",
+        {"path": f"{scratch}/external"},
+        trigger=DRAIN,
+    )
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/external").count() == tables.messages(spark, f"{data_dir}/sf0.001").count()
