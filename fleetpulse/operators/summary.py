@@ -212,25 +212,21 @@ def silent_devices(store: DataFrame, max_silence_seconds: float = 6 * 3600.0) ->
     Silence is measured against the newest arrival in the store, not the
     clock, so a replayed or paused store does not make every device look
     dead. Per-device partials are reduced on the map side; the store-wide
-    newest arrival is a one-row table joined to them.
+    newest arrival is a scalar subquery, computed once.
     """
     per_device = store.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.max("ingest_time").alias("last_ingest_time"),
         F.max("seq").alias("last_seq"),
         F.count(F.lit(1)).alias("readings"),
     )
-    newest = store.agg(F.max("ingest_time").alias("_newest"))
-    silence = F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("last_ingest_time"))
-    return (
-        per_device.crossJoin(F.broadcast(newest))
-        .where(silence > F.lit(int(round(max_silence_seconds * 1_000_000))))
-        .select(
-            "device_id",
-            "last_seq",
-            "last_ingest_time",
-            "readings",
-            (silence.cast("double") / F.lit(1_000_000.0)).alias("silent_seconds"),
-        )
+    newest = store.select(F.max("ingest_time")).scalar()
+    silence = F.unix_micros(newest) - F.unix_micros(F.col("last_ingest_time"))
+    return per_device.where(silence > F.lit(int(round(max_silence_seconds * 1_000_000)))).select(
+        "device_id",
+        "last_seq",
+        "last_ingest_time",
+        "readings",
+        (silence.cast("double") / F.lit(1_000_000.0)).alias("silent_seconds"),
     )
 
 

@@ -25,14 +25,16 @@ def refresh(store: DataFrame, out_dir: str) -> DataFrame:
     recent_readings(store).write.mode("errorifexists").parquet(f"{out_dir}/recent_readings")
     stats = spark.read.parquet(f"{out_dir}/fleet_stats")
     chart = spark.read.parquet(f"{out_dir}/chart_summary")
-    recent = spark.read.parquet(f"{out_dir}/recent_readings").agg(
-        F.count(F.lit(1)).alias("recent_rows"), F.max("seq").alias("newest_seq")
-    )
-    return (
-        stats.select("total_records", "anomalies", "avg_temperature", "active_devices")
-        .crossJoin(chart.select(F.size("temperature").cast("long").alias("chart_points")))
-        .crossJoin(recent)
-        .withColumn("refreshed_at", F.current_timestamp())
+    recent = spark.read.parquet(f"{out_dir}/recent_readings")
+    return stats.select(
+        "total_records",
+        "anomalies",
+        "avg_temperature",
+        "active_devices",
+        chart.select(F.size("temperature").cast("long")).scalar().alias("chart_points"),
+        recent.select(F.count(F.lit(1))).scalar().alias("recent_rows"),
+        recent.select(F.max("seq")).scalar().alias("newest_seq"),
+        F.current_timestamp().alias("refreshed_at"),
     )
 
 
