@@ -119,3 +119,28 @@ def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_messages(tables.store(spark, tables_dir), path)
     log = spark.read.parquet(path)
     return log.select(F.col("key").cast("string").cast("long").alias("seq"), "value")
+
+
+# Reference SQL (DuckDB dialect) for the line-protocol exports and the ledger.
+
+_LINE_SQL = r"""
+  'iot_sensors,device_id=' || regexp_replace(coalesce(device_id, 'unknown'), '([ ,=])', '\\\1', 'g') || ' ' ||
+  concat_ws(',',
+    CASE WHEN is_anomaly IS NOT NULL THEN 'anomaly=' || CASE WHEN is_anomaly THEN 'true' ELSE 'false' END END,
+    CASE WHEN humidity_percent IS NOT NULL AND NOT isnan(humidity_percent)
+         THEN 'humidity=' || CAST(humidity_percent AS VARCHAR) END,
+    CASE WHEN motion_detected IS NOT NULL THEN 'motion=' || CASE WHEN motion_detected THEN 'true' ELSE 'false' END END,
+    CASE WHEN temperature_celsius IS NOT NULL AND NOT isnan(temperature_celsius)
+         THEN 'temperature=' || CAST(temperature_celsius AS VARCHAR) END)
+  || coalesce(' ' || CAST(epoch_us(timestamp) * 1000 AS VARCHAR), '') AS line
+"""
+
+WRITE_POINTS_SQL = "SELECT seq," + _LINE_SQL + "FROM reading_store"
+
+EXPORT_POINTS_BATCH_SQL = (
+    "SELECT seq,"
+    + _LINE_SQL
+    + "FROM reading_store r WHERE NOT EXISTS (SELECT 1 FROM export_ledger l WHERE l.seq = r.seq)"
+)
+
+ADVANCE_LEDGER_SQL = "SELECT seq FROM export_ledger UNION SELECT seq FROM reading_store"

@@ -142,3 +142,23 @@ def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_device_counts(_store(spark, tables_dir), f"{work}/table", f"{work}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
     return latest_snapshot(spark, f"{work}/table", device_partials_schema())
+
+
+# Reference SQL (DuckDB dialect) for the final state of the live store views.
+
+STREAM_DEVICE_COUNTS_SQL = """
+SELECT device_id,
+       CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomalies,
+       CAST(count(temperature_celsius) AS BIGINT) AS temperature_readings,
+       coalesce(sum(CAST(temperature_celsius AS DOUBLE)), 0.0) AS temperature_sum
+FROM reading_store GROUP BY device_id
+"""
+
+STREAM_RECENT_SQL = """
+WITH newest AS (SELECT seq FROM reading_store ORDER BY seq DESC LIMIT 100),
+     temperatures AS (SELECT seq FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 30)
+SELECT s.*, s.seq IN (SELECT seq FROM newest) AS in_recent, s.seq IN (SELECT seq FROM temperatures) AS in_temperatures
+FROM reading_store s
+WHERE s.seq IN (SELECT seq FROM newest) OR s.seq IN (SELECT seq FROM temperatures)
+"""

@@ -208,3 +208,14 @@ def test_ingest_through_a_batch_connector(spark, data_dir, scratch):
     )
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/external").count() == tables.messages(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_live_store_views_match_reference_sql(spark, data_dir):
+    from fleetpulse.plans import streams
+    from tests.helpers import assert_same, duck
+
+    for folder in ("odd", "sf0.01"):
+        path = f"{data_dir}/{folder}"
+        con = duck(path)
+        assert_same(streams.stream_device_counts(spark, path), con, streams.STREAM_DEVICE_COUNTS_SQL)
+        assert_same(streams.stream_recent(spark, path), con, streams.STREAM_RECENT_SQL)
