@@ -12,7 +12,7 @@ from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.operators import messages as ops
 from fleetpulse.plans import messages as jobs
 from fleetpulse.plans import tables
-from tests import reference_decoder as ref
+from tests import python_decoder as ref
 from tests.helpers import assert_same, duck
 
 FOLDERS = ["odd", "sf0.01"]
