@@ -247,3 +247,32 @@ def hourly_temperature(store: DataFrame) -> DataFrame:
         F.max(temperature).alias("max_temperature"),
         F.count_if(F.col("is_anomaly")).alias("anomalies"),
     )
+
+
+def anomaly_episodes(store: DataFrame) -> DataFrame:
+    """Runs of consecutive anomalous readings per device, in store order, for sustained-fault alerts.
+
+    Gaps and islands without a per-device window (a device may send a third
+    of all readings): every reading with a device id gets its exact position
+    in (device_id, seq) order, and every anomalous one also its position
+    among anomalous readings in the same order. Both come from distributed
+    range sorts (`global_rank`), which split a busy device over many tasks.
+    Inside a run the two positions rise together, so their difference names
+    the run; a partial aggregation then summarises each run.
+    """
+    from fleetpulse.operators.ranking import global_rank
+
+    rows = store.where(F.col("device_id").isNotNull()).select(
+        "device_id", "seq", "timestamp", "temperature_celsius", F.coalesce(F.col("is_anomaly"), F.lit(False)).alias("_flag")
+    )
+    placed = global_rank(rows, ["device_id", "seq"], "_position")
+    anomalous = global_rank(placed.where(F.col("_flag")), ["_position"], "_anomaly_position")
+    run = F.col("_position") - F.col("_anomaly_position")
+    return anomalous.groupBy("device_id", run.alias("_run")).agg(
+        F.min("seq").alias("start_seq"),
+        F.max("seq").alias("end_seq"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max(F.col("temperature_celsius").cast("double")).alias("max_temperature"),
+        F.min_by("timestamp", "seq").alias("first_time"),
+        F.max_by("timestamp", "seq").alias("last_time"),
+    ).drop("_run")

@@ -341,3 +341,19 @@ SELECT device_id, to_timestamp(CAST(floor(epoch_us(timestamp) / 3600000000) AS B
 FROM reading_store WHERE timestamp IS NOT NULL AND temperature_celsius IS NOT NULL
 GROUP BY device_id, hour_start
 """
+
+
+def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive anomalous readings per device."""
+    return summary_ops.anomaly_episodes(tables.store(spark, tables_dir))
+
+
+ANOMALY_EPISODES_SQL = """
+SELECT device_id, min(seq) AS start_seq, max(seq) AS end_seq, CAST(count(*) AS BIGINT) AS readings,
+       max(CAST(temperature_celsius AS DOUBLE)) AS max_temperature,
+       arg_min_null(timestamp, seq) AS first_time, arg_max_null(timestamp, seq) AS last_time
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY seq)
+              - row_number() OVER (PARTITION BY device_id, is_anomaly ORDER BY seq) AS island
+      FROM reading_store WHERE device_id IS NOT NULL)
+WHERE is_anomaly GROUP BY device_id, island
+"""

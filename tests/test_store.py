@@ -48,6 +48,7 @@ WITH_SQL = [
     "export_backlog",
     "silent_devices",
     "hourly_temperature",
+    "anomaly_episodes",
 ]
 
 
@@ -156,3 +157,28 @@ def test_fleet_stats_device_list_matches_sql(spark, data_dir):
     devices = [(d["device_id"], d["count"]) for d in row["devices"]]
     assert devices == [(d, c) for d, c in expected]
     assert row["total_records"] == con.execute("SELECT count(*) FROM reading_store").fetchone()[0]
+
+
+def test_anomaly_episodes_across_many_tasks(spark):
+    """Made-up readings: one busy device with long and short anomalous runs, spread over many tasks."""
+    import random
+
+    rng = random.Random(5)
+    rows, flags = [], []
+    for i in range(4000):
+        flag = (i // 37) % 3 == 0 or rng.random() < 0.05
+        flags.append(flag)
+        rows.append((i * 10 + 3, "hot" if i % 5 else "quiet", _t(i % 60), 40.0 if flag else 20.0, None, None, None, flag, _t(0)))
+    store = _rows(spark, rows).repartition(7)
+    expected = []
+    for device in ("hot", "quiet"):
+        mine = [(r[0], r[7]) for r in rows if r[1] == device]
+        run = []
+        for seq, flag in mine + [(None, False)]:
+            if flag:
+                run.append(seq)
+            elif run:
+                expected.append((device, run[0], run[-1], len(run)))
+                run = []
+    actual = [(r["device_id"], r["start_seq"], r["end_seq"], r["readings"]) for r in summary_ops.anomaly_episodes(store).collect()]
+    assert sorted(actual) == sorted(expected)
