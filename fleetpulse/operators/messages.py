@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.payload import decode_payload_columns, is_json_object, parse_payload
+from fleetpulse.functions.payload import CORRUPT_FIELD, decode_payload_columns, is_json_object, parse_payload
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
 from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.schemas import AIR_QUALITY_FIELDS, ANOMALY_THRESHOLD_CELSIUS, INGESTED_COLUMNS, WIRE_SCHEMA
@@ -55,15 +55,20 @@ def decode_extended(messages: DataFrame, extra: StructType = AIR_QUALITY_FIELDS)
     return decode_messages(messages, schema=schema, keep=KEY).drop("is_object")
 
 
+def _fields(*names: str) -> StructType:
+    """The wire schema narrowed to `names`: parsing fewer keys is cheaper, decoding rules unchanged."""
+    return StructType([f for f in WIRE_SCHEMA.fields if f.name in names])
+
+
 def parse_event_time(messages: DataFrame) -> DataFrame:
     """The payload's event-time text and its ISO-8601 instant (null when unreadable)."""
-    decoded = decode_messages(messages, keep=KEY)
+    decoded = decode_messages(messages, schema=_fields("timestamp"), keep=KEY)
     return decoded.select(*KEY, F.col("timestamp").alias("timestamp_text"), parse_iso_instant(F.col("timestamp")).alias("timestamp"))
 
 
 def flag_anomalies(messages: DataFrame, threshold: float = ANOMALY_THRESHOLD_CELSIUS) -> DataFrame:
     """Temperature and anomaly flag per message; any flag sent in the payload is ignored."""
-    decoded = decode_messages(messages, keep=KEY)
+    decoded = decode_messages(messages, schema=_fields("temperature_celsius"), keep=KEY)
     return decoded.select(*KEY, "temperature_celsius", anomaly_flag(F.col("temperature_celsius"), threshold).alias("is_anomaly"))
 
 
@@ -104,7 +109,7 @@ def decode_failures(messages: DataFrame) -> DataFrame:
 
 def bad_timestamps(messages: DataFrame) -> DataFrame:
     """Decodable messages whose event-time text is present but not an ISO-8601 instant."""
-    decoded = decode_messages(messages, keep=KEY)
+    decoded = decode_messages(messages, schema=_fields("device_id", "timestamp"), keep=KEY)
     return decoded.where(
         F.col("is_object") & F.col("timestamp").isNotNull() & parse_iso_instant(F.col("timestamp")).isNull()
     ).select(*KEY, "device_id", F.col("timestamp").alias("timestamp_text"))
@@ -113,24 +118,25 @@ def bad_timestamps(messages: DataFrame) -> DataFrame:
 def message_quality(messages: DataFrame) -> DataFrame:
     """Counts of each payload defect per log partition.
 
-    The key-type checks parse the payload into VARIANT values, which keep the
-    JSON type of each key (string, number, null, ...). Both parses and the
-    object test are projected once and shared by all the defect flags.
+    One parse into VARIANT values, which keep each key's JSON type (string,
+    number, null, ...). A VARIANT field accepts any JSON value, so the parse
+    reports a corrupt record only for text that is not a JSON object.
     """
     source = with_ingest_time(messages)
-    variant_schema = "device_id variant, timestamp variant, temperature_celsius variant, _unparsed string"
+    variant_schema = StructType.fromDDL("device_id variant, timestamp variant, temperature_celsius variant")
     text = F.col("value").cast("string")
-    parsed = source.select(
-        "partition",
-        "value",
-        parse_payload(F.col("value"), WIRE_SCHEMA).alias("_parsed"),
-        F.from_json(text, variant_schema, {"allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_unparsed"}).alias("_v"),
-    )
+    parsed = source.select("partition", "value", parse_payload(F.col("value"), variant_schema).alias("_v"))
     staged = parsed.select(
         "partition",
         F.col("value").isNull().alias("null_value"),
-        is_json_object(F.col("value"), F.col("_parsed")).alias("is_object"),
-        F.col("_parsed.timestamp").alias("stamp_text"),
+        F.coalesce(
+            F.col("value").isNotNull()
+            & (F.octet_length("value") > 0)
+            & F.is_valid_utf8(text)
+            & F.col("_v").isNotNull()
+            & F.col(f"_v.{CORRUPT_FIELD}").isNull(),
+            F.lit(False),
+        ).alias("is_object"),
         F.col("_v.device_id").alias("device"),
         F.col("_v.timestamp").alias("stamp"),
         F.col("_v.temperature_celsius").alias("temperature"),
@@ -139,15 +145,20 @@ def message_quality(messages: DataFrame) -> DataFrame:
     def present(v: Column) -> Column:
         return v.isNotNull() & ~F.is_variant_null(v)
 
+    def kind(v: Column) -> Column:
+        return F.schema_of_variant(v)
+
     is_object = F.col("is_object")
-    numeric = F.schema_of_variant(F.col("temperature")).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+    stamp = F.col("stamp")
+    stamp_text = F.when(kind(stamp) == F.lit("STRING"), F.variant_get(stamp, "$", "string")).otherwise(F.to_json(stamp))
+    numeric = kind(F.col("temperature")).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
     per_message = staged.select(
         "partition",
         "null_value",
         (~F.col("null_value") & ~is_object).alias("not_object"),
-        (is_object & ~(present(F.col("device")) & (F.schema_of_variant(F.col("device")) == F.lit("STRING")))).alias("no_device"),
-        (is_object & ~present(F.col("stamp"))).alias("no_time"),
-        (is_object & present(F.col("stamp")) & parse_iso_instant(F.col("stamp_text")).isNull()).alias("bad_time"),
+        (is_object & ~(present(F.col("device")) & (kind(F.col("device")) == F.lit("STRING")))).alias("no_device"),
+        (is_object & ~present(stamp)).alias("no_time"),
+        (is_object & present(stamp) & parse_iso_instant(stamp_text).isNull()).alias("bad_time"),
         (is_object & present(F.col("temperature")) & ~numeric).alias("bad_temperature"),
     )
     return per_message.groupBy("partition").agg(
