@@ -15,6 +15,25 @@ def iso_micros_json_options() -> dict[str, str]:
     return {"timestampFormat": ISO_MICROS_FORMAT, "timeZone": "UTC"}
 
 
+def _non_finite(value: Column) -> Column:
+    return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+
+
+def json_with_bare_non_finite(document: Column, float_columns: list[Column], names: list[str]) -> Column:
+    """Write NaN and infinities of the named float keys as bare tokens (NaN, Infinity, -Infinity).
+
+    Spark's JSON writer quotes them ("NaN"), which a reader would take for a
+    string. Bare tokens are what JSON readers that accept non-finite numbers
+    (Spark's own with allowNonNumericNumbers, Python's json) read back as
+    numbers. Only rows holding such a value are rewritten.
+    """
+    pattern = '"(' + "|".join(names) + ')":"(NaN|Infinity|-Infinity)"'
+    affected = F.lit(False)
+    for column in float_columns:
+        affected = affected | F.coalesce(_non_finite(column), F.lit(False))
+    return F.when(affected, F.regexp_replace(document, pattern, '"$1":$2')).otherwise(document)
+
+
 def float_text(value: Column) -> Column:
     """A 32-bit float as the shortest decimal that reads back as the same value.
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.formats import iso_micros_json_options, line_protocol
+from fleetpulse.functions.formats import iso_micros_json_options, json_with_bare_non_finite, line_protocol
 from fleetpulse.schemas import MEASUREMENT, READING_FIELDS, STORE_COLUMNS, UNKNOWN_DEVICE
 
+# The 32-bit float keys of a reading.
+FLOAT_FIELDS = ["temperature_celsius", "humidity_percent"]
+
 
 def to_points(store: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
     """One time-series point per reading: one tag, up to four fields, the event time."""
@@ -93,11 +96,12 @@ def export_backlog(store: DataFrame, ledger: DataFrame) -> DataFrame:
 def export_json(store: DataFrame) -> DataFrame:
     """Each reading as a JSON document with its key as text and microsecond UTC times.
 
-    Null columns are left out of the document.
+    Null columns are left out of the document; NaN is written as a bare token.
     """
     seq_text = F.col("seq").cast("string")
     others = [c for c in STORE_COLUMNS if c != "seq"]
     document = F.to_json(F.struct(seq_text.alias("seq"), *[F.col(c) for c in others]), iso_micros_json_options())
+    document = json_with_bare_non_finite(document, [F.col(c) for c in FLOAT_FIELDS], FLOAT_FIELDS)
     return store.select(seq_text.alias("seq_text"), document.alias("json"))
 
 
@@ -109,4 +113,5 @@ def publish_readings(store: DataFrame) -> DataFrame:
     """
     options = iso_micros_json_options()
     payload = F.to_json(F.struct(*[F.col(c) for c in READING_FIELDS]), options)
+    payload = json_with_bare_non_finite(payload, [F.col(c) for c in FLOAT_FIELDS], FLOAT_FIELDS)
     return store.select("seq", payload.cast("binary").alias("value"))
