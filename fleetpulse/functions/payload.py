@@ -10,17 +10,23 @@ Spark's `from_json` does almost all of this on the JVM: in PERMISSIVE mode with
 partial results it keeps the fields that parsed. It marks a record corrupt both
 for a wrongly typed field and for text that is not an object, so a second,
 field-less parse tells the two apart; it runs only for the rows the first
-parse flagged.
+parse flagged. Spark would turn a number sent for a text key into its digits,
+so text keys other than the event time are parsed as VARIANT and kept only
+when the JSON value really is a string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "_unparsed"
 
+# Text keys whose JSON value must itself be a string. The event time is not
+# among them: a JSON number there is kept as its digits.
+STRICT_TEXT_FIELDS = ("device_id", "camera_status")
+
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -30,8 +36,13 @@ _PARSE_OPTIONS = {
 _OBJECT_PROBE = StructType([StructField(CORRUPT_FIELD, StringType(), True)])
 
 
+def _strict(field: StructField) -> bool:
+    return field.name in STRICT_TEXT_FIELDS and isinstance(field.dataType, StringType)
+
+
 def _with_corrupt(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
+    fields = [StructField(f.name, VariantType(), True) if _strict(f) else f for f in schema.fields]
+    return StructType(fields + [StructField(CORRUPT_FIELD, StringType(), True)])
 
 
 def parse_payload(value: Column, schema: StructType) -> Column:
@@ -59,5 +70,14 @@ def is_json_object(value: Column, parsed: Column) -> Column:
 
 
 def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType) -> list[Column]:
-    """One column per field of `schema`, null unless the payload is an object."""
-    return [F.when(is_object, parsed[f.name]).alias(f.name) for f in schema.fields]
+    """One column per field of `schema`, null unless the payload is an object (and, for strict
+    text keys, unless the value is a JSON string)."""
+    columns = []
+    for f in schema.fields:
+        if _strict(f):
+            value = parsed[f.name]
+            text = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+            columns.append(F.when(is_object, text).alias(f.name))
+        else:
+            columns.append(F.when(is_object, parsed[f.name]).alias(f.name))
+    return columns

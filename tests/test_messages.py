@@ -163,6 +163,7 @@ def _edge_messages(spark):
         b'{"device_id":"t4","temperature_celsius":{"a":1},"motion_detected":"yes"}',
         b'{"device_id":"t5","timestamp":1742283138822}',
         b'{"device_id": "motion-sensor-000020", "timestamp": "2025-03-11T00:',
+        b'{"device_id":12,"camera_status":true,"timestamp":"2025-01-01T00:00:19Z"}',
     ]
     rows = [(p, 0, i, None) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp").withColumn(
@@ -188,6 +189,8 @@ def test_edge_messages(spark):
         assert readings[offset]["device_id"] is None
     assert readings[16]["device_id"] == "t4" and readings[16]["motion_detected"] is None
     assert readings[17]["timestamp"] is None
+    assert readings[19]["device_id"] is None and readings[19]["camera_status"] is None
+    assert readings[19]["timestamp"] is not None
     failures = sorted(r["offset"] for r in ops.decode_failures(_edge_messages(spark)).collect())
     assert failures == [9, 12, 13, 14, 15, 18]
 
