@@ -1,7 +1,8 @@
 """Newest-N views of the store.
 
 Recency is store order: a higher `seq` is newer, whatever the event time says,
-so a late event ranks as newest. `orderBy(desc).limit(n)` plans as
+so a late event ranks as newest. A store written by the ingest jobs has no
+`seq`; pass `order=INGEST_ORDER` (arrival time, then message key) instead. `orderBy(desc).limit(n)` plans as
 TakeOrderedAndProject: every task keeps only its own top n, and only those
 reach the final merge, so no full sort or shuffle of the store happens.
 """
@@ -24,29 +25,37 @@ from fleetpulse.schemas import (
 )
 
 
-def newest(df: DataFrame, n: int, order_col: str = "seq") -> DataFrame:
-    """The n rows with the highest `order_col`, newest first."""
-    return df.orderBy(F.col(order_col).desc()).limit(n)
+# Recency orders: the store key, or, for a store keyed on its messages, arrival.
+STORE_ORDER = ("seq",)
+INGEST_ORDER = ("ingest_time", "partition", "offset")
 
 
-def recent_readings(store: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
+def newest(df: DataFrame, n: int, order: tuple[str, ...] | str = STORE_ORDER) -> DataFrame:
+    """The n newest rows by `order` (descending), newest first."""
+    columns = (order,) if isinstance(order, str) else tuple(order)
+    return df.orderBy(*[F.col(c).desc() for c in columns]).limit(n)
+
+
+def recent_readings(store: DataFrame, n: int = RECENT_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """The newest n readings of any kind, all-null ones included."""
-    return newest(store, n)
+    return newest(store, n, order)
 
 
-def recent_anomalies(store: DataFrame, n: int = ANOMALY_LIMIT) -> DataFrame:
+def recent_anomalies(store: DataFrame, n: int = ANOMALY_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """The newest n readings flagged as anomalies."""
-    return newest(only_anomalies(store), n)
+    return newest(only_anomalies(store), n, order)
 
 
-def device_temperature(store: DataFrame, device_id: str, n: int = DEVICE_LIMIT) -> DataFrame:
+def device_temperature(
+    store: DataFrame, device_id: str, n: int = DEVICE_LIMIT, order: tuple[str, ...] = STORE_ORDER
+) -> DataFrame:
     """The newest n temperature readings of one device."""
-    return newest(with_metric(for_device(store, device_id)), n)
+    return newest(with_metric(for_device(store, device_id)), n, order)
 
 
-def recent_temperatures(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
+def recent_temperatures(store: DataFrame, n: int = CHART_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """The newest n temperature readings across all devices."""
-    return newest(with_metric(store), n)
+    return newest(with_metric(store), n, order)
 
 
 def temperature_trend(store: DataFrame, n: int = TREND_LIMIT) -> DataFrame:
@@ -55,14 +64,14 @@ def temperature_trend(store: DataFrame, n: int = TREND_LIMIT) -> DataFrame:
     return rows.select("seq", "device_id", "temperature_celsius", utc_clock(F.col("timestamp")).alias("time_label"))
 
 
-def recent_per_device(store: DataFrame, n: int = DEVICE_LIMIT) -> DataFrame:
+def recent_per_device(store: DataFrame, n: int = DEVICE_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """Every device's newest n temperature readings, with `position` 1 for the newest.
 
     `row_number() <= n` plans as a WindowGroupLimit before the shuffle, so a
     device that sends a third of all readings still sends at most n rows per
     task into the exchange.
     """
-    window = Window.partitionBy("device_id").orderBy(F.col("seq").desc())
+    window = Window.partitionBy("device_id").orderBy(*[F.col(c).desc() for c in order])
     ranked = with_metric(store).withColumn("position", F.row_number().over(window))
     return ranked.where(F.col("position") <= n)
 

@@ -89,3 +89,17 @@ def test_publish_writes_the_log_in_seq_order(spark, data_dir, scratch):
     first_file = sorted(f for f in os.listdir(f"{scratch}/log") if f.endswith(".parquet"))[0]
     head = spark.read.parquet(f"{scratch}/log/{first_file}").agg(F.min("offset")).collect()[0][0]
     assert head == 0
+
+
+def test_newest_views_on_an_ingested_store(spark, data_dir, scratch):
+    from fleetpulse.operators.recent import INGEST_ORDER, recent_per_device, recent_readings
+
+    path = f"{data_dir}/sf0.001"
+    store = jobs.ingest_messages(tables.messages(spark, path), f"{scratch}/store")
+    rows = recent_readings(store, 10, order=INGEST_ORDER).collect()
+    keys = [(r["ingest_time"], r["partition"], r["offset"]) for r in rows]
+    assert keys == sorted(keys, reverse=True) and len(rows) == 10
+    newest_key = store.orderBy(*[F.col(c).desc() for c in INGEST_ORDER]).first()
+    assert (rows[0]["partition"], rows[0]["offset"]) == (newest_key["partition"], newest_key["offset"])
+    per_device = recent_per_device(store, 3, order=INGEST_ORDER)
+    assert per_device.groupBy("device_id").count().agg(F.max("count")).collect()[0][0] <= 3
