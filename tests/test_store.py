@@ -124,6 +124,7 @@ def test_empty_store_gives_zeros_and_empty_collections(spark):
 
 
 def test_nan_temperature_propagates_to_means(spark):
+    # Made-up readings, one with a NaN temperature.
     rows = [(1, "t1", _t(1), float("nan"), None, None, None, True, _t(1)), (2, "t1", _t(2), 20.0, None, None, None, False, _t(2))]
     store = _rows(spark, rows)
     assert math.isnan(summary_ops.avg_temperature(store).collect()[0][0])

@@ -190,6 +190,7 @@ def test_uncommitted_attempts_stay_invisible(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, line string")
     assert commit_batch(spark, root, 0, lambda folder: rows.write.parquet(folder))
     assert not commit_batch(spark, root, 0, lambda folder: rows.write.parquet(folder))
+    # A made-up attempt that never committed, as a crash would leave it.
     rows.write.parquet(attempt_folder(root, 1, "acrashed0000"))
     seen = read_committed(spark, root, commit_log(root))
     assert sorted(r["seq"] for r in seen.collect()) == [1, 2]
