@@ -12,6 +12,7 @@ ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def iso_micros_json_options() -> dict[str, str]:
+    """JSON writer options for microsecond ISO-8601 UTC times."""
     return {"timestampFormat": ISO_MICROS_FORMAT, "timeZone": "UTC"}
 
 

@@ -39,4 +39,5 @@ def refresh(store: DataFrame, out_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled refresh: fleet stats, chart summary and newest-100 table from one snapshot."""
     return refresh(tables.store(spark, tables_dir), fresh_dir(spark, "refresh"))

@@ -15,22 +15,27 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six typed reading fields of every message, event time still as text."""
     return ops.decode_readings(tables.messages_for_decoding(spark, tables_dir))
 
 
 def decode_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six reading fields plus the air-quality keys co2_ppm, pm25 and battery_pct."""
     return ops.decode_extended(tables.messages_for_decoding(spark, tables_dir))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's event-time text and its ISO-8601 instant, null when unreadable."""
     return ops.parse_event_time(tables.messages_for_decoding(spark, tables_dir))
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's temperature and anomaly flag (above 35 °C as 32-bit float; NaN counts)."""
     return ops.flag_anomalies(tables.messages_for_decoding(spark, tables_dir))
 
 
 def with_arrival_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A global 1-based arrival rank over (broker time, partition, offset)."""
     return ops.with_arrival_key(tables.messages(spark, tables_dir))
 
 
@@ -45,26 +50,32 @@ def quarantine_failures(messages: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine undecodable messages (bytes kept) and list them with their size."""
     return quarantine_failures(tables.messages_for_decoding(spark, tables_dir), fresh_dir(spark, "quarantine"))
 
 
 def bad_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable messages whose event-time text is present but not an ISO-8601 instant."""
     return ops.bad_timestamps(tables.messages_for_decoding(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose exact payload arrived before, pointing to the first delivery."""
     return ops.redelivered_messages(tables.messages(spark, tables_dir))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each log partition's offset range."""
     return ops.offset_gaps(tables.messages(spark, tables_dir))
 
 
 def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each log partition's extent and the next offset a consumer should read."""
     return ops.partition_progress(tables.messages(spark, tables_dir))
 
 
 def message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition, counts of each payload defect, to watch producer health."""
     return ops.message_quality(tables.messages_for_decoding(spark, tables_dir))
 
 

@@ -18,138 +18,172 @@ HEAT_OR_HUMIDITY_RULE = "temperature_celsius > 30.0 OR humidity_percent > 65.0"
 
 
 def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole store with its declared schema."""
     return store_ops.scan_readings(tables.store(spark, tables_dir))
 
 
 def only_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings whose stored flag is true."""
     return store_ops.only_anomalies(tables.store(spark, tables_dir))
 
 
 def with_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings that carry a temperature."""
     return store_ops.with_metric(tables.store(spark, tables_dir))
 
 
 def for_device(spark: SparkSession, tables_dir: str, device_id: str = WATCHED_DEVICE) -> DataFrame:
+    """Stored readings of one device, matched exactly."""
     return store_ops.for_device(tables.store(spark, tables_dir), device_id)
 
 
 def with_device_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's device family: thermostat, motion or other."""
     return store_ops.with_device_kind(tables.store(spark, tables_dir))
 
 
 def flag_with_rule(spark: SparkSession, tables_dir: str, rule: str = HEAT_OR_HUMIDITY_RULE) -> DataFrame:
+    """Each reading re-flagged with a user rule instead of the fixed threshold."""
     return store_ops.flag_with_rule(tables.store(spark, tables_dir), rule)
 
 
 def late_readings(spark: SparkSession, tables_dir: str, max_lag_seconds: float = 3600.0) -> DataFrame:
+    """Readings whose event time lags their ingest time by more than an hour (by default)."""
     return store_ops.late_readings(tables.store(spark, tables_dir), max_lag_seconds)
 
 
 def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of readings with identical content under different store keys."""
     return store_ops.repeated_readings(tables.store(spark, tables_dir))
 
 
 def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 100 readings of any kind, newest first."""
     return recent_ops.recent_readings(tables.store(spark, tables_dir))
 
 
 def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 50 anomalous readings, newest first."""
     return recent_ops.recent_anomalies(tables.store(spark, tables_dir))
 
 
 def device_temperature(spark: SparkSession, tables_dir: str, device_id: str = WATCHED_DEVICE) -> DataFrame:
+    """The newest 20 temperature readings of one device."""
     return recent_ops.device_temperature(tables.store(spark, tables_dir), device_id)
 
 
 def recent_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 30 temperature readings across the fleet."""
     return recent_ops.recent_temperatures(tables.store(spark, tables_dir))
 
 
 def temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 20 temperature readings with UTC time-of-day labels for a chart."""
     return recent_ops.temperature_trend(tables.store(spark, tables_dir))
 
 
 def recent_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's newest 20 temperature readings, numbered from the newest."""
     return recent_ops.recent_per_device(tables.store(spark, tables_dir))
 
 
 def last_reading_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's newest reading and its reading count, for last-seen status."""
     return recent_ops.last_reading_per_device(tables.store(spark, tables_dir))
 
 
 def reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 20 readings as a labelled table for people to read."""
     return recent_ops.reading_report(tables.store(spark, tables_dir))
 
 
 def total_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of stored readings, all-null ones included."""
     return summary_ops.total_records(tables.store(spark, tables_dir))
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of readings flagged as anomalies."""
     return summary_ops.anomaly_count(tables.store(spark, tables_dir))
 
 
 def device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per device group (the null id is one group)."""
     return summary_ops.device_counts(tables.store(spark, tables_dir))
 
 
 def avg_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature over all temperature readings, to two decimals."""
     return summary_ops.avg_temperature(tables.store(spark, tables_dir))
 
 
 def active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of device groups ever seen."""
     return summary_ops.active_devices(tables.store(spark, tables_dir))
 
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct device ids, for very large fleets."""
     return summary_ops.approx_active_devices(tables.store(spark, tables_dir))
 
 
 def fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row fleet overview: totals, anomalies, device list, mean temperature, device count."""
     return summary_ops.fleet_stats(tables.store(spark, tables_dir))
 
 
 def device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-device readings, anomalies, temperature count and mean, first and last key."""
     return summary_ops.device_summary(tables.store(spark, tables_dir))
 
 
 def kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, anomalies, devices and mean temperature per device family."""
     return summary_ops.kind_summary(tables.store(spark, tables_dir))
 
 
 def busiest_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten devices with the most readings."""
     return summary_ops.busiest_devices(tables.store(spark, tables_dir))
 
 
 def recent_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per device among the newest 30 temperature readings."""
     return summary_ops.recent_device_counts(tables.store(spark, tables_dir))
 
 
 def recent_anomaly_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal and anomalous counts among the newest 30 temperature readings."""
     return summary_ops.recent_anomaly_split(tables.store(spark, tables_dir))
 
 
 def recent_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned temperature and time lists of the newest 30 temperature readings."""
     return summary_ops.recent_series(tables.store(spark, tables_dir))
 
 
 def chart_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard chart record built from the newest 30 temperature readings."""
     return summary_ops.chart_summary(tables.store(spark, tables_dir))
 
 
 def to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading as a time-series point: one tag, up to four fields, event time."""
     return export_ops.to_points(tables.store(spark, tables_dir))
 
 
 def unexported_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings whose key is not in the export ledger."""
     return export_ops.unexported_readings(tables.store(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 
 def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger keys that match no stored reading."""
     return export_ops.ledger_orphans(tables.ledger(spark, tables_dir), tables.store(spark, tables_dir))
 
 
 def export_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the export lags the store: exported, unexported, oldest unexported, orphans."""
     return export_ops.export_backlog(tables.store(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 

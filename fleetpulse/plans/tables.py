@@ -14,6 +14,7 @@ LEDGER = "export_ledger"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log table of a folder."""
     return read_messages(spark, table_path(tables_dir, MESSAGES))
 
 
@@ -54,10 +55,12 @@ def messages_for_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading store table of a folder."""
     return read_store(spark, table_path(tables_dir, STORE))
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export ledger table of a folder."""
     return read_ledger(spark, table_path(tables_dir, LEDGER))
 
 

@@ -27,14 +27,17 @@ def apply_trigger(writer: DataStreamWriter, trigger: dict | None, default: dict
 
 
 def commit_log(root: str) -> str:
+    """Folder of the commit rows of the batch outputs under `root`."""
     return f"{root}/_commits"
 
 
 def attempt_folder(root: str, batch_id: int, attempt: str) -> str:
+    """Folder of one write attempt of one batch."""
     return f"{root}/batch_id={batch_id}/attempt={attempt}"
 
 
 def new_attempt() -> str:
+    """A fresh attempt name (starts with a letter so it is read back as text)."""
     return "a" + uuid.uuid4().hex[:12]
 
 
@@ -46,6 +49,7 @@ def _commits(spark: SparkSession, commits: str) -> DataFrame | None:
 
 
 def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
+    """Whether batch `batch_id` already has a commit row."""
     log = _commits(spark, commits)
     return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
