@@ -84,10 +84,17 @@ def latest_committed(spark: SparkSession, root: str, commits: str, schema, befor
     return spark.read.schema(schema).parquet(attempt_folder(root, newest[0]["batch_id"], newest[0]["attempt"]))
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int, write) -> bool:
-    """Run `write(folder)` for a batch not committed yet, then record it. Returns False for a replay."""
+def commit_batch(spark: SparkSession, root: str, batch_id: int, write, batch: DataFrame | None = None) -> bool:
+    """Run `write(folder)` for a batch not committed yet, then record it. Returns False for a replay.
+
+    A stateful stream's micro-batch must still be read in full when it is
+    replayed (its state store commits only after every partition ran), so
+    a replayed `batch` is drained through the no-op sink.
+    """
     commits = commit_log(root)
     if is_committed(spark, commits, batch_id):
+        if batch is not None:
+            batch.write.format("noop").mode("overwrite").save()
         return False
     attempt = new_attempt()
     write(attempt_folder(root, batch_id, attempt))

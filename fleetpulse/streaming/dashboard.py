@@ -43,7 +43,7 @@ def start_fleet_stats(
 
     def publish(partials: DataFrame, batch_id: int) -> None:
         overview = overview_from_partials(partials, include_devices)
-        commit_batch(partials.sparkSession, out_dir, batch_id, lambda folder: overview.write.parquet(folder))
+        commit_batch(partials.sparkSession, out_dir, batch_id, lambda folder: overview.write.parquet(folder), partials)
 
     writer = (
         device_partials(readings)
@@ -73,7 +73,7 @@ def start_device_counts(
         previous = latest_committed(spark, out_dir, commit_log(out_dir), schema, before=batch_id)
         kept = previous.join(changed, previous["device_id"].eqNullSafe(changed["device_id"]), "left_anti")
         table = kept.unionByName(changed)
-        commit_batch(spark, out_dir, batch_id, lambda folder: table.write.parquet(folder))
+        commit_batch(spark, out_dir, batch_id, lambda folder: table.write.parquet(folder), changed)
 
     writer = (
         device_partials(readings)
@@ -138,7 +138,7 @@ def start_recent(
         previous = previous.drop("in_recent", "in_temperatures")
         candidates = previous.unionByName(batch.select(*previous.columns))
         snapshot = recent_snapshot(candidates, n_recent, n_temperatures)
-        commit_batch(spark, out_dir, batch_id, lambda folder: snapshot.write.parquet(folder))
+        commit_batch(spark, out_dir, batch_id, lambda folder: snapshot.write.parquet(folder), batch)
 
     writer = readings.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return apply_trigger(writer, trigger, REFRESH_EVERY).start()

@@ -146,6 +146,8 @@ def test_live_fleet_stats_and_recent_equal_batch(spark, data_dir, scratch):
 
     run_stats()
     run_recent()
+    _replay_last_batch(f"{scratch}/c1", f"{scratch}/aside1")
+    run_stats()
     _replay_last_batch(f"{scratch}/c2", f"{scratch}/aside")
     run_recent()
     live = latest_snapshot(spark, f"{scratch}/stats", OVERVIEW_SCHEMA).collect()[0].asDict(recursive=True)
@@ -164,8 +166,11 @@ def test_live_fleet_stats_and_recent_equal_batch(spark, data_dir, scratch):
 def test_device_counts_and_alerts_equal_batch(spark, data_dir, scratch):
     path = f"{data_dir}/odd"
     source = _split(tables.store(spark, path), f"{scratch}/store", order="seq")
-    q = start_device_counts(store_stream(spark, source, max_files_per_trigger=1), f"{scratch}/table", f"{scratch}/c1", trigger=DRAIN)
-    q.awaitTermination()
+    for replay in (False, True):
+        if replay:
+            _replay_last_batch(f"{scratch}/c1", f"{scratch}/aside")
+        q = start_device_counts(store_stream(spark, source, max_files_per_trigger=1), f"{scratch}/table", f"{scratch}/c1", trigger=DRAIN)
+        q.awaitTermination()
     table = latest_snapshot(spark, f"{scratch}/table", device_partials_schema())
     summary = device_summary(tables.store(spark, path))
     expected = summary.select(
