@@ -225,3 +225,30 @@ def test_live_store_views_match_reference_sql(spark, data_dir):
         con = duck(path)
         assert_same(streams.stream_device_counts(spark, path), con, streams.STREAM_DEVICE_COUNTS_SQL)
         assert_same(streams.stream_recent(spark, path), con, streams.STREAM_RECENT_SQL)
+
+
+def test_live_views_resume_with_new_files(spark, data_dir, scratch):
+    path = f"{data_dir}/odd"
+    full = tables.store(spark, path)
+    bound = full.approxQuantile("seq", [0.5], 0.0)[0]
+    source = f"{scratch}/store"
+    full.where(F.col("seq") <= bound).write.parquet(source)
+
+    def run():
+        for start, root, ckpt in (
+            (start_fleet_stats, f"{scratch}/stats", f"{scratch}/c1"),
+            (start_device_counts, f"{scratch}/table", f"{scratch}/c2"),
+            (start_recent, f"{scratch}/recent", f"{scratch}/c3"),
+        ):
+            start(store_stream(spark, source), root, ckpt, trigger=DRAIN).awaitTermination()
+
+    run()
+    full.where(F.col("seq") > bound).write.mode("append").parquet(source)
+    run()
+    live = latest_snapshot(spark, f"{scratch}/stats", OVERVIEW_SCHEMA).collect()[0].asDict(recursive=True)
+    assert live == fleet_stats(full).collect()[0].asDict(recursive=True)
+    table = latest_snapshot(spark, f"{scratch}/table", device_partials_schema())
+    expected = device_summary(full).select("device_id", "readings", "anomalies", "temperature_readings")
+    assert _same(table.select(*expected.columns), expected)
+    snapshot = latest_snapshot(spark, f"{scratch}/recent", _recent_schema())
+    assert {r["seq"] for r in snapshot.where("in_recent").collect()} == {r["seq"] for r in recent_readings(full).collect()}
