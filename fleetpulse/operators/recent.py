@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.formats import two_decimals_with_unit
-from fleetpulse.functions.timeparse import utc_clock, utc_datetime_text
+from fleetpulse.functions.timeparse import utc_clock, utc_date, utc_datetime_text
 from fleetpulse.operators.store import for_device, only_anomalies, with_metric
 from fleetpulse.schemas import (
+    INGEST_DATE,
     ANOMALY_LIMIT,
     CHART_LIMIT,
     DEVICE_LIMIT,
@@ -36,6 +37,20 @@ def newest(df: DataFrame, n: int, order: tuple[str, ...] | str = STORE_ORDER) ->
     return df.orderBy(*[F.col(c).desc() for c in columns]).limit(n)
 
 
+def arrived_since(store: DataFrame, since) -> DataFrame:
+    """Readings stored at or after `since` (a timestamp or ISO text): an opt-in bound for newest-N views.
+
+    On a store partitioned by ingest date the bound also filters the date
+    column, so whole older partitions are never listed or read. It is
+    opt-in because a quiet device's newest readings can be arbitrarily old.
+    """
+    bound = F.lit(since).cast("timestamp")
+    rows = store.where(F.col("ingest_time") >= bound)
+    if INGEST_DATE in store.columns:
+        rows = rows.where(F.col(INGEST_DATE) >= utc_date(bound))
+    return rows
+
+
 def recent_readings(store: DataFrame, n: int = RECENT_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """The newest n readings of any kind, all-null ones included."""
     return newest(store, n, order)

@@ -103,3 +103,18 @@ def test_newest_views_on_an_ingested_store(spark, data_dir, scratch):
     assert (rows[0]["partition"], rows[0]["offset"]) == (newest_key["partition"], newest_key["offset"])
     per_device = recent_per_device(store, 3, order=INGEST_ORDER)
     assert per_device.groupBy("device_id").count().agg(F.max("count")).collect()[0][0] <= 3
+
+
+def test_arrival_bound_prunes_date_partitions(spark, data_dir, scratch):
+    from fleetpulse.operators.recent import INGEST_ORDER, arrived_since, recent_readings
+
+    path = f"{data_dir}/sf0.001"
+    jobs.ingest_messages(tables.messages(spark, path), f"{scratch}/store")
+    store = spark.read.parquet(f"{scratch}/store")
+    bounded = recent_readings(arrived_since(store, "2025-03-20 00:00:00"), 10, order=INGEST_ORDER)
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    rows = bounded.collect()
+    assert rows and all(r["ingest_time"].isoformat() >= "2025-03-20" for r in rows)
+    unbounded = recent_readings(store, 10, order=INGEST_ORDER).collect()
+    assert [r["offset"] for r in rows] == [r["offset"] for r in unbounded]
