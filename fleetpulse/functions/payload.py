@@ -10,16 +10,17 @@ Spark's `from_json` does almost all of this on the JVM: in PERMISSIVE mode with
 partial results it keeps the fields that parsed. It marks a record corrupt both
 for a wrongly typed field and for text that is not an object, so a second,
 field-less parse tells the two apart; it runs only for the rows the first
-parse flagged. Spark would turn a number sent for a text key into its digits,
-so text keys other than the event time are parsed as VARIANT and kept only
-when the JSON value really is a string.
+parse flagged. Spark would turn a number sent for a text key into its digits
+and read a quoted "NaN" as a number, so number keys and the text keys other
+than the event time are parsed as VARIANT, which keeps each value's JSON type,
+and are kept only when that type is right.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "_unparsed"
 
@@ -36,8 +37,12 @@ _PARSE_OPTIONS = {
 _OBJECT_PROBE = StructType([StructField(CORRUPT_FIELD, StringType(), True)])
 
 
+_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
 def _strict(field: StructField) -> bool:
-    return field.name in STRICT_TEXT_FIELDS and isinstance(field.dataType, StringType)
+    text = field.name in STRICT_TEXT_FIELDS and isinstance(field.dataType, StringType)
+    return text or isinstance(field.dataType, (FloatType, DoubleType))
 
 
 def _with_corrupt(schema: StructType) -> StructType:
@@ -74,10 +79,16 @@ def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType
     text keys, unless the value is a JSON string)."""
     columns = []
     for f in schema.fields:
-        if _strict(f):
+        if _strict(f) and isinstance(f.dataType, StringType):
             value = parsed[f.name]
             text = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
             columns.append(F.when(is_object, text).alias(f.name))
+        elif _strict(f):
+            value = parsed[f.name]
+            number = F.when(
+                F.schema_of_variant(value).rlike(_NUMBER_KINDS), F.variant_get(value, "$", f.dataType.simpleString())
+            )
+            columns.append(F.when(is_object, number).alias(f.name))
         else:
             columns.append(F.when(is_object, parsed[f.name]).alias(f.name))
     return columns

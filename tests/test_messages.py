@@ -164,6 +164,7 @@ def _edge_messages(spark):
         b'{"device_id":"t5","timestamp":1742283138822}',
         b'{"device_id": "motion-sensor-000020", "timestamp": "2025-03-11T00:',
         b'{"device_id":12,"camera_status":true,"timestamp":"2025-01-01T00:00:19Z"}',
+        b'{"device_id":"t6","temperature_celsius":"NaN","humidity_percent":1e40}',
     ]
     rows = [(p, 0, i, None) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp").withColumn(
@@ -191,6 +192,8 @@ def test_edge_messages(spark):
     assert readings[17]["timestamp"] is None
     assert readings[19]["device_id"] is None and readings[19]["camera_status"] is None
     assert readings[19]["timestamp"] is not None
+    assert readings[20]["temperature_celsius"] is None and readings[20]["is_anomaly"] is False
+    assert readings[20]["humidity_percent"] == float("inf")
     failures = sorted(r["offset"] for r in ops.decode_failures(_edge_messages(spark)).collect())
     assert failures == [9, 12, 13, 14, 15, 18]
 
