@@ -121,7 +121,7 @@ def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.select(F.col("key").cast("string").cast("long").alias("seq"), "value")
 
 
-# Reference SQL (DuckDB dialect) for the line-protocol exports and the ledger.
+# SQL (DuckDB dialect) stating what the line-protocol exports and the ledger hold.
 
 _LINE_SQL = r"""
   'iot_sensors,device_id=' || regexp_replace(coalesce(device_id, 'unknown'), '([ ,=])', '\\\1', 'g') || ' ' ||

@@ -79,7 +79,7 @@ def message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.message_quality(tables.messages_for_decoding(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the message jobs that need no payload decoding.
+# SQL (DuckDB dialect) stating what the message jobs that need no payload decoding return.
 
 READ_MESSAGES_SQL = "SELECT value, partition, \"offset\", timestamp AS ingest_time FROM sensor_messages"
 

@@ -187,8 +187,8 @@ def export_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_ops.export_backlog(tables.store(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each store job returns; the
-# tables are visible as views under their own names.
+# SQL (DuckDB dialect) stating what each store job returns, with the tables
+# visible as views under their own names; the tests compare the jobs with it.
 
 SCAN_READINGS_SQL = "SELECT * FROM reading_store"
 

@@ -144,7 +144,7 @@ def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_snapshot(spark, f"{work}/table", device_partials_schema())
 
 
-# Reference SQL (DuckDB dialect) for the final state of the live store views.
+# SQL (DuckDB dialect) stating the final state of the live store views.
 
 STREAM_DEVICE_COUNTS_SQL = """
 SELECT device_id,

@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference SQL against Spark results, order-insensitive."""
+"""Comparison helpers: DuckDB SQL against Spark results, order-insensitive."""
 
 from __future__ import annotations
 

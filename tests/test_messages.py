@@ -126,7 +126,7 @@ def test_message_quality_matches_python(spark, data_dir, folder):
 @pytest.mark.parametrize(
     "name", ["read_messages", "with_arrival_key", "partition_progress", "offset_gaps", "redelivered_messages"]
 )
-def test_log_jobs_match_reference_sql(spark, data_dir, folder, name):
+def test_log_jobs_match_their_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
     sql = getattr(jobs, f"{name.upper()}_SQL")
     df = getattr(jobs, name)(spark, path)

@@ -1,4 +1,4 @@
-"""Store, summary and newest-N jobs against their reference SQL, plus order and edge cases."""
+"""Store, summary and newest-N jobs against their SQL, plus order and edge cases."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ WITH_SQL = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_store_jobs_match_reference_sql(spark, data_dir, folder, name):
+def test_store_jobs_match_their_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
     assert_same(getattr(jobs, name)(spark, path), duck(path), getattr(jobs, f"{name.upper()}_SQL"))
 

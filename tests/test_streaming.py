@@ -216,7 +216,7 @@ def test_ingest_through_a_batch_connector(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/external").count() == tables.messages(spark, f"{data_dir}/sf0.001").count()
 
 
-def test_live_store_views_match_reference_sql(spark, data_dir):
+def test_live_store_views_match_their_sql(spark, data_dir):
     from fleetpulse.plans import streams
     from tests.helpers import assert_same, duck
 
