@@ -64,20 +64,30 @@ def start_export(
 ) -> StreamingQuery:
     """Export readings as they reach the store, polling every 5 seconds by default.
 
-    `readings` is a stream over the store. Keys already in `ledger` (a static
-    DataFrame of earlier exports) are skipped with a stream-static anti-join.
-    The checkpoint is the durable progress: after a restart the stream
-    resumes with the first file it has not committed, and a replayed batch
-    finds its commit row and writes nothing, so no reading is exported
-    twice. With `ledger_dir`, exported keys are also appended to a ledger
-    folder that batch export passes read.
+    `readings` is a stream over the store. Keys already in `ledger` (a
+    DataFrame of earlier exports, possibly as large as the store) are
+    skipped: each micro-batch is anti-joined with only the ledger keys inside
+    its own key range, a filter that reaches the ledger scan, so a small
+    batch never shuffles the whole ledger. The checkpoint is the durable
+    progress: after a restart the stream resumes with the first file it has
+    not committed, and a replayed batch finds its commit row and writes
+    nothing, so no reading is exported twice. With `ledger_dir`, exported
+    keys are also appended to a ledger folder that batch export passes read.
     """
     key = key or ["seq"]
-    pending = unexported_readings(readings, ledger) if ledger is not None else readings
-    lines = point_lines(pending, key)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_line_batch(batch, out_dir, batch_id, key, ledger_dir)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pending = batch
+            if ledger is not None:
+                low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+                if low is not None:
+                    known = ledger.select("seq").where(F.col("seq").between(low, high))
+                    pending = unexported_readings(batch, known)
+            write_line_batch(point_lines(pending, key), out_dir, batch_id, key, ledger_dir)
+        finally:
+            batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    writer = readings.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return apply_trigger(writer, trigger, POLL_EVERY).start()
