@@ -56,15 +56,20 @@ def _working_ledger(spark: SparkSession, tables_dir: str) -> str:
 
 
 def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Render every stored reading as line protocol, write it as text, return (seq, line)."""
-    lines = ops.point_lines(tables.store(spark, tables_dir))
-    return write_lines(lines, fresh_dir(spark, "points"))
+    """Render every stored reading as line protocol and write it as text files; return (seq, line).
+
+    The text is written straight from the store scan; the returned frame is
+    the same deterministic rendering, keyed for inspection.
+    """
+    lines = ops.point_lines(tables.store_for_rendering(spark, tables_dir))
+    lines.select("line").write.mode("errorifexists").text(fresh_dir(spark, "points"))
+    return lines
 
 
 def export_points_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental export pass against a working copy of the ledger; return the exported lines."""
     ledger_path = _working_ledger(spark, tables_dir)
-    return export_pass(tables.store(spark, tables_dir), ledger_path, fresh_dir(spark, "export"))
+    return export_pass(tables.store_for_rendering(spark, tables_dir), ledger_path, fresh_dir(spark, "export"))
 
 
 def advance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def advance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON document per reading to a folder; return (seq_text, json) read back."""
     path = fresh_dir(spark, "json")
-    ops.export_json(tables.store(spark, tables_dir)).select("json").write.mode("errorifexists").text(path)
+    ops.export_json(tables.store_for_rendering(spark, tables_dir)).select("json").write.mode("errorifexists").text(path)
     docs = spark.read.text(path).select(F.col("value").alias("json"))
     return docs.select(F.get_json_object("json", "$.seq").alias("seq_text"), "json")
 

@@ -39,6 +39,11 @@ def messages_for_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(messages(spark, tables_dir), "partition", "offset")
 
 
+def store_for_rendering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store, spread over all cores when it arrives in few splits (for per-row text rendering)."""
+    return spread(store(spark, tables_dir), "seq")
+
+
 def messages_for_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log for a date-partitioned write, spread over all cores by arrival-time ranges.
 
