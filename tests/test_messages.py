@@ -218,3 +218,31 @@ def test_hot_redelivered_payload(spark):
     firsts = {(r["first_partition"], r["first_offset"]) for r in result}
     assert firsts == {(0, 0), (7, 0)}
     assert len({(r["partition"], r["offset"]) for r in result}) == len(result)
+
+
+def test_offset_gaps_across_bucket_boundaries(spark):
+    """Made-up offsets with holes inside buckets, on bucket edges and spanning several buckets."""
+    import random
+
+    rng = random.Random(11)
+    present = {}
+    for partition in range(3):
+        offsets = set(range(0, 500))
+        for _ in range(25):
+            start = rng.randrange(1, 480)
+            for o in range(start, start + rng.randrange(1, 40)):
+                offsets.discard(o)
+        offsets |= {0, 499}
+        offsets -= {63, 64, 127, 128, 129}
+        present[partition] = sorted(offsets)
+    rows = [(None, p, o, None) for p, offs in present.items() for o in offs]
+    rows += [(None, 0, 7, None), (None, 0, 7, None)]
+    df = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp")
+    expected = set()
+    for p, offs in present.items():
+        for a, b in zip(offs, offs[1:]):
+            if b > a + 1:
+                expected.add((p, a + 1, b - 1, b - a - 1))
+    for bucket in (1, 16, 64, 1 << 20):
+        actual = {tuple(r) for r in ops.offset_gaps(df, bucket_size=bucket).collect()}
+        assert actual == expected, bucket
