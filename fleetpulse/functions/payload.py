@@ -10,10 +10,10 @@ Spark's `from_json` does almost all of this on the JVM: in PERMISSIVE mode with
 partial results it keeps the fields that parsed. It marks a record corrupt both
 for a wrongly typed field and for text that is not an object, so a second,
 field-less parse tells the two apart; it runs only for the rows the first
-parse flagged. Spark would turn a number sent for a text key into its digits
-and read a quoted "NaN" as a number, so number keys and the text keys other
-than the event time are parsed as VARIANT, which keeps each value's JSON type,
-and are kept only when that type is right.
+parse flagged. Spark would turn any JSON value sent for a text key into its
+text and read a quoted "NaN" as a number, so text and number keys are parsed
+as VARIANT, which keeps each value's JSON type, and are kept only when that
+type is right (the event time also accepts a JSON number, as its digits).
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 
 CORRUPT_FIELD = "_unparsed"
 
-# Text keys whose JSON value must itself be a string. The event time is not
-# among them: a JSON number there is kept as its digits.
+# Text keys whose JSON value must itself be a string.
 STRICT_TEXT_FIELDS = ("device_id", "camera_status")
 
+# Text keys that also accept a JSON number, kept as its text (epoch numbers sent as event times).
+NUMERIC_TEXT_FIELDS = ("timestamp",)
+
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -41,7 +43,7 @@ _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _strict(field: StructField) -> bool:
-    text = field.name in STRICT_TEXT_FIELDS and isinstance(field.dataType, StringType)
+    text = field.name in STRICT_TEXT_FIELDS + NUMERIC_TEXT_FIELDS and isinstance(field.dataType, StringType)
     return text or isinstance(field.dataType, (FloatType, DoubleType))
 
 
@@ -81,7 +83,11 @@ def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType
     for f in schema.fields:
         if _strict(f) and isinstance(f.dataType, StringType):
             value = parsed[f.name]
-            text = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+            kind = F.schema_of_variant(value)
+            accepted = kind == F.lit("STRING")
+            if f.name in NUMERIC_TEXT_FIELDS:
+                accepted = accepted | kind.rlike(_NUMBER_KINDS)
+            text = F.when(accepted, F.variant_get(value, "$", "string"))
             columns.append(F.when(is_object, text).alias(f.name))
         elif _strict(f):
             value = parsed[f.name]

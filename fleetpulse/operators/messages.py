@@ -108,11 +108,23 @@ def decode_failures(messages: DataFrame) -> DataFrame:
 
 
 def bad_timestamps(messages: DataFrame) -> DataFrame:
-    """Decodable messages whose event-time text is present but not an ISO-8601 instant."""
-    decoded = decode_messages(messages, schema=_fields("device_id", "timestamp"), keep=KEY)
-    return decoded.where(
-        F.col("is_object") & F.col("timestamp").isNotNull() & parse_iso_instant(F.col("timestamp")).isNull()
-    ).select(*KEY, "device_id", F.col("timestamp").alias("timestamp_text"))
+    """Decodable messages whose event-time key holds a value that is not an ISO-8601 instant.
+
+    The key is read as VARIANT, so any non-null JSON value counts - a string
+    as its text, anything else (an epoch number, a boolean) as its JSON text.
+    """
+    schema = StructType.fromDDL("device_id string, timestamp variant")
+    decoded = decode_messages(messages, schema=schema, keep=KEY)
+    stamp = F.col("timestamp")
+    text = F.when(F.schema_of_variant(stamp) == F.lit("STRING"), F.variant_get(stamp, "$", "string")).otherwise(
+        F.to_json(stamp)
+    )
+    present = F.col("is_object") & stamp.isNotNull() & ~F.is_variant_null(stamp)
+    return (
+        decoded.select(*KEY, "device_id", present.alias("_present"), text.alias("timestamp_text"))
+        .where(F.col("_present") & parse_iso_instant(F.col("timestamp_text")).isNull())
+        .select(*KEY, "device_id", "timestamp_text")
+    )
 
 
 def message_quality(messages: DataFrame) -> DataFrame:

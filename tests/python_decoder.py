@@ -28,12 +28,19 @@ def as_string(v):
     return v if isinstance(v, str) else None
 
 
+# Marks a field whose expected text is not pinned down: a fractional JSON number
+# sent as the event time (its text form may differ between JSON writers).
+ANY_TEXT = object()
+
+
 def as_text(v):
-    """Event-time text: strings as they are, JSON numbers as their digits."""
+    """Event-time text: strings as they are, whole JSON numbers as their digits."""
     if isinstance(v, str):
         return v
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
+    if isinstance(v, float):
+        return ANY_TEXT
     return None
 
 
@@ -80,7 +87,7 @@ def decode_extended(value):
 
 def parse_time(text):
     """ISO-8601 text to epoch microseconds, or None."""
-    if text is None:
+    if text is None or text is ANY_TEXT:
         return None
     m = ISO.fullmatch(text)
     if not m:

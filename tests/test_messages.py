@@ -194,6 +194,10 @@ def test_edge_messages(spark):
     assert readings[19]["timestamp"] is not None
     assert readings[20]["temperature_celsius"] is None and readings[20]["is_anomaly"] is False
     assert readings[20]["humidity_percent"] == float("inf")
+    bad = {r["offset"]: r["timestamp_text"] for r in ops.bad_timestamps(_edge_messages(spark)).collect()}
+    assert bad == {7: "not-a-time", 17: "1742283138822"}
+    boolean = spark.createDataFrame([(b'{"timestamp":false}', 0, 0, None)], "value binary, partition int, offset long, timestamp timestamp")
+    assert [r["timestamp_text"] for r in ops.bad_timestamps(boolean).collect()] == ["false"]
     failures = sorted(r["offset"] for r in ops.decode_failures(_edge_messages(spark)).collect())
     assert failures == [9, 12, 13, 14, 15, 18]
 

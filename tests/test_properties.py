@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -10,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.export import publish_readings
-from fleetpulse.operators.messages import readings_from_messages
+from fleetpulse.operators.messages import decode_readings, readings_from_messages
 from fleetpulse.operators.summary import active_devices, device_counts, recent_anomaly_split, total_records
 from fleetpulse.schemas import STORE_SCHEMA
+from tests import python_decoder
 
 # Generated device ids, including made-up odd ones: spaces, commas, '=', case, non-ASCII, very long.
 DEVICES = st.one_of(
@@ -68,3 +70,41 @@ def test_decode_undoes_publish_and_counts_add_up(spark, readings):
     split = recent_anomaly_split(store).collect()[0]
     with_temperature = sum(1 for r in readings if r[2] is not None)
     assert split["normal"] + split["anomaly"] == min(30, with_temperature)
+
+
+KEYS = ["device_id", "timestamp", "temperature_celsius", "humidity_percent", "motion_detected", "camera_status", "note"]
+JSON_VALUES = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**40), max_value=2**40),
+    st.floats(allow_infinity=False, allow_nan=True),
+    st.text(max_size=10),
+    st.sampled_from(["2025-03-01T00:00:00Z", "2025-03-01 00:00:00.5+02:00", "not-a-time", "36.5", "NaN", "yes"]),
+    st.lists(st.integers(), max_size=2),
+)
+# Generated payloads: JSON objects with typed and mistyped keys, and made-up broken bytes.
+PAYLOADS = st.one_of(
+    st.dictionaries(st.sampled_from(KEYS), JSON_VALUES, max_size=7).map(lambda d: json.dumps(d).encode()),
+    st.binary(max_size=20),
+    st.text(max_size=20).map(lambda t: t.encode("utf-8")),
+    st.none(),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(payloads=st.lists(PAYLOADS, min_size=1, max_size=30))
+def test_decoding_matches_python_on_generated_payloads(spark, payloads):
+    rows = [(p, 0, i, None) for i, p in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp")
+    decoded = {r["offset"]: tuple(r)[2:] for r in decode_readings(messages).collect()}
+    for i, p in enumerate(payloads):
+        expected = python_decoder.decode(p)
+        got = decoded[i]
+        assert len(got) == len(expected)
+        for a, b in zip(got, expected):
+            if b is python_decoder.ANY_TEXT:
+                assert isinstance(a, str)
+            elif isinstance(b, float):
+                assert _same_float(a, b), (p, got, expected)
+            else:
+                assert a == b, (p, got, expected)
