@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.export import publish_readings
-from fleetpulse.operators.messages import decode_readings, readings_from_messages
+from fleetpulse.operators.messages import decode_extended, decode_failures, readings_from_messages
 from fleetpulse.operators.summary import active_devices, device_counts, recent_anomaly_split, total_records
 from fleetpulse.schemas import STORE_SCHEMA
 from tests import python_decoder
@@ -72,7 +72,18 @@ def test_decode_undoes_publish_and_counts_add_up(spark, readings):
     assert split["normal"] + split["anomaly"] == min(30, with_temperature)
 
 
-KEYS = ["device_id", "timestamp", "temperature_celsius", "humidity_percent", "motion_detected", "camera_status", "note"]
+KEYS = [
+    "device_id",
+    "timestamp",
+    "temperature_celsius",
+    "humidity_percent",
+    "motion_detected",
+    "camera_status",
+    "co2_ppm",
+    "pm25",
+    "battery_pct",
+    "note",
+]
 JSON_VALUES = st.one_of(
     st.none(),
     st.booleans(),
@@ -96,9 +107,11 @@ PAYLOADS = st.one_of(
 def test_decoding_matches_python_on_generated_payloads(spark, payloads):
     rows = [(p, 0, i, None) for i, p in enumerate(payloads)]
     messages = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp")
-    decoded = {r["offset"]: tuple(r)[2:] for r in decode_readings(messages).collect()}
+    decoded = {r["offset"]: tuple(r)[2:] for r in decode_extended(messages).collect()}
+    failures = {r["offset"] for r in decode_failures(messages).collect()}
+    assert failures == {i for i, p in enumerate(payloads) if python_decoder.payload_object(p) is None}
     for i, p in enumerate(payloads):
-        expected = python_decoder.decode(p)
+        expected = python_decoder.decode_extended(p)
         got = decoded[i]
         assert len(got) == len(expected)
         for a, b in zip(got, expected):
