@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,34 @@ def write_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     return manifest
 
 
-def export_pass(store: DataFrame, ledger_path: str, out_dir: str) -> DataFrame:
+def known_keys(spark: SparkSession, ledger_path: str, history: DataFrame | None = None) -> DataFrame:
+    """Ledger keys: the writable ledger folder (absent until the first pass) plus an optional read-only history."""
+    parts = []
+    if history is not None:
+        parts.append(history.select("seq"))
+    try:
+        parts.append(read_ledger(spark, ledger_path).select("seq"))
+    except AnalysisException:
+        pass
+    if not parts:
+        return spark.createDataFrame([], "seq long")
+    keys = parts[0]
+    for extra in parts[1:]:
+        keys = keys.unionByName(extra)
+    return keys
+
+
+def export_pass(store: DataFrame, ledger_path: str, out_dir: str, history: DataFrame | None = None) -> DataFrame:
     """One incremental export: lines for readings not in the ledger, then record them.
 
-    The ledger is appended only after the lines are written; if the pass
-    fails before that, its readings stay unexported and the next pass takes
-    them. A pass with nothing to export writes no lines. Returns the pass's
-    (seq, line) rows.
+    The ledger is the folder `ledger_path`, which passes append to, plus an
+    optional read-only `history` of earlier exports. It is appended only
+    after the lines are written; if the pass fails before that, its readings
+    stay unexported and the next pass takes them. A pass with nothing to
+    export writes no lines. Returns the pass's (seq, line) rows.
     """
     spark = store.sparkSession
-    pending = ops.point_lines(ops.unexported_readings(store, read_ledger(spark, ledger_path)))
+    pending = ops.point_lines(ops.unexported_readings(store, known_keys(spark, ledger_path, history)))
     pass_dir = f"{out_dir}/pass-{uuid.uuid4().hex[:12]}"
     pending.write.mode("errorifexists").parquet(f"{pass_dir}/manifest")
     manifest = spark.read.parquet(f"{pass_dir}/manifest")
@@ -48,13 +67,6 @@ def export_pass(store: DataFrame, ledger_path: str, out_dir: str) -> DataFrame:
     return manifest
 
 
-def _working_ledger(spark: SparkSession, tables_dir: str) -> str:
-    """A writable copy of the export ledger under the shared folder."""
-    path = fresh_dir(spark, "ledger")
-    tables.ledger(spark, tables_dir).write.parquet(path)
-    return path
-
-
 def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every stored reading as line protocol and write it as text files; return (seq, line).
 
@@ -67,16 +79,18 @@ def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_points_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One incremental export pass against a working copy of the ledger; return the exported lines."""
-    ledger_path = _working_ledger(spark, tables_dir)
-    return export_pass(tables.store_for_rendering(spark, tables_dir), ledger_path, fresh_dir(spark, "export"))
+    """One incremental export pass: the table's ledger is the read-only history, new keys go to a fresh folder."""
+    ledger_path = fresh_dir(spark, "ledger")
+    store = tables.store_for_rendering(spark, tables_dir)
+    return export_pass(store, ledger_path, fresh_dir(spark, "export"), history=tables.ledger(spark, tables_dir))
 
 
 def advance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export everything not yet exported, then return the advanced ledger's distinct keys."""
-    ledger_path = _working_ledger(spark, tables_dir)
-    export_pass(tables.store(spark, tables_dir), ledger_path, fresh_dir(spark, "export"))
-    return read_ledger(spark, ledger_path).select("seq").distinct()
+    ledger_path = fresh_dir(spark, "ledger")
+    history = tables.ledger(spark, tables_dir)
+    export_pass(tables.store_for_rendering(spark, tables_dir), ledger_path, fresh_dir(spark, "export"), history=history)
+    return known_keys(spark, ledger_path, history).distinct()
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
