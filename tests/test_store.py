@@ -183,3 +183,16 @@ def test_anomaly_episodes_across_many_tasks(spark):
                 run = []
     actual = [(r["device_id"], r["start_seq"], r["end_seq"], r["readings"]) for r in summary_ops.anomaly_episodes(store).collect()]
     assert sorted(actual) == sorted(expected)
+
+
+def test_dashboard_refresh_writes_one_consistent_snapshot(spark, data_dir, scratch):
+    from fleetpulse.plans.dashboard import refresh
+
+    path = f"{data_dir}/odd"
+    store = tables.store(spark, path)
+    row = refresh(store, f"{scratch}/refresh").collect()[0]
+    assert row["total_records"] == store.count()
+    assert row["recent_rows"] == 100 and row["chart_points"] == 30
+    assert row["newest_seq"] == store.agg(F.max("seq")).collect()[0][0]
+    written = spark.read.parquet(f"{scratch}/refresh/recent_readings")
+    assert written.count() == 100
