@@ -73,10 +73,16 @@ def recent_temperatures(store: DataFrame, n: int = CHART_LIMIT, order: tuple[str
     return newest(with_metric(store), n, order)
 
 
-def temperature_trend(store: DataFrame, n: int = TREND_LIMIT) -> DataFrame:
-    """The newest n temperature readings as a chart series with UTC time-of-day labels."""
+def _in_zone(ts, zone: str):
+    """The instant shifted so that its UTC wall clock reads as the wall clock in `zone`."""
+    return ts if zone in ("UTC", "Z", "+00:00") else F.from_utc_timestamp(ts, zone)
+
+
+def temperature_trend(store: DataFrame, n: int = TREND_LIMIT, zone: str = "UTC") -> DataFrame:
+    """The newest n temperature readings as a chart series with time-of-day labels (UTC by default)."""
     rows = recent_temperatures(store, n)
-    return rows.select("seq", "device_id", "temperature_celsius", utc_clock(F.col("timestamp")).alias("time_label"))
+    label = utc_clock(_in_zone(F.col("timestamp"), zone))
+    return rows.select("seq", "device_id", "temperature_celsius", label.alias("time_label"))
 
 
 def recent_per_device(store: DataFrame, n: int = DEVICE_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
@@ -105,8 +111,8 @@ def last_reading_per_device(store: DataFrame) -> DataFrame:
     return grouped.select(*[F.col(f"_last.{c}").alias(c) for c in columns], "readings")
 
 
-def reading_report(store: DataFrame, n: int = REPORT_LIMIT) -> DataFrame:
-    """The newest n readings as a labelled table for people to read (times in UTC)."""
+def reading_report(store: DataFrame, n: int = REPORT_LIMIT, zone: str = "UTC") -> DataFrame:
+    """The newest n readings as a labelled table for people to read (times in UTC by default)."""
     rows = newest(store, n)
     return rows.select(
         "seq",
@@ -118,5 +124,5 @@ def reading_report(store: DataFrame, n: int = REPORT_LIMIT) -> DataFrame:
         .otherwise(F.lit("No"))
         .alias("motion"),
         F.when(F.col("is_anomaly"), F.lit("ANOMALY")).otherwise(F.lit("Normal")).alias("status"),
-        F.coalesce(utc_datetime_text(F.col("timestamp")), F.lit("-")).alias("time"),
+        F.coalesce(utc_datetime_text(_in_zone(F.col("timestamp"), zone)), F.lit("-")).alias("time"),
     )

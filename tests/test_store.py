@@ -196,3 +196,10 @@ def test_dashboard_refresh_writes_one_consistent_snapshot(spark, data_dir, scrat
     assert row["newest_seq"] == store.agg(F.max("seq")).collect()[0][0]
     written = spark.read.parquet(f"{scratch}/refresh/recent_readings")
     assert written.count() == 100
+
+
+def test_labels_in_a_chosen_zone(spark):
+    rows = {r["seq"]: r for r in recent_ops.reading_report(_edge_store(spark), zone="Asia/Kolkata").collect()}
+    assert rows[1]["time"] == "2025-01-01 05:30:01"
+    trend = {r["seq"]: r["time_label"] for r in recent_ops.temperature_trend(_edge_store(spark), zone="America/New_York").collect()}
+    assert trend[1] == "19:00:01" and trend[8] is None
