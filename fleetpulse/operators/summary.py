@@ -276,3 +276,13 @@ def anomaly_episodes(store: DataFrame) -> DataFrame:
         F.min_by("timestamp", "seq").alias("first_time"),
         F.max_by("timestamp", "seq").alias("last_time"),
     ).drop("_run")
+
+
+def overview_labels(overview: DataFrame) -> DataFrame:
+    """Display text for the fleet overview tiles: grouped digits and a unit on the mean."""
+    return overview.select(
+        F.format_number(F.col("total_records"), 0).alias("total_records"),
+        F.format_number(F.col("anomalies"), 0).alias("anomalies"),
+        F.concat(F.format_string("%.2f", F.col("avg_temperature")), F.lit("°C")).alias("avg_temperature"),
+        F.format_number(F.col("active_devices"), 0).alias("active_devices"),
+    )

@@ -203,3 +203,20 @@ def test_labels_in_a_chosen_zone(spark):
     assert rows[1]["time"] == "2025-01-01 05:30:01"
     trend = {r["seq"]: r["time_label"] for r in recent_ops.temperature_trend(_edge_store(spark), zone="America/New_York").collect()}
     assert trend[1] == "19:00:01" and trend[8] is None
+
+
+def test_overview_labels(spark):
+    row = summary_ops.overview_labels(summary_ops.fleet_stats(_edge_store(spark))).collect()[0]
+    assert (row["total_records"], row["anomalies"], row["avg_temperature"], row["active_devices"]) == ("11", "2", "26.02°C", "4")
+    big = spark.createDataFrame([(1234567, 12, 23.605, 1500)], "total_records long, anomalies long, avg_temperature double, active_devices long")
+    assert summary_ops.overview_labels(big).collect()[0]["total_records"] == "1,234,567"
+
+
+def test_ingest_with_a_user_rule(spark):
+    from fleetpulse.operators.messages import readings_from_messages
+
+    # Made-up payloads around the rule's two thresholds.
+    payloads = [b'{"temperature_celsius":31}', b'{"temperature_celsius":29,"humidity_percent":66}', b'{"temperature_celsius":29}', b"{}"]
+    df = spark.createDataFrame([(p, 0, i, None) for i, p in enumerate(payloads)], "value binary, partition int, offset long, timestamp timestamp")
+    flags = {r["offset"]: r["is_anomaly"] for r in readings_from_messages(df, rule="temperature_celsius > 30.0 OR humidity_percent > 65.0").collect()}
+    assert flags == {0: True, 1: True, 2: False, 3: False}
