@@ -75,7 +75,6 @@ def _t(second):
 
 def _edge_store(spark):
     """Made-up stored readings: the edge cases of decoding, as stored rows in arrival order."""
-    nan = float("nan")
     rows = [
         (1, "t1", _t(1), 21.13, 38.58, None, None, False, _t(1)),
         (2, "m1", _t(2), None, None, False, "online", False, _t(2)),
@@ -89,7 +88,6 @@ def _edge_store(spark):
         (10, None, None, None, None, None, None, False, _t(10)),
         (11, "t1", _t(0), 22.0, None, None, None, False, _t(11)),
     ]
-    del nan
     return _rows(spark, rows)
 
 
