@@ -47,7 +47,8 @@ def as_text(v):
 def as_float32(v):
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         return None
-    return float(np.float32(v))
+    with np.errstate(over="ignore"):
+        return float(np.float32(v))
 
 
 def as_bool(v):
