@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fleetpulse.functions.timeparse import utc_date
-from fleetpulse.operators.messages import readings_from_messages
+from fleetpulse.operators.messages import readings_from_messages, with_ingest_time
 from fleetpulse.operators.ranking import global_rank
 from fleetpulse.plans import tables
 from fleetpulse.schemas import INGEST_DATE, INGESTED_COLUMNS, STORE_COLUMNS
@@ -64,13 +64,21 @@ def merge_messages(messages: DataFrame, store_path: str, store_exists: bool) ->
 
     Messages never change, so a key already stored has the same reading:
     merging is insert-if-absent, and repeating or overlapping runs change
-    nothing. The anti-join also matches on the ingest date, which is derived
-    from the message, so dynamic partition pruning reads only the store
-    partitions the batch can touch. Assumes one writer at a time.
+    nothing. A key's ingest date comes from its message, so the anti-join
+    reads only the store partitions of the dates the batch spans: their
+    list (one value per day, read from the broker-time column alone) filters
+    the store scan before any data is read. Assumes one writer at a time.
     """
-    readings = readings_from_messages(messages).dropDuplicates(KEY).withColumn(INGEST_DATE, utc_date(F.col("ingest_time")))
+    source = with_ingest_time(messages)
+    readings = readings_from_messages(source).dropDuplicates(KEY).withColumn(INGEST_DATE, utc_date(F.col("ingest_time")))
     if store_exists:
-        stored = messages.sparkSession.read.schema(INGESTED_SCHEMA).parquet(store_path).select(INGEST_DATE, *KEY)
+        dates = [row[0] for row in source.select(utc_date(F.col("ingest_time")).alias("d")).distinct().collect()]
+        stored = (
+            messages.sparkSession.read.schema(INGESTED_SCHEMA)
+            .parquet(store_path)
+            .where(F.col(INGEST_DATE).isin(dates))
+            .select(INGEST_DATE, *KEY)
+        )
         readings = readings.join(stored, [INGEST_DATE, *KEY], "left_anti")
     readings.write.mode("append").partitionBy(INGEST_DATE).parquet(store_path)
 
