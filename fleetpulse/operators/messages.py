@@ -15,6 +15,7 @@ from fleetpulse.functions.payload import CORRUPT_FIELD, decode_payload_columns,
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
 from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.schemas import AIR_QUALITY_FIELDS, ANOMALY_THRESHOLD_CELSIUS, INGESTED_COLUMNS, WIRE_SCHEMA
+from fleetpulse.session import checkpoint_root
 
 KEY = ["partition", "offset"]
 
@@ -225,31 +226,55 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def redelivered_messages(messages: DataFrame, salts: int = 16) -> DataFrame:
+def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000, max_salts: int = 4096) -> DataFrame:
     """Messages whose exact payload bytes arrived before, with the first delivery's key.
 
     Arrival order is (broker time, partition, offset). The first delivery of
     each payload comes from a partial aggregation, so even a payload repeated
     a huge number of times is reduced on the map side. Only payloads seen
-    more than once join back to the log, and that join is salted: each
-    message carries one of `salts` salt values (a hash of its key) and each
-    repeated payload's first delivery is copied once per salt, so the copies
-    of one hot payload spread over `salts` tasks instead of one.
+    more than once join back to the log, and that join salts hot payloads:
+    a payload with n copies gets S = ceil(n / rows_per_salt) salts (at most
+    `max_salts`), each of its messages one salt from a hash of its key, and
+    its first delivery one copy per salt, so no join task receives more than
+    about `rows_per_salt` copies of one payload. Payloads below the bound
+    keep a single salt and are not copied.
+
+    Both sides learn a payload's S from a table keyed on the payload's
+    64-bit hash, holding only payloads with more than `rows_per_salt`
+    copies - at most (log size / rows_per_salt) rows, so it is broadcast.
+    Two payloads sharing a hash get the same S on both sides, so a hash
+    collision changes only how finely they are split, never the result.
+    The repeated payloads are checkpointed to the shared folder once, as
+    both sides read them.
     """
     source = with_ingest_time(messages).where(F.col("value").isNotNull()).select("value", *KEY, "ingest_time")
-    firsts = (
+    repeated = (
         source.groupBy("value")
         .agg(F.min(F.struct("ingest_time", "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
+        .select("value", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"), "_n")
+    )
+    checkpoint_root(messages.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    hot = (
+        repeated.where(F.col("_n") > rows_per_salt)
         .select(
-            "value",
-            F.col("_first.partition").alias("first_partition"),
-            F.col("_first.offset").alias("first_offset"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+            F.xxhash64("value").alias("_hash"),
+            F.least(F.ceil(F.col("_n") / F.lit(rows_per_salt)), F.lit(max_salts)).cast("int").alias("_salts"),
         )
+        .groupBy("_hash")
+        .agg(F.max("_salts").alias("_salts"))
+    )
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("_hash", F.xxhash64("value"))
+        return keyed.join(F.broadcast(hot), "_hash", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+
+    salted = with_salts(source).withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.col("_salts")).cast("int"))
+    copies = with_salts(repeated).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    joined = salted.select("value", "_salt", *KEY).join(
+        copies.select("value", "_salt", "first_partition", "first_offset"), ["value", "_salt"]
     )
-    salted = source.withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int"))
-    joined = salted.join(firsts, ["value", "_salt"])
     return joined.where(
         (F.col("partition") != F.col("first_partition")) | (F.col("offset") != F.col("first_offset"))
     ).select(*KEY, "first_partition", "first_offset")

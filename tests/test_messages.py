@@ -217,7 +217,8 @@ def test_hot_redelivered_payload(spark):
     df = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp").withColumn(
         "timestamp", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("offset") * 10 + F.col("partition"))
     )
-    result = ops.redelivered_messages(df).collect()
+    result = ops.redelivered_messages(df, rows_per_salt=200).collect()
+    assert sorted(result) == sorted(ops.redelivered_messages(df).collect())
     assert len(result) == 2999 + 1
     firsts = {(r["first_partition"], r["first_offset"]) for r in result}
     assert firsts == {(0, 0), (7, 0)}
