@@ -94,7 +94,7 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int, write, batch: Da
     commits = commit_log(root)
     if is_committed(spark, commits, batch_id):
         if batch is not None:
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()
         return False
     attempt = new_attempt()
     write(attempt_folder(root, batch_id, attempt))

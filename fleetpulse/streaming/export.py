@@ -31,7 +31,7 @@ def write_line_batch(lines: DataFrame, out_dir: str, batch_id: int, key: list[st
     spark = lines.sparkSession
     commits = commit_log(out_dir)
     if is_committed(spark, commits, batch_id):
-        lines.write.format("noop").mode("overwrite").save()
+        lines.write.format("noop").mode("append").save()
         return
     lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
