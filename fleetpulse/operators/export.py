@@ -50,14 +50,22 @@ def point_lines(readings: DataFrame, key: list[str] | None = None, measurement:
     return readings.select(*key, reading_line(measurement).alias("line"))
 
 
+def unexported_keys(store: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Store keys not in the ledger: an anti-join that moves keys only."""
+    known = ledger.select("seq").where(F.col("seq").isNotNull())
+    return store.select("seq").join(known, "seq", "left_anti")
+
+
 def unexported_readings(store: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Stored readings whose key is not in the ledger (left anti-join on `seq`).
+    """Stored readings whose key is not in the ledger.
 
-    Repeated and orphan ledger rows change nothing. Spark picks the join:
-    broadcast for a ledger that is small at run time, otherwise a shuffled
-    anti-join on `seq`.
+    Repeated and orphan ledger rows change nothing. When most of a large
+    store is exported, joining whole readings against the ledger would
+    shuffle every stored column; instead the keys alone are anti-joined,
+    and the few unexported keys then pick their readings out of the store
+    with a semi-join that AQE broadcasts once their real size is known.
     """
-    return store.join(ledger.select("seq").where(F.col("seq").isNotNull()), "seq", "left_anti")
+    return store.join(unexported_keys(store, ledger), "seq", "left_semi")
 
 
 def advance_ledger(ledger: DataFrame, exported: DataFrame) -> DataFrame:
