@@ -28,12 +28,20 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     that already has a task per core - any large one - is left as it is,
     with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores, splits = _cores_and_splits(df)
+    if splits < cores:
         return df.repartition(cores, *keys)
     return df
 
 
+def _cores_and_splits(df: DataFrame) -> tuple[int, int]:
+    """Default parallelism and the input's partition count (equal, so no spreading, where unknown)."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    except Exception:
+        return 1, 1
+
+
 def messages_for_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log, spread over all cores when it arrives in few splits."""
     return spread(messages(spark, tables_dir), "partition", "offset")
@@ -53,8 +61,8 @@ def messages_for_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     written in arrival order also keeps to a few dates each.
     """
     df = messages(spark, tables_dir)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores, splits = _cores_and_splits(df)
+    if splits < cores:
         return df.repartitionByRange(cores, "timestamp", "partition", "offset")
     return df
 
