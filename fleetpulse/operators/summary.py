@@ -286,3 +286,34 @@ def overview_labels(overview: DataFrame) -> DataFrame:
         F.concat(F.format_string("%.2f", F.col("avg_temperature")), F.lit("°C")).alias("avg_temperature"),
         F.format_number(F.col("active_devices"), 0).alias("active_devices"),
     )
+
+
+def reporting_gaps(store: DataFrame, min_gap_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Silent periods per device: consecutive readings (by event time) more than `min_gap_seconds` apart.
+
+    A per-device `lead` window would put a busy device's readings in one
+    task. Instead every reading with a device and an event time gets its
+    exact position in (device_id, timestamp, seq) order from a distributed
+    range sort (`global_rank`), and each reading meets its successor through
+    an equi-join on position - unique keys, so the join has no hot key.
+    """
+    from fleetpulse.operators.ranking import global_rank
+
+    rows = store.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select("device_id", "timestamp", "seq")
+    placed = global_rank(rows, ["device_id", "timestamp", "seq"], "_position")
+    following = placed.select(
+        (F.col("_position") - 1).alias("_position"),
+        F.col("device_id").alias("_next_device"),
+        F.col("timestamp").alias("_next_time"),
+        F.col("seq").alias("_next_seq"),
+    )
+    gap = F.unix_micros("_next_time") - F.unix_micros("timestamp")
+    pairs = placed.join(following, "_position").where(F.col("device_id") == F.col("_next_device"))
+    return pairs.where(gap > F.lit(int(round(min_gap_seconds * 1_000_000)))).select(
+        "device_id",
+        F.col("timestamp").alias("gap_start"),
+        F.col("_next_time").alias("gap_end"),
+        (gap.cast("double") / F.lit(1_000_000.0)).alias("gap_seconds"),
+        F.col("seq").alias("before_seq"),
+        F.col("_next_seq").alias("after_seq"),
+    )

@@ -391,3 +391,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY seq)
       FROM reading_store WHERE device_id IS NOT NULL)
 WHERE is_anomaly GROUP BY device_id, island
 """
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: float = 6 * 3600.0) -> DataFrame:
+    """Silent periods per device: consecutive readings more than six hours apart in event time."""
+    return summary_ops.reporting_gaps(tables.store(spark, tables_dir), min_gap_seconds)
+
+
+REPORTING_GAPS_SQL = """
+SELECT device_id, timestamp AS gap_start, next_time AS gap_end,
+       CAST(epoch_us(next_time) - epoch_us(timestamp) AS DOUBLE) / 1000000.0 AS gap_seconds,
+       seq AS before_seq, next_seq AS after_seq
+FROM (
+  SELECT device_id, timestamp, seq,
+         lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp, seq) AS next_time,
+         lead(seq) OVER (PARTITION BY device_id ORDER BY timestamp, seq) AS next_seq
+  FROM reading_store WHERE device_id IS NOT NULL AND timestamp IS NOT NULL
+) WHERE next_time IS NOT NULL AND epoch_us(next_time) - epoch_us(timestamp) > 21600000000
+"""

@@ -49,6 +49,7 @@ WITH_SQL = [
     "silent_devices",
     "hourly_temperature",
     "anomaly_episodes",
+    "reporting_gaps",
 ]
 
 
@@ -218,3 +219,26 @@ def test_ingest_with_a_user_rule(spark):
     df = spark.createDataFrame([(p, 0, i, None) for i, p in enumerate(payloads)], "value binary, partition int, offset long, timestamp timestamp")
     flags = {r["offset"]: r["is_anomaly"] for r in readings_from_messages(df, rule="temperature_celsius > 30.0 OR humidity_percent > 65.0").collect()}
     assert flags == {0: True, 1: True, 2: False, 3: False}
+
+
+def test_reporting_gaps_across_many_tasks(spark):
+    """Made-up readings: a busy device with irregular event times, ties included, over many tasks."""
+    import random
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 3, 1)
+    rows, times = [], {}
+    for i in range(3000):
+        device = "busy" if i % 4 else "calm"
+        t = base + dt.timedelta(seconds=rng.choice([60, 600, 30000, 0]) * (i // 3))
+        rows.append((i + 1, device, t, 20.0, None, None, None, False, t))
+        times.setdefault(device, []).append((t, i + 1))
+    expected = set()
+    for device, items in times.items():
+        items.sort()
+        for (a, sa), (b, sb) in zip(items, items[1:]):
+            if (b - a).total_seconds() > 6 * 3600:
+                expected.add((device, sa, sb))
+    store = _rows(spark, rows).repartition(9)
+    actual = {(r["device_id"], r["before_seq"], r["after_seq"]) for r in summary_ops.reporting_gaps(store).collect()}
+    assert actual == expected and expected
