@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,10 +71,14 @@ def start_device_counts(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = latest_committed(spark, out_dir, commit_log(out_dir), schema, before=batch_id)
-        kept = previous.join(changed, previous["device_id"].eqNullSafe(changed["device_id"]), "left_anti")
-        table = kept.unionByName(changed)
-        commit_batch(spark, out_dir, batch_id, lambda folder: table.write.parquet(folder), changed)
+        changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            previous = latest_committed(spark, out_dir, commit_log(out_dir), schema, before=batch_id)
+            kept = previous.join(changed, previous["device_id"].eqNullSafe(changed["device_id"]), "left_anti")
+            table = kept.unionByName(changed)
+            commit_batch(spark, out_dir, batch_id, lambda folder: table.write.parquet(folder), changed)
+        finally:
+            changed.unpersist()
 
     writer = (
         device_partials(readings)
