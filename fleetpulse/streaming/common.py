@@ -19,6 +19,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
 
+# Commit rows are filed in folders of this many batch ids, so checking one
+# batch, or finding the one before it, lists a single folder however long
+# the stream has run.
+COMMITS_PER_FOLDER = 1000
+_LOG_SCHEMA = COMMIT_SCHEMA + ", bucket long"
+
 
 def apply_trigger(writer: DataStreamWriter, trigger: dict | None, default: dict | None = None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. {"processingTime": "5 seconds"} or {"availableNow": True}."""
@@ -41,30 +47,38 @@ def new_attempt() -> str:
     return "a" + uuid.uuid4().hex[:12]
 
 
+def _bucket(batch_id: int) -> int:
+    return batch_id // COMMITS_PER_FOLDER
+
+
 def _commits(spark: SparkSession, commits: str) -> DataFrame | None:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(commits)
+        return spark.read.schema(_LOG_SCHEMA).parquet(commits)
     except AnalysisException:
         return None
 
 
 def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
-    """Whether batch `batch_id` already has a commit row."""
+    """Whether batch `batch_id` already has a commit row (reads one folder of the log)."""
     log = _commits(spark, commits)
-    return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+    if log is None:
+        return False
+    return not log.where((F.col("bucket") == _bucket(batch_id)) & (F.col("batch_id") == batch_id)).isEmpty()
 
 
 def record_commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
     """Append the commit row of one batch attempt (an append, never a rewrite)."""
     row = [(batch_id, attempt, dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
+    folder = f"{commits}/bucket={_bucket(batch_id)}"
+    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
 def read_committed(spark: SparkSession, root: str, commits: str, fmt: str = "parquet") -> DataFrame:
     """All committed batch outputs under `root`, with their `batch_id`."""
     data = spark.read.format(fmt).load(root)
     log = _commits(spark, commits)
-    keys = log.select("batch_id", "attempt") if log is not None else spark.createDataFrame([], "batch_id long, attempt string")
+    empty = spark.createDataFrame([], "batch_id long, attempt string")
+    keys = log.select("batch_id", "attempt") if log is not None else empty
     data = data.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
     return data.join(keys.dropDuplicates(["batch_id"]), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -76,14 +90,23 @@ def latest_committed(spark: SparkSession, root: str, commits: str, schema, befor
     replayed batch from counting its own rows twice. Empty when there is none.
     """
     log = _commits(spark, commits)
+    newest = []
     if log is not None and before is not None:
-        log = log.where(F.col("batch_id") < before)
-    newest = log.orderBy(F.col("batch_id").desc()).limit(1).collect() if log is not None else []
+        earlier = log.where(F.col("batch_id") < before)
+        newest = _newest(earlier.where(F.col("bucket") == _bucket(max(before - 1, 0))))
+        if not newest:
+            newest = _newest(earlier.where(F.col("bucket") < _bucket(max(before - 1, 0))))
+    elif log is not None:
+        newest = _newest(log)
     if not newest:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(attempt_folder(root, newest[0]["batch_id"], newest[0]["attempt"]))
 
 
+def _newest(log: DataFrame) -> list:
+    return log.orderBy(F.col("batch_id").desc()).limit(1).collect()
+
+
 def commit_batch(spark: SparkSession, root: str, batch_id: int, write, batch: DataFrame | None = None) -> bool:
     """Run `write(folder)` for a batch not committed yet, then record it. Returns False for a replay.
 

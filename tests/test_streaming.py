@@ -252,3 +252,21 @@ def test_live_views_resume_with_new_files(spark, data_dir, scratch):
     assert _same(table.select(*expected.columns), expected)
     snapshot = latest_snapshot(spark, f"{scratch}/recent", _recent_schema())
     assert {r["seq"] for r in snapshot.where("in_recent").collect()} == {r["seq"] for r in recent_readings(full).collect()}
+
+
+def test_commit_log_across_folders(spark, scratch):
+    from fleetpulse.streaming.common import commit_batch, is_committed, latest_committed
+
+    root = f"{scratch}/out"
+    for batch_id in (3, 999, 1000, 2500):
+        frame = spark.createDataFrame([(batch_id,)], "n long")
+        assert commit_batch(spark, root, batch_id, lambda folder, f=frame: f.write.parquet(folder))
+    log = commit_log(root)
+    assert is_committed(spark, log, 2500) and is_committed(spark, log, 3) and not is_committed(spark, log, 1001)
+
+    def newest(before):
+        rows = latest_committed(spark, root, log, "n long", before=before).collect()
+        return rows[0]["n"] if rows else None
+
+    assert (newest(2500), newest(2000), newest(1000), newest(999), newest(3)) == (1000, 1000, 999, 3, None)
+    assert latest_committed(spark, root, log, "n long").collect()[0]["n"] == 2500
