@@ -56,7 +56,10 @@ def as_bool(v):
 
 
 def as_long(v):
-    return v if isinstance(v, int) and not isinstance(v, bool) else None
+    """Whole JSON numbers that fit a 64-bit integer."""
+    if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63:
+        return v
+    return None
 
 
 def as_double(v):

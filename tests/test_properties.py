@@ -88,6 +88,7 @@ JSON_VALUES = st.one_of(
     st.none(),
     st.booleans(),
     st.integers(min_value=-(2**40), max_value=2**40),
+    st.integers(min_value=-(2**70), max_value=2**70),
     st.floats(allow_infinity=False, allow_nan=True),
     st.text(max_size=10),
     st.sampled_from(["2025-03-01T00:00:00Z", "2025-03-01 00:00:00.5+02:00", "not-a-time", "36.5", "NaN", "yes"]),
