@@ -128,8 +128,8 @@ def bad_timestamps(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_quality(messages: DataFrame) -> DataFrame:
-    """Counts of each payload defect per log partition.
+def message_defects(messages: DataFrame) -> DataFrame:
+    """Per message: its log partition and one flag per payload defect (works on streams too).
 
     One parse into VARIANT values, which keep each key's JSON type (string,
     number, null, ...). A VARIANT field accepts any JSON value, so the parse
@@ -174,19 +174,32 @@ def message_quality(messages: DataFrame) -> DataFrame:
         (is_object & present(stamp) & parse_iso_instant(stamp_text).isNull()).alias("bad_time"),
         (is_object & present(F.col("temperature")) & ~numeric).alias("bad_temperature"),
     )
-    return per_message.groupBy("partition").agg(
+    return per_message
+
+
+DEFECTS = [
+    ("null_value", "null_values"),
+    ("not_object", "not_object"),
+    ("no_device", "no_device"),
+    ("no_time", "no_time"),
+    ("bad_time", "bad_time"),
+    ("bad_temperature", "bad_temperature"),
+]
+
+
+def defect_counts(defects: DataFrame) -> DataFrame:
+    """Messages and defect counts per log partition, from `message_defects` rows."""
+    return defects.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        *[F.count_if(F.col(c)).alias(n) for c, n in [
-            ("null_value", "null_values"),
-            ("not_object", "not_object"),
-            ("no_device", "no_device"),
-            ("no_time", "no_time"),
-            ("bad_time", "bad_time"),
-            ("bad_temperature", "bad_temperature"),
-        ]],
+        *[F.count_if(F.col(flag)).alias(name) for flag, name in DEFECTS],
     )
 
 
+def message_quality(messages: DataFrame) -> DataFrame:
+    """Counts of each payload defect per log partition, to watch producer health."""
+    return defect_counts(message_defects(messages))
+
+
 def partition_progress(messages: DataFrame) -> DataFrame:
     """Extent of each log partition: count, offset range, next offset to read, arrival range."""
     source = with_ingest_time(messages)

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -33,6 +34,7 @@ from fleetpulse.streaming import (
     start_export,
     start_fleet_stats,
     start_ingest,
+    start_message_quality,
     start_recent,
 )
 
@@ -144,6 +146,24 @@ def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_snapshot(spark, f"{work}/table", device_partials_schema())
 
 
+# Defect counts per log partition, as the live producer-health view writes them.
+QUALITY_SCHEMA = StructType(
+    [StructField("partition", IntegerType(), True)]
+    + [
+        StructField(name, LongType(), True)
+        for name in ("messages", "null_values", "not_object", "no_device", "no_time", "bad_time", "bad_temperature")
+    ]
+)
+
+
+def stream_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep per-partition payload defect counts current over the message stream; return the last table."""
+    work = fresh_dir(spark, "message-quality")
+    query = start_message_quality(_messages(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return latest_snapshot(spark, f"{work}/counts", QUALITY_SCHEMA)
+
+
 # SQL (DuckDB dialect) stating the final state of the live store views.
 
 STREAM_DEVICE_COUNTS_SQL = """

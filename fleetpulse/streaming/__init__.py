@@ -11,6 +11,7 @@ replayed batch finds and skips (`fleetpulse.streaming.common`).
 from fleetpulse.streaming.alerts import start_anomaly_feed
 from fleetpulse.streaming.dashboard import start_device_counts, start_fleet_stats, start_recent
 from fleetpulse.streaming.export import start_export
+from fleetpulse.streaming.health import start_message_quality
 from fleetpulse.streaming.ingest import start_ingest, start_ingest_to
 
 __all__ = [
@@ -20,5 +21,6 @@ __all__ = [
     "start_fleet_stats",
     "start_ingest",
     "start_ingest_to",
+    "start_message_quality",
     "start_recent",
 ]

@@ -270,3 +270,19 @@ def test_commit_log_across_folders(spark, scratch):
 
     assert (newest(2500), newest(2000), newest(1000), newest(999), newest(3)) == (1000, 1000, 999, 3, None)
     assert latest_committed(spark, root, log, "n long").collect()[0]["n"] == 2500
+
+
+def test_live_message_quality_equals_batch(spark, data_dir, scratch):
+    from fleetpulse.operators.messages import message_quality
+    from fleetpulse.plans.streams import QUALITY_SCHEMA
+    from fleetpulse.streaming import start_message_quality
+
+    path = f"{data_dir}/odd"
+    log = _split(tables.messages(spark, path), f"{scratch}/log")
+    for replay in (False, True):
+        if replay:
+            _replay_last_batch(f"{scratch}/ckpt", f"{scratch}/aside")
+        q = start_message_quality(message_stream(spark, log, max_files_per_trigger=1), f"{scratch}/counts", f"{scratch}/ckpt", trigger=DRAIN)
+        q.awaitTermination()
+    live = latest_snapshot(spark, f"{scratch}/counts", QUALITY_SCHEMA)
+    assert _same(live, message_quality(tables.messages(spark, path)).select(*live.columns))
