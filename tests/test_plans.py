@@ -48,3 +48,15 @@ def test_no_python_evaluation(spark, data_dir, job):
     text = plan(job(spark, f"{data_dir}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_unexported_anti_join_moves_keys_only(spark, data_dir):
+    text = plan(store_jobs.unexported_readings(spark, f"{data_dir}/sf0.001"))
+    assert "LeftAnti" in text and "LeftSemi" in text
+    assert text.count("ReadSchema: struct<seq:bigint>") >= 2
+
+
+def test_redelivery_join_is_salted(spark, data_dir):
+    text = plan(message_jobs.redelivered_messages(spark, f"{data_dir}/sf0.001"))
+    assert "_salt" in text and "explode" in text.lower()
+    assert "Window" not in text
