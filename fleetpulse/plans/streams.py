@@ -62,6 +62,11 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_stream(spark, path, min_partitions=spark.sparkContext.defaultParallelism)
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for the drained live views: one per core (their groups are devices or log partitions)."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_stream(spark, tables.stream_path(tables.table_path(tables_dir, tables.STORE)))
 
@@ -121,7 +126,9 @@ def ingest_and_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the fleet overview current over a store stream; return the last overview."""
     work = fresh_dir(spark, "fleet-stats")
-    query = start_fleet_stats(_store(spark, tables_dir), f"{work}/overview", f"{work}/checkpoint", trigger=DRAIN)
+    query = start_fleet_stats(
+        _store(spark, tables_dir), f"{work}/overview", f"{work}/checkpoint", trigger=DRAIN, state_partitions=_cores(spark)
+    )
     query.awaitTermination()
     return latest_snapshot(spark, f"{work}/overview", OVERVIEW_SCHEMA)
 
@@ -141,7 +148,9 @@ def stream_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain per-device running totals in a keyed table; return its last version."""
     work = fresh_dir(spark, "device-counts")
-    query = start_device_counts(_store(spark, tables_dir), f"{work}/table", f"{work}/checkpoint", trigger=DRAIN)
+    query = start_device_counts(
+        _store(spark, tables_dir), f"{work}/table", f"{work}/checkpoint", trigger=DRAIN, state_partitions=_cores(spark)
+    )
     query.awaitTermination()
     return latest_snapshot(spark, f"{work}/table", device_partials_schema())
 
@@ -159,7 +168,9 @@ QUALITY_SCHEMA = StructType(
 def stream_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep per-partition payload defect counts current over the message stream; return the last table."""
     work = fresh_dir(spark, "message-quality")
-    query = start_message_quality(_messages(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint", trigger=DRAIN)
+    query = start_message_quality(
+        _messages(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint", trigger=DRAIN, state_partitions=_cores(spark)
+    )
     query.awaitTermination()
     return latest_snapshot(spark, f"{work}/counts", QUALITY_SCHEMA)
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
 
@@ -32,6 +32,28 @@ def apply_trigger(writer: DataStreamWriter, trigger: dict | None, default: dict
     return writer.trigger(**chosen) if chosen else writer
 
 
+def start_with_state_partitions(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None, path: str | None = None
+) -> StreamingQuery:
+    """Start a stateful stream with its own number of state partitions.
+
+    A stream fixes its state partitioning from `spark.sql.shuffle.partitions`
+    when it first starts (later restarts keep it, from the checkpoint). A
+    view with few groups - one row per log partition, say - needs far fewer
+    than a batch job; the setting is changed only while the stream starts,
+    which copies the session's settings.
+    """
+    if not state_partitions:
+        return writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, saved)
+
+
 def commit_log(root: str) -> str:
     """Folder of the commit rows of the batch outputs under `root`."""
     return f"{root}/_commits"

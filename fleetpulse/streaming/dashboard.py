@@ -11,7 +11,13 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from fleetpulse.operators.recent import newest
 from fleetpulse.operators.summary import overview_from_partials
 from fleetpulse.schemas import CHART_LIMIT, RECENT_LIMIT
-from fleetpulse.streaming.common import apply_trigger, commit_batch, commit_log, latest_committed
+from fleetpulse.streaming.common import (
+    apply_trigger,
+    commit_batch,
+    commit_log,
+    latest_committed,
+    start_with_state_partitions,
+)
 
 REFRESH_EVERY = {"processingTime": "15 seconds"}
 
@@ -33,6 +39,7 @@ def start_fleet_stats(
     checkpoint_path: str,
     trigger: dict | None = None,
     include_devices: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Recompute the fleet overview on every refresh from checkpointed per-device state.
 
@@ -52,7 +59,7 @@ def start_fleet_stats(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
     )
-    return apply_trigger(writer, trigger, REFRESH_EVERY).start()
+    return start_with_state_partitions(readings.sparkSession, apply_trigger(writer, trigger, REFRESH_EVERY), state_partitions)
 
 
 def start_device_counts(
@@ -60,6 +67,7 @@ def start_device_counts(
     out_dir: str,
     checkpoint_path: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-device running totals, upserting only the devices a batch changed.
 
@@ -86,7 +94,7 @@ def start_device_counts(
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_path)
     )
-    return apply_trigger(writer, trigger, REFRESH_EVERY).start()
+    return start_with_state_partitions(readings.sparkSession, apply_trigger(writer, trigger, REFRESH_EVERY), state_partitions)
 
 
 def device_partials_schema() -> StructType:

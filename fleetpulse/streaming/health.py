@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.messages import defect_counts, message_defects
-from fleetpulse.streaming.common import apply_trigger, commit_batch
+from fleetpulse.streaming.common import apply_trigger, commit_batch, start_with_state_partitions
 
 REFRESH_EVERY = {"processingTime": "15 seconds"}
 
@@ -16,6 +16,7 @@ def start_message_quality(
     out_dir: str,
     checkpoint_path: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count payload defects per log partition as messages arrive.
 
@@ -33,4 +34,4 @@ def start_message_quality(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
     )
-    return apply_trigger(writer, trigger, REFRESH_EVERY).start()
+    return start_with_state_partitions(messages.sparkSession, apply_trigger(writer, trigger, REFRESH_EVERY), state_partitions)

@@ -286,3 +286,12 @@ def test_live_message_quality_equals_batch(spark, data_dir, scratch):
         q.awaitTermination()
     live = latest_snapshot(spark, f"{scratch}/counts", QUALITY_SCHEMA)
     assert _same(live, message_quality(tables.messages(spark, path)).select(*live.columns))
+
+
+def test_state_partitions_are_set_per_stream(spark, data_dir, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    source = _split(tables.store(spark, f"{data_dir}/sf0.001"), f"{scratch}/store", order="seq")
+    q = start_fleet_stats(store_stream(spark, source), f"{scratch}/stats", f"{scratch}/ckpt", trigger=DRAIN, state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(n for n in os.listdir(f"{scratch}/ckpt/state/0") if n.isdigit()) == ["0", "1", "2"]
