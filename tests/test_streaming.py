@@ -295,3 +295,21 @@ def test_state_partitions_are_set_per_stream(spark, data_dir, scratch):
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(n for n in os.listdir(f"{scratch}/ckpt/state/0") if n.isdigit()) == ["0", "1", "2"]
+
+
+def test_anomaly_feed_survives_restart_and_replay(spark, data_dir, scratch):
+    path = f"{data_dir}/odd"
+    log = _split(tables.messages(spark, path), f"{scratch}/log")
+
+    def run():
+        q = start_anomaly_feed(message_stream(spark, log, max_files_per_trigger=1), f"{scratch}/alerts", f"{scratch}/ckpt", trigger=DRAIN)
+        q.awaitTermination()
+
+    run()
+    run()
+    _replay_last_batch(f"{scratch}/ckpt", f"{scratch}/aside")
+    run()
+    alerts = spark.read.parquet(f"{scratch}/alerts")
+    batch = readings_from_messages(tables.messages(spark, path)).where("is_anomaly")
+    assert alerts.count() == batch.count()
+    assert _same(alerts.select("partition", "offset"), batch.select("partition", "offset"))
