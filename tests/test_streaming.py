@@ -313,3 +313,15 @@ def test_anomaly_feed_survives_restart_and_replay(spark, data_dir, scratch):
     batch = readings_from_messages(tables.messages(spark, path)).where("is_anomaly")
     assert alerts.count() == batch.count()
     assert _same(alerts.select("partition", "offset"), batch.select("partition", "offset"))
+
+
+def test_ingest_jobs_agree(spark, data_dir):
+    from fleetpulse.plans import ingest as ingest_jobs
+    from fleetpulse.plans import streams
+
+    path = f"{data_dir}/sf0.01"
+    fill = ["temperature_celsius", "humidity_percent"]
+    streamed = streams.ingest_stream(spark, path).fillna(-1.0, fill)
+    bounded = ingest_jobs.ingest_batch(spark, path).fillna(-1.0, fill)
+    assert streamed.count() == tables.messages(spark, path).count()
+    assert _same(streamed, bounded)
