@@ -60,3 +60,10 @@ def test_redelivery_join_is_salted(spark, data_dir):
     text = plan(message_jobs.redelivered_messages(spark, f"{data_dir}/sf0.001"))
     assert "_salt" in text and "explode" in text.lower()
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("job", [store_jobs.anomaly_episodes, store_jobs.reporting_gaps])
+def test_per_device_sequences_avoid_per_device_windows(spark, data_dir, job):
+    text = plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "windowspecdefinition(device_id" not in text
+    assert "Scan ExistingRDD" in text
