@@ -242,3 +242,28 @@ def test_reporting_gaps_across_many_tasks(spark):
     store = _rows(spark, rows).repartition(9)
     actual = {(r["device_id"], r["before_seq"], r["after_seq"]) for r in summary_ops.reporting_gaps(store).collect()}
     assert actual == expected and expected
+
+
+def test_chart_summary_matches_sql_on_dirty_data(spark, data_dir):
+    import datetime as _dt
+
+    path = f"{data_dir}/odd"
+    con = duck(path)
+    top = con.execute(
+        "SELECT temperature_celsius, timestamp, coalesce(device_id, 'unknown'), coalesce(is_anomaly, false) "
+        "FROM reading_store WHERE temperature_celsius IS NOT NULL ORDER BY seq DESC LIMIT 30"
+    ).fetchall()
+    row = jobs.chart_summary(spark, path).collect()[0]
+    assert len(row["temperature"]) == len(top) == len(row["timestamps"])
+    for got, want in zip(row["temperature"], [t[0] for t in top]):
+        assert (math.isnan(got) and math.isnan(want)) or got == want
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    wanted_times = [None if t[1] is None else (t[1] - epoch) // _dt.timedelta(microseconds=1) for t in top]
+    got_times = [None if t is None else (t.replace(tzinfo=_dt.timezone.utc) - epoch) // _dt.timedelta(microseconds=1) for t in row["timestamps"]]
+    assert got_times == wanted_times
+    counts = {}
+    for t in top:
+        counts[t[2]] = counts.get(t[2], 0) + 1
+    assert row["devices"] == counts
+    assert row["anomalies"]["anomaly"] == sum(1 for t in top if t[3])
+    assert row["anomalies"]["normal"] == sum(1 for t in top if not t[3])
