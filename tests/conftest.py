@@ -1,9 +1,12 @@
 import os
 import tempfile
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+# Collected timestamps come back as naive local times; pin the test process to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 from fleetpulse.session import build_session
 
