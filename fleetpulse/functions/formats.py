@@ -35,15 +35,9 @@ def json_with_bare_non_finite(document: Column, float_columns: list[Column], nam
     return F.when(affected, F.regexp_replace(document, pattern, '"$1":$2')).otherwise(document)
 
 
-def float_text(value: Column) -> Column:
-    """A 32-bit float as the shortest decimal that reads back as the same value.
-
-    Spark prints floats with Java's shortest-digits algorithm, switching to
-    scientific notation below 1e-3 and from 1e7 up; those are rewritten as
-    plain decimals with the same digits. Integral values end in ".0".
-    """
-    text = value.cast("float").cast("string")
-    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+def _plain_decimal(text: Column) -> Column:
+    """Rewrite scientific text ("2.47E8", "2.5e-07") as a plain decimal with the same digits."""
+    pattern = r"^(-?)(\d)(?:\.(\d*))?[eE]\+?(-?\d+)$"
     sign = F.regexp_extract(text, pattern, 1)
     digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
     exponent = F.regexp_extract(text, pattern, 4).cast("int")
@@ -59,8 +53,34 @@ def float_text(value: Column) -> Column:
         )
     )
     fraction = F.concat(F.lit("0."), F.call_function("repeat", F.lit("0"), -exponent - 1), digits)
-    plain = F.concat(sign, F.when(exponent >= 0, whole).otherwise(fraction))
-    return F.when(text.contains("E"), plain).otherwise(text)
+    return F.concat(sign, F.when(exponent >= 0, whole).otherwise(fraction))
+
+
+def float_text(value: Column) -> Column:
+    """A 32-bit float as the shortest decimal that reads back as the same value.
+
+    Spark prints floats with Java's algorithm, which switches to scientific
+    notation below 1e-3 and from 1e7 up, and on Java 17 can print one digit
+    more than needed when it prints eight or nine. Those rows try shorter
+    candidates - the value rounded to 1, 2, ... significant digits - and
+    keep the first that reads back as the same float; the common short
+    outputs are used as they are. Integral values end in ".0".
+    """
+    number = value.cast("float")
+    text = number.cast("string")
+    plain = F.when(text.contains("E"), _plain_decimal(text)).otherwise(text)
+    significant = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), "^0+", ""), "0+$", ""))
+    candidates = [
+        F.when(
+            (significant > digits) & (F.format_string(f"%.{digits - 1}e", number.cast("double")).cast("float") == number),
+            _plain_decimal(F.format_string(f"%.{digits - 1}e", number.cast("double"))),
+        )
+        for digits in range(1, 9)
+    ]
+    shorter = F.coalesce(*candidates)
+    return F.when(F.isnan(number) | (F.abs(number) == F.lit(float("inf"))), text).otherwise(
+        F.when(significant >= 8, F.coalesce(shorter, plain)).otherwise(plain)
+    )
 
 
 def escape_tag(value: Column) -> Column:

@@ -122,3 +122,19 @@ def test_decoding_matches_python_on_generated_payloads(spark, payloads):
                 assert _same_float(a, b), (p, got, expected)
             else:
                 assert a == b, (p, got, expected)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(values=st.lists(st.floats(width=32, allow_nan=False, allow_infinity=False), min_size=1, max_size=60))
+def test_float_text_is_shortest_for_generated_floats(spark, values):
+    import numpy as np
+
+    from fleetpulse.functions.formats import float_text
+
+    def shortest(v: float) -> str:
+        text = np.format_float_positional(np.float32(v), unique=True, trim="0")
+        return text if "." in text and not text.endswith(".") else text.rstrip(".") + ".0"
+
+    df = spark.createDataFrame([(v,) for v in values], "v float").select(float_text(F.col("v")).alias("t"))
+    got = [r["t"] for r in df.collect()]
+    assert got == [shortest(v) for v in values]
