@@ -57,30 +57,24 @@ def _plain_decimal(text: Column) -> Column:
 
 
 def float_text(value: Column) -> Column:
-    """A 32-bit float as the shortest decimal that reads back as the same value.
-
-    Spark prints floats with Java's algorithm, which switches to scientific
-    notation below 1e-3 and from 1e7 up, and on Java 17 can print one digit
-    more than needed when it prints eight or nine. Those rows try shorter
-    candidates - the value rounded to 1, 2, ... significant digits - and
-    keep the first that reads back as the same float; the common short
-    outputs are used as they are. Integral values end in ".0".
+    """A 32-bit float as a shortest decimal that reads back as the same value.
+
+    A text of at most six digits is the only one so short for its float, so
+    Spark's own text is used where it has no more. Other values are rounded to
+    1, 2, ... 9 digits, and the first text that reads back as the same float
+    is taken. Integral values end in ".0".
     """
     number = value.cast("float")
     text = number.cast("string")
-    plain = F.when(text.contains("E"), _plain_decimal(text)).otherwise(text)
-    significant = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), "^0+", ""), "0+$", ""))
-    candidates = [
-        F.when(
-            (significant > digits) & (F.format_string(f"%.{digits - 1}e", number.cast("double")).cast("float") == number),
-            _plain_decimal(F.format_string(f"%.{digits - 1}e", number.cast("double"))),
-        )
-        for digits in range(1, 9)
-    ]
-    shorter = F.coalesce(*candidates)
-    return F.when(F.isnan(number) | (F.abs(number) == F.lit(float("inf"))), text).otherwise(
-        F.when(significant >= 8, F.coalesce(shorter, plain)).otherwise(plain)
+    short = (F.length(text) <= 7) & ~text.contains("E")  # six digits and a point
+    rounded = F.transform(
+        F.sequence(F.lit(0), F.lit(8)),
+        lambda digits: F.call_function(
+            "format_string", F.concat(F.lit("%."), digits.cast("string"), F.lit("e")), number.cast("double")
+        ),
     )
+    shortest = F.get(F.filter(rounded, lambda t: t.cast("float") == number), F.lit(0))
+    return F.when(short | _non_finite(number), text).otherwise(_plain_decimal(shortest))
 
 
 def escape_tag(value: Column) -> Column:
@@ -89,7 +83,7 @@ def escape_tag(value: Column) -> Column:
 
 
 def _number_field(name: str, value: Column) -> Column:
-    return F.when(value.isNotNull() & ~F.isnan(value), F.concat(F.lit(f"{name}="), float_text(value)))
+    return F.when(value.isNotNull() & ~_non_finite(value), F.concat(F.lit(f"{name}="), float_text(value)))
 
 
 def _bool_field(name: str, value: Column) -> Column:
@@ -108,7 +102,7 @@ def line_protocol(
     """One line-protocol point: measurement, device tag, fields, optional nanosecond time.
 
     Fields are anomaly, humidity, motion and temperature in that order, each
-    only when present (and, for numbers, not NaN). A point without an event
+    only when present (and, for numbers, finite). A point without an event
     time gets none, so the time-series store stamps it on arrival.
     """
     tag = escape_tag(F.coalesce(device_id, F.lit(UNKNOWN_DEVICE)))

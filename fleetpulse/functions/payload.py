@@ -7,10 +7,8 @@ JSON token NaN is a number. Anything else - null, empty, not UTF-8, truncated,
 an array, a bare number - leaves every field null but keeps the message.
 
 Spark's `from_json` does almost all of this on the JVM: in PERMISSIVE mode with
-partial results it keeps the fields that parsed. It marks a record corrupt both
-for a wrongly typed field and for text that is not an object, so a second,
-field-less parse tells the two apart; it runs only for the rows the first
-parse flagged. Spark would turn any JSON value sent for a text key into its
+partial results it keeps the fields that parsed. Whether the text is one
+object, `is_json_object` finds out. Spark would turn any JSON value sent for a text key into its
 text and read a quoted "NaN" as a number, so text and number keys are parsed
 as VARIANT, which keeps each value's JSON type, and are kept only when that
 type is right (the event time also accepts a JSON number, as its digits).
@@ -20,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "_unparsed"
 
@@ -34,9 +32,11 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
 
 _OBJECT_PROBE = StructType([StructField(CORRUPT_FIELD, StringType(), True)])
+_LIST_PROBE = StructType([StructField("w", ArrayType(StringType()), True), *_OBJECT_PROBE.fields])
 
 
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -57,21 +57,23 @@ def parse_payload(value: Column, schema: StructType) -> Column:
     return F.from_json(value.cast("string"), _with_corrupt(schema), _PARSE_OPTIONS)
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
+def is_json_object(value: Column) -> Column:
     """True when `value` is UTF-8 text holding exactly one JSON object.
 
-    `parsed` is `parse_payload(value, ...)`. When that parse reports nothing
-    corrupt the payload is an object; otherwise a parse that reads no fields
-    decides whether only field types were wrong or the text is not an object.
+    Spark's parser stops after the first JSON value, so the text is parsed
+    inside a list, which must then have one element, and inside an object.
+    What may follow a value differs between the two but for a comma, and a
+    comma makes a second element, so nothing can follow the first value.
     """
     text = value.cast("string")
-    probe = F.from_json(text, _OBJECT_PROBE, _PARSE_OPTIONS)
+    listed = F.from_json(F.concat(F.lit('{"w":['), text, F.lit("]}")), _LIST_PROBE, _PARSE_OPTIONS)
+    keyed = F.from_json(F.concat(F.lit('{"w":'), text, F.lit("}")), _OBJECT_PROBE, _PARSE_OPTIONS)
     return F.coalesce(
-        value.isNotNull()
-        & (F.octet_length(value) > 0)
-        & F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & F.when(parsed[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(probe[CORRUPT_FIELD].isNull()),
+        F.is_valid_utf8(text)
+        & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+        & listed[CORRUPT_FIELD].isNull()
+        & (F.size(listed["w"]) == 1)
+        & keyed[CORRUPT_FIELD].isNull(),
         F.lit(False),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.payload import CORRUPT_FIELD, decode_payload_columns, is_json_object, parse_payload
+from fleetpulse.functions.payload import decode_payload_columns, is_json_object, parse_payload
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
 from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.schemas import AIR_QUALITY_FIELDS, ANOMALY_THRESHOLD_CELSIUS, INGESTED_COLUMNS, WIRE_SCHEMA
@@ -41,7 +41,7 @@ def decode_messages(messages: DataFrame, schema: StructType = WIRE_SCHEMA, keep:
     keep = list(keep if keep is not None else ["partition", "offset", "ingest_time"])
     source = with_ingest_time(messages)
     parsed = source.select(*keep, F.col("value"), parse_payload(F.col("value"), schema).alias("_parsed"))
-    flagged = parsed.select(*keep, is_json_object(F.col("value"), F.col("_parsed")).alias("is_object"), "_parsed")
+    flagged = parsed.select(*keep, is_json_object(F.col("value")).alias("is_object"), "_parsed")
     return flagged.select(*keep, "is_object", *decode_payload_columns(F.col("_parsed"), F.col("is_object"), schema))
 
 
@@ -94,8 +94,7 @@ def readings_from_messages(
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Envelope rows (bytes included) whose payload is not a UTF-8 JSON object."""
     source = with_ingest_time(messages)
-    parsed = source.select(*KEY, "ingest_time", "value", parse_payload(F.col("value"), WIRE_SCHEMA).alias("_parsed"))
-    return parsed.where(~is_json_object(F.col("value"), F.col("_parsed"))).select("value", *KEY, "ingest_time")
+    return source.where(~is_json_object(F.col("value"))).select("value", *KEY, "ingest_time")
 
 
 def failure_listing(undecodable: DataFrame) -> DataFrame:
@@ -131,25 +130,16 @@ def bad_timestamps(messages: DataFrame) -> DataFrame:
 def message_defects(messages: DataFrame) -> DataFrame:
     """Per message: its log partition and one flag per payload defect (works on streams too).
 
-    One parse into VARIANT values, which keep each key's JSON type (string,
-    number, null, ...). A VARIANT field accepts any JSON value, so the parse
-    reports a corrupt record only for text that is not a JSON object.
+    The keys are parsed into VARIANT values, which keep each one's JSON type
+    (string, number, null, ...).
     """
     source = with_ingest_time(messages)
     variant_schema = StructType.fromDDL("device_id variant, timestamp variant, temperature_celsius variant")
-    text = F.col("value").cast("string")
     parsed = source.select("partition", "value", parse_payload(F.col("value"), variant_schema).alias("_v"))
     staged = parsed.select(
         "partition",
         F.col("value").isNull().alias("null_value"),
-        F.coalesce(
-            F.col("value").isNotNull()
-            & (F.octet_length("value") > 0)
-            & F.is_valid_utf8(text)
-            & F.col("_v").isNotNull()
-            & F.col(f"_v.{CORRUPT_FIELD}").isNull(),
-            F.lit(False),
-        ).alias("is_object"),
+        is_json_object(F.col("value")).alias("is_object"),
         F.col("_v.device_id").alias("device"),
         F.col("_v.timestamp").alias("stamp"),
         F.col("_v.temperature_celsius").alias("temperature"),
@@ -239,22 +229,21 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000, max_salts: int = 4096) -> DataFrame:
+def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000) -> DataFrame:
     """Messages whose exact payload bytes arrived before, with the first delivery's key.
 
     Arrival order is (broker time, partition, offset). The first delivery of
     each payload comes from a partial aggregation, so even a payload repeated
     a huge number of times is reduced on the map side. Only payloads seen
     more than once join back to the log, and that join salts hot payloads:
-    a payload with n copies gets S = ceil(n / rows_per_salt) salts (at most
-    `max_salts`), each of its messages one salt from a hash of its key, and
+    a payload with n copies gets S = ceil(n / rows_per_salt) salts, each of its messages one salt from a hash of its key, and
     its first delivery one copy per salt, so no join task receives more than
     about `rows_per_salt` copies of one payload. Payloads below the bound
     keep a single salt and are not copied.
 
     Both sides learn a payload's S from a table keyed on the payload's
     64-bit hash, holding only payloads with more than `rows_per_salt`
-    copies - at most (log size / rows_per_salt) rows, so it is broadcast.
+    copies - at most (log size / rows_per_salt) rows; AQE broadcasts it while small.
     Two payloads sharing a hash get the same S on both sides, so a hash
     collision changes only how finely they are split, never the result.
     The repeated payloads are checkpointed to the shared folder once, as
@@ -273,7 +262,7 @@ def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000, ma
         repeated.where(F.col("_n") > rows_per_salt)
         .select(
             F.xxhash64("value").alias("_hash"),
-            F.least(F.ceil(F.col("_n") / F.lit(rows_per_salt)), F.lit(max_salts)).cast("int").alias("_salts"),
+            F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts"),
         )
         .groupBy("_hash")
         .agg(F.max("_salts").alias("_salts"))
@@ -281,7 +270,7 @@ def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000, ma
 
     def with_salts(df: DataFrame) -> DataFrame:
         keyed = df.withColumn("_hash", F.xxhash64("value"))
-        return keyed.join(F.broadcast(hot), "_hash", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+        return keyed.join(hot, "_hash", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
 
     salted = with_salts(source).withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.col("_salts")).cast("int"))
     copies = with_salts(repeated).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

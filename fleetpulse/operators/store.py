@@ -13,6 +13,19 @@ from fleetpulse.functions.rules import device_kind, rule_flag
 from fleetpulse.schemas import READING_FIELDS
 
 
+def with_store_key(ingested: DataFrame) -> DataFrame:
+    """Readings that ingest stored under (partition, offset), plus `seq`, a single key in arrival order.
+
+    It joins the arrival time in milliseconds (41 bits) with the log partition
+    (10 bits) and the end of the offset (12 bits), so it never changes and is
+    unique for up to 1024 partitions that take up to 4096 messages a
+    millisecond each. All operators on stored readings work on the result.
+    """
+    millis = F.coalesce(F.unix_millis("ingest_time"), F.lit(0))
+    seq = F.shiftleft(millis, 22) + F.shiftleft(F.col("partition").cast("long"), 12) + F.col("offset").bitwiseAND(4095)
+    return ingested.withColumn("seq", seq)
+
+
 def scan_readings(store: DataFrame) -> DataFrame:
     """The store unchanged (read with its declared schema by the source)."""
     return store

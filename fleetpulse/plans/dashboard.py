@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.recent import recent_readings
+from fleetpulse.operators.store import with_store_key
 from fleetpulse.operators.summary import chart_summary, fleet_stats
 from fleetpulse.plans import tables
+from fleetpulse.plans.ingest import ingest_batch
 from fleetpulse.session import fresh_dir
 
 
@@ -41,3 +43,19 @@ def refresh(store: DataFrame, out_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled refresh: fleet stats, chart summary and newest-100 table from one snapshot."""
     return refresh(tables.store(spark, tables_dir), fresh_dir(spark, "refresh"))
+
+
+def dashboard_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the message log, then summarise the store it made: fleet figures and the newest 30 temperatures.
+
+    Also writes the store's newest 100 readings as a table, as a refresh does.
+    """
+    store = with_store_key(ingest_batch(spark, tables_dir))
+    recent_readings(store).write.mode("errorifexists").parquet(f"{fresh_dir(spark, 'log-dashboard')}/recent_readings")
+    fleet = fleet_stats(store, include_devices=False).select("total_records", "anomalies", "active_devices", "avg_temperature")
+    chart = chart_summary(store).select(
+        "temperature", "timestamps", "devices",
+        F.col("anomalies.normal").alias("recent_normal"), F.col("anomalies.anomaly").alias("recent_anomalies"),
+    )
+    one = F.lit(1).alias("_one")
+    return fleet.select(one, "*").join(chart.select(one, "*"), "_one").drop("_one")

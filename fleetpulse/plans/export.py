@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import export as ops
 from fleetpulse.operators.ranking import global_rank
 from fleetpulse.plans import tables
+from fleetpulse.plans.ingest import ingest_batch
 from fleetpulse.session import fresh_dir
-from fleetpulse.sources.tables import read_ledger
+from fleetpulse.sources.tables import read_ledger, table_path
 
 
 def write_lines(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -70,12 +71,9 @@ def export_pass(store: DataFrame, ledger_path: str, out_dir: str, history: DataF
 def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every stored reading as line protocol and write it as text files; return (seq, line).
 
-    The text is written straight from the store scan; the returned frame is
-    the same deterministic rendering, keyed for inspection.
+    Each line is rendered once; the returned frame is what was written.
     """
-    lines = ops.point_lines(tables.store_for_rendering(spark, tables_dir))
-    lines.select("line").write.mode("errorifexists").text(fresh_dir(spark, "points"))
-    return lines
+    return write_lines(ops.point_lines(tables.store_for_rendering(spark, tables_dir)), fresh_dir(spark, "points"))
 
 
 def export_points_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +83,27 @@ def export_points_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_pass(store, ledger_path, fresh_dir(spark, "export"), history=tables.ledger(spark, tables_dir))
 
 
+def export_ingested_pass(store: DataFrame, ledger_path: str, out_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """As `export_pass`, for a store and ledger keyed on the message key (partition, offset)."""
+    spark, key = store.sparkSession, ["partition", "offset"]
+    known = spark.createDataFrame([], "partition int, offset long") if history is None else history.select(*key)
+    try:
+        known = known.unionByName(spark.read.parquet(ledger_path).select(*key))
+    except AnalysisException:
+        pass  # no pass has written this ledger yet
+    manifest = write_lines(ops.point_lines(store.join(known, key, "left_anti"), key), f"{out_dir}/pass-{uuid.uuid4().hex[:12]}")
+    manifest.select(*key, F.current_timestamp().alias("exported_at")).write.mode("append").parquet(ledger_path)
+    return manifest
+
+
+def export_ingested_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the message log, then export each reading whose message no earlier export covers."""
+    source = spark.read.parquet(table_path(tables_dir, "reading_source"))
+    exported = source.join(tables.ledger(spark, tables_dir), "seq", "left_semi").select("partition", "offset")
+    store = ingest_batch(spark, tables_dir)
+    return export_ingested_pass(store, fresh_dir(spark, "ledger"), fresh_dir(spark, "export"), exported)
+
+
 def advance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export everything not yet exported, then return the advanced ledger's distinct keys."""
     ledger_path = fresh_dir(spark, "ledger")

@@ -120,7 +120,7 @@ def ingest_and_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = store_stream(spark, f"{work}/store", schema=INGESTED_SCHEMA)
     export = start_export(stored, f"{work}/out", f"{work}/export-checkpoint", key=["partition", "offset"], trigger=DRAIN)
     export.awaitTermination()
-    return exported_lines(f"{work}/out", spark).select("partition", "offset", "line")
+    return exported_lines(f"{work}/out", spark, "partition int, offset long").select("partition", "offset", "line")
 
 
 def stream_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,12 @@ def _commits(spark: SparkSession, commits: str) -> DataFrame | None:
         return None
 
 
+def has_commits(spark: SparkSession, commits: str) -> bool:
+    """Whether any batch has a commit row."""
+    log = _commits(spark, commits)
+    return log is not None and not log.isEmpty()
+
+
 def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
     """Whether batch `batch_id` already has a commit row (reads one folder of the log)."""
     log = _commits(spark, commits)

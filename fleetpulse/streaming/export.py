@@ -12,6 +12,7 @@ from fleetpulse.streaming.common import (
     apply_trigger,
     attempt_folder,
     commit_log,
+    has_commits,
     is_committed,
     new_attempt,
     read_committed,
@@ -24,14 +25,20 @@ POLL_EVERY = {"processingTime": "5 seconds"}
 def write_line_batch(lines: DataFrame, out_dir: str, batch_id: int, key: list[str], ledger_dir: str | None = None) -> None:
     """Write one batch of lines: text for the time-series loader, a keyed manifest, then ledger rows.
 
-    All three go to this batch attempt's own folders; the batch counts as
-    exported only once its row is in `<out_dir>/_commits`, written last. A
-    replayed batch that is already committed writes nothing.
+    The batch counts as exported once its row is in `<out_dir>/_commits`; the
+    ledger follows, so a stop before the commit leaves no reading marked as
+    exported. A replayed batch that is already committed only repeats its
+    ledger rows, which a stop may have kept from being written.
     """
     spark = lines.sparkSession
     commits = commit_log(out_dir)
+
+    def record_keys(rows: DataFrame) -> None:
+        if ledger_dir is not None and key == ["seq"]:
+            rows.select("seq", F.current_timestamp().alias("exported_at")).write.mode("append").parquet(ledger_dir)
+
     if is_committed(spark, commits, batch_id):
-        lines.write.format("noop").mode("append").save()
+        record_keys(read_committed(spark, f"{out_dir}/manifest", commits).where(F.col("batch_id") == batch_id))
         return
     lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -40,16 +47,16 @@ def write_line_batch(lines: DataFrame, out_dir: str, batch_id: int, key: list[st
         attempt = new_attempt()
         lines.select("line").write.text(attempt_folder(f"{out_dir}/lines", batch_id, attempt))
         lines.select(*key, "line").write.parquet(attempt_folder(f"{out_dir}/manifest", batch_id, attempt))
-        if ledger_dir is not None and key == ["seq"]:
-            entries = lines.select("seq", F.current_timestamp().alias("exported_at"))
-            entries.write.mode("append").parquet(ledger_dir)
         record_commit(spark, commits, batch_id, attempt)
+        record_keys(lines)
     finally:
         lines.unpersist()
 
 
-def exported_lines(out_dir: str, spark) -> DataFrame:
-    """Every committed (key, line) row an export stream has written."""
+def exported_lines(out_dir: str, spark, key: str = "seq long") -> DataFrame:
+    """Every committed (key, line) row an export stream has written; none, with these columns, before the first."""
+    if not has_commits(spark, commit_log(out_dir)):
+        return spark.createDataFrame([], f"{key}, line string, batch_id long")
     return read_committed(spark, f"{out_dir}/manifest", commit_log(out_dir))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -99,6 +100,10 @@ PAYLOADS = st.one_of(
     st.dictionaries(st.sampled_from(KEYS), JSON_VALUES, max_size=7).map(lambda d: json.dumps(d).encode()),
     st.binary(max_size=20),
     st.text(max_size=20).map(lambda t: t.encode("utf-8")),
+    st.sampled_from([
+        b'{"device_id":"a"} junk', b'{"device_id":"a"}{"device_id":"b"}', b"{'device_id':'a'}", b'{"device_id":"a"},{}',
+        b'{}],"w":[{}', b'{},"w":{}', b'{}} x', b'{}]} x', b' {"device_id":"a"}\n',
+    ]),
     st.none(),
 )
 
@@ -135,6 +140,10 @@ def test_float_text_is_shortest_for_generated_floats(spark, values):
         text = np.format_float_positional(np.float32(v), unique=True, trim="0")
         return text if "." in text and not text.endswith(".") else text.rstrip(".") + ".0"
 
+    values = [*values, 1.401298464324817e-45, 7.006492321624085e-45, 247711056.0, 0.1]
     df = spark.createDataFrame([(v,) for v in values], "v float").select(float_text(F.col("v")).alias("t"))
-    got = [r["t"] for r in df.collect()]
-    assert got == [shortest(v) for v in values]
+    for value, got in zip(values, [r["t"] for r in df.collect()]):
+        want, exact = shortest(value), Decimal(float(np.float32(value)))
+        # Two texts of the same length can lie equally near the value; either is right.
+        tie = len(got) == len(want) and abs(Decimal(got) - exact) == abs(Decimal(want) - exact)
+        assert got == want or tie and np.float32(got) == np.float32(value)
