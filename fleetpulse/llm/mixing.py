@@ -62,7 +62,7 @@ def rake(cells: DataFrame, sides: list[str], share: float, evenness: float, swee
 
 def weigh_documents(
     docs: DataFrame, text: str = "text", sides: tuple[str, ...] = ("source", "lang"), topics: int = 16,
-    share: float = 0.6, evenness: float = 0.7, sweeps: int = 8,
+    share: float = 0.7, evenness: float = 0.9, sweeps: int = 8,
 ) -> DataFrame:
     """`docs` plus `topic`, `tokens`, `probability` of being drawn, and `drawn`.
 
