@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import read_table
-from fleetpulse.llm.vocabulary import held_out, sample_texts, words_of
+from fleetpulse.llm.vocabulary import held_out, sample_rows, words_of
 from fleetpulse.llm.words import word_hashes
 
 SAMPLE_DOCS = 6000  # labelled documents that a model is fitted on, and characters of each
@@ -168,8 +168,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from up to SAMPLE_DOCS labelled documents that are not held out."""
-    labelled = docs.filter(~held_out(doc_id)).select(F.col(text).alias("text"), F.col(lang).alias("label")).dropna()
-    return fit_languages(sample_texts(labelled, SAMPLE_DOCS, SAMPLE_CHARS))
+    labelled = docs.filter(~held_out(doc_id) & F.col(lang).isNotNull())
+    start = F.substring(F.coalesce(F.col(text), F.lit("")), 1, SAMPLE_CHARS)
+    sample = sample_rows(labelled, doc_id, SAMPLE_DOCS).select(start.alias("text"), F.col(lang).alias("label"))
+    return fit_languages(sample.collect())
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.5) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import read_table
-from fleetpulse.llm.vocabulary import held_out, sample_texts, words_of
+from fleetpulse.llm.vocabulary import held_out, sample_rows, words_of
 
 SAMPLE_DOCS = 12_000  # labelled documents that a model is fitted on, and characters of each
 SAMPLE_CHARS = 20_000
@@ -179,12 +179,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
     """A model from the texts of up to SAMPLE_DOCS rows of `labels` (the id and `toxic`) that are not held out."""
-    chosen = (
-        labels.filter(~held_out(doc_id)).select(F.col(doc_id).alias("_id"), F.col("toxic").alias("label")).dropna()
-        .orderBy(F.xxhash64("_id"), "label").limit(SAMPLE_DOCS)
-    )
-    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
-    return fit_toxicity(sample_texts(texts.join(F.broadcast(chosen), "_id"), SAMPLE_DOCS, SAMPLE_CHARS))
+    labelled = labels.filter(~held_out(doc_id) & F.col("toxic").isNotNull())
+    chosen = sample_rows(labelled, doc_id, SAMPLE_DOCS).select(F.col(doc_id).alias("_id"), F.col("toxic").alias("label"))
+    start = F.substring(F.coalesce(F.col(text), F.lit("")), 1, SAMPLE_CHARS)
+    texts = docs.select(F.col(doc_id).alias("_id"), start.alias("text")).join(F.broadcast(chosen), "_id")
+    return fit_toxicity(texts.select("text", "label").limit(SAMPLE_DOCS).collect())
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

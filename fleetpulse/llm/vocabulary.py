@@ -1,4 +1,4 @@
-"""Texts as indexes into the distinct words of their batch, and samples of labelled texts."""
+"""Texts as indexes into the distinct words of their batch, and bounded samples of rows."""
 
 from __future__ import annotations
 
@@ -18,12 +18,10 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def sample_texts(labelled: DataFrame, rows: int, chars: int) -> list:
-    """Up to `rows` rows of `labelled` (text, label), the same ones each time, with `chars` characters of each text."""
-    order = F.xxhash64("text", "label")
-    return labelled.select(F.substring("text", 1, chars).alias("text"), "label", order.alias("_order")).orderBy(
-        "_order"
-    ).limit(rows).select("text", "label").collect()
+def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About `rows` rows of `df` and never more, chosen by a hash of `key`, so no task sends more than its share."""
+    share = rows / max(1, df.count())
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40))).limit(rows)
 
 
 def words_of(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
