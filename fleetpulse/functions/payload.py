@@ -39,7 +39,7 @@ _OBJECT_PROBE = StructType([StructField(CORRUPT_FIELD, StringType(), True)])
 _LIST_PROBE = StructType([StructField("w", ArrayType(StringType()), True), *_OBJECT_PROBE.fields])
 
 
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _strict(field: StructField) -> bool:
@@ -78,7 +78,21 @@ def is_json_object(value: Column) -> Column:
     )
 
 
-def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType) -> list[Column]:
+def number_text(payload: Column, key: str, number: Column) -> Column:
+    """The text of `number`, the VARIANT number under `key`, as the payload spells it.
+
+    A whole number's digits are its text. A fraction or exponent is taken
+    from the payload, as 1.50 and 1.5e12 would come out otherwise: the last
+    spelling under a key of that name with the same value.
+    """
+    spelled = F.regexp_extract_all(payload.cast("string"), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda x: x.try_cast("double") == F.variant_get(number, "$", "double"))
+    plain = F.variant_get(number, "$", "string")
+    whole = F.schema_of_variant(number) == F.lit("BIGINT")
+    return F.when(whole, plain).otherwise(F.coalesce(F.try_element_at(same, F.lit(-1)), plain))
+
+
+def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType, payload: Column) -> list[Column]:
     """One column per field of `schema`, null unless the payload is an object (and, for strict
     text keys, unless the value is a JSON string)."""
     columns = []
@@ -86,15 +100,14 @@ def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType
         if _strict(f) and isinstance(f.dataType, StringType):
             value = parsed[f.name]
             kind = F.schema_of_variant(value)
-            accepted = kind == F.lit("STRING")
+            text = F.when(kind == F.lit("STRING"), F.variant_get(value, "$", "string"))
             if f.name in NUMERIC_TEXT_FIELDS:
-                accepted = accepted | kind.rlike(_NUMBER_KINDS)
-            text = F.when(accepted, F.variant_get(value, "$", "string"))
+                text = text.when(kind.rlike(NUMBER_KINDS), number_text(payload, f.name, value))
             columns.append(F.when(is_object, text).alias(f.name))
         elif _strict(f):
             value = parsed[f.name]
             number = F.when(
-                F.schema_of_variant(value).rlike(_NUMBER_KINDS), F.variant_get(value, "$", f.dataType.simpleString())
+                F.schema_of_variant(value).rlike(NUMBER_KINDS), F.variant_get(value, "$", f.dataType.simpleString())
             )
             columns.append(F.when(is_object, number).alias(f.name))
         else:

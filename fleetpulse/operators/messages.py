@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.payload import decode_payload_columns, is_json_object, parse_payload
+from fleetpulse.functions.payload import NUMBER_KINDS, decode_payload_columns, is_json_object, number_text, parse_payload
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
 from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.schemas import AIR_QUALITY_FIELDS, ANOMALY_THRESHOLD_CELSIUS, INGESTED_COLUMNS, WIRE_SCHEMA
@@ -40,9 +40,10 @@ def decode_messages(messages: DataFrame, schema: StructType = WIRE_SCHEMA, keep:
     """
     keep = list(keep if keep is not None else ["partition", "offset", "ingest_time"])
     source = with_ingest_time(messages)
-    parsed = source.select(*keep, F.col("value"), parse_payload(F.col("value"), schema).alias("_parsed"))
-    flagged = parsed.select(*keep, is_json_object(F.col("value")).alias("is_object"), "_parsed")
-    return flagged.select(*keep, "is_object", *decode_payload_columns(F.col("_parsed"), F.col("is_object"), schema))
+    parsed = source.select(*keep, F.col("value").alias("_payload"), parse_payload(F.col("value"), schema).alias("_parsed"))
+    flagged = parsed.select(*keep, is_json_object(F.col("_payload")).alias("is_object"), "_parsed", "_payload")
+    fields = decode_payload_columns(F.col("_parsed"), F.col("is_object"), schema, F.col("_payload"))
+    return flagged.select(*keep, "is_object", *fields)
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -114,10 +115,13 @@ def bad_timestamps(messages: DataFrame) -> DataFrame:
     as its text, anything else (an epoch number, a boolean) as its JSON text.
     """
     schema = StructType.fromDDL("device_id string, timestamp variant")
-    decoded = decode_messages(messages, schema=schema, keep=KEY)
+    decoded = decode_messages(messages, schema=schema, keep=[*KEY, "value"])
     stamp = F.col("timestamp")
-    text = F.when(F.schema_of_variant(stamp) == F.lit("STRING"), F.variant_get(stamp, "$", "string")).otherwise(
-        F.to_json(stamp)
+    kind = F.schema_of_variant(stamp)
+    text = (
+        F.when(kind == F.lit("STRING"), F.variant_get(stamp, "$", "string"))
+        .when(kind.rlike(NUMBER_KINDS), number_text(F.col("value"), "timestamp", stamp))
+        .otherwise(F.to_json(stamp))
     )
     present = F.col("is_object") & stamp.isNotNull() & ~F.is_variant_null(stamp)
     return (
@@ -154,7 +158,7 @@ def message_defects(messages: DataFrame) -> DataFrame:
     is_object = F.col("is_object")
     stamp = F.col("stamp")
     stamp_text = F.when(kind(stamp) == F.lit("STRING"), F.variant_get(stamp, "$", "string")).otherwise(F.to_json(stamp))
-    numeric = kind(F.col("temperature")).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+    numeric = kind(F.col("temperature")).rlike(NUMBER_KINDS)
     per_message = staged.select(
         "partition",
         "null_value",
@@ -241,41 +245,36 @@ def redelivered_messages(messages: DataFrame, rows_per_salt: int = 1_000_000) ->
     about `rows_per_salt` copies of one payload. Payloads below the bound
     keep a single salt and are not copied.
 
-    Both sides learn a payload's S from a table keyed on the payload's
-    64-bit hash, holding only payloads with more than `rows_per_salt`
-    copies - at most (log size / rows_per_salt) rows; AQE broadcasts it while small.
-    Two payloads sharing a hash get the same S on both sides, so a hash
-    collision changes only how finely they are split, never the result.
-    The repeated payloads are checkpointed to the shared folder once, as
-    both sides read them.
+    Payloads are told apart by their SHA-256 digest and length, so no
+    shuffle carries payload bytes. Both sides learn a payload's S from a
+    table of the payloads with more than `rows_per_salt` copies - at most
+    (log size / rows_per_salt) rows; AQE broadcasts it while small. The
+    repeated payloads are checkpointed to the shared folder once, as both
+    sides read them.
     """
-    source = with_ingest_time(messages).where(F.col("value").isNotNull()).select("value", *KEY, "ingest_time")
+    payload = ["_digest", "_bytes"]
+    source = with_ingest_time(messages).where(F.col("value").isNotNull()).select(
+        F.unhex(F.sha2("value", 256)).alias("_digest"), F.octet_length("value").alias("_bytes"), *KEY, "ingest_time"
+    )
     repeated = (
-        source.groupBy("value")
+        source.groupBy(*payload)
         .agg(F.min(F.struct("ingest_time", "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select("value", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"), "_n")
+        .select(*payload, F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"), "_n")
     )
     checkpoint_root(messages.sparkSession)
     repeated = repeated.checkpoint(eager=True)
-    hot = (
-        repeated.where(F.col("_n") > rows_per_salt)
-        .select(
-            F.xxhash64("value").alias("_hash"),
-            F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts"),
-        )
-        .groupBy("_hash")
-        .agg(F.max("_salts").alias("_salts"))
+    hot = repeated.where(F.col("_n") > rows_per_salt).select(
+        *payload, F.ceil(F.col("_n") / F.lit(rows_per_salt)).cast("int").alias("_salts")
     )
 
     def with_salts(df: DataFrame) -> DataFrame:
-        keyed = df.withColumn("_hash", F.xxhash64("value"))
-        return keyed.join(hot, "_hash", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+        return df.join(hot, payload, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
 
     salted = with_salts(source).withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.col("_salts")).cast("int"))
     copies = with_salts(repeated).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = salted.select("value", "_salt", *KEY).join(
-        copies.select("value", "_salt", "first_partition", "first_offset"), ["value", "_salt"]
+    joined = salted.select(*payload, "_salt", *KEY).join(
+        copies.select(*payload, "_salt", "first_partition", "first_offset"), [*payload, "_salt"]
     )
     return joined.where(
         (F.col("partition") != F.col("first_partition")) | (F.col("offset") != F.col("first_offset"))

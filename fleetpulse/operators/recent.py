@@ -32,9 +32,16 @@ INGEST_ORDER = ("ingest_time", "partition", "offset")
 
 
 def newest(df: DataFrame, n: int, order: tuple[str, ...] | str = STORE_ORDER) -> DataFrame:
-    """The n newest rows by `order` (descending), newest first."""
+    """The n newest rows by `order` (descending, nulls last), newest first.
+
+    A first scan reads only the order column and finds its n-th newest value;
+    the second skips row groups that hold nothing as new.
+    """
     columns = (order,) if isinstance(order, str) else tuple(order)
-    return df.orderBy(*[F.col(c).desc() for c in columns]).limit(n)
+    first = F.col(columns[0])
+    cutoff = df.select(first.alias("_key")).orderBy(F.desc("_key")).limit(n).agg(F.min("_key")).scalar()
+    as_new = df.where((first >= cutoff) | first.isNull())
+    return as_new.orderBy(*[F.col(c).desc() for c in columns]).limit(n)
 
 
 def arrived_since(store: DataFrame, since) -> DataFrame:

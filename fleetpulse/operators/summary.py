@@ -249,32 +249,49 @@ def hourly_temperature(store: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_episodes(store: DataFrame) -> DataFrame:
+def anomaly_episodes(store: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Runs of consecutive anomalous readings per device, in store order, for sustained-fault alerts.
 
-    Gaps and islands without a per-device window (a device may send a third
-    of all readings): every reading with a device id gets its exact position
-    in (device_id, seq) order, and every anomalous one also its position
-    among anomalous readings in the same order. Both come from distributed
-    range sorts (`global_rank`), which split a busy device over many tasks.
-    Inside a run the two positions rise together, so their difference names
-    the run; a partial aggregation then summarises each run.
+    The readings of a run have the same number of normal readings before
+    them. A device may send a third of all readings, so that number is
+    counted inside ranges of `bucket_size` store keys, and a small table of
+    each range's normal readings adds those of earlier ranges. A run that
+    crosses ranges comes out as one.
     """
-    from fleetpulse.operators.ranking import global_rank
-
     rows = store.where(F.col("device_id").isNotNull()).select(
-        "device_id", "seq", "timestamp", "temperature_celsius", F.coalesce(F.col("is_anomaly"), F.lit(False)).alias("_flag")
+        "device_id",
+        "seq",
+        "timestamp",
+        F.col("temperature_celsius").cast("double").alias("_temperature"),
+        F.coalesce(F.col("is_anomaly"), F.lit(False)).alias("_flag"),
+        F.floor(F.col("seq") / F.lit(bucket_size)).alias("_bucket"),
     )
-    placed = global_rank(rows, ["device_id", "seq"], "_position")
-    anomalous = global_rank(placed.where(F.col("_flag")), ["_position"], "_anomaly_position")
-    run = F.col("_position") - F.col("_anomaly_position")
-    return anomalous.groupBy("device_id", run.alias("_run")).agg(
-        F.min("seq").alias("start_seq"),
-        F.max("seq").alias("end_seq"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max(F.col("temperature_celsius").cast("double")).alias("max_temperature"),
-        F.min_by("timestamp", "seq").alias("first_time"),
-        F.max_by("timestamp", "seq").alias("last_time"),
+    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy("seq")
+    pieces = (
+        rows.withColumn("_normal", F.count_if(~F.col("_flag")).over(in_bucket))
+        .where(F.col("_flag"))
+        .groupBy("device_id", "_bucket", "_normal")
+        .agg(
+            F.min("seq").alias("_start"),
+            F.max("seq").alias("_end"),
+            F.count(F.lit(1)).alias("_readings"),
+            F.max("_temperature").alias("_hottest"),
+            F.min_by("timestamp", "seq").alias("_first"),
+            F.max_by("timestamp", "seq").alias("_last"),
+        )
+    )
+    earlier = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("device_id", "_bucket").agg(F.count_if(~F.col("_flag")).alias("_n")).select(
+        "device_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    runs = pieces.join(before, ["device_id", "_bucket"]).withColumn("_run", F.col("_before") + F.col("_normal"))
+    return runs.groupBy("device_id", "_run").agg(
+        F.min("_start").alias("start_seq"),
+        F.max("_end").alias("end_seq"),
+        F.sum("_readings").alias("readings"),
+        F.max("_hottest").alias("max_temperature"),
+        F.min_by("_first", "_start").alias("first_time"),
+        F.max_by("_last", "_end").alias("last_time"),
     ).drop("_run")
 
 
@@ -291,25 +308,22 @@ def overview_labels(overview: DataFrame) -> DataFrame:
 def reporting_gaps(store: DataFrame, min_gap_seconds: float = 6 * 3600.0) -> DataFrame:
     """Silent periods per device: consecutive readings (by event time) more than `min_gap_seconds` apart.
 
-    A per-device `lead` window would put a busy device's readings in one
-    task. Instead every reading with a device and an event time gets its
-    exact position in (device_id, timestamp, seq) order from a distributed
-    range sort (`global_rank`), and each reading meets its successor through
-    an equi-join on position - unique keys, so the join has no hot key.
+    Two readings in one time slot of `min_gap_seconds` are never that far
+    apart, so each slot is reduced to its first and last reading, on the map
+    side, and only those are compared with the device's next slot.
     """
-    from fleetpulse.operators.ranking import global_rank
-
-    rows = store.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select("device_id", "timestamp", "seq")
-    placed = global_rank(rows, ["device_id", "timestamp", "seq"], "_position")
-    following = placed.select(
-        (F.col("_position") - 1).alias("_position"),
-        F.col("device_id").alias("_next_device"),
-        F.col("timestamp").alias("_next_time"),
-        F.col("seq").alias("_next_seq"),
+    least = int(round(min_gap_seconds * 1_000_000))
+    rows = store.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    reading = F.struct("timestamp", "seq")
+    slots = rows.groupBy("device_id", F.floor(F.unix_micros("timestamp") / F.lit(max(least, 1))).alias("_slot")).agg(
+        F.min(reading).alias("_first"), F.max(reading).alias("_last")
+    )
+    following = F.lead("_first").over(Window.partitionBy("device_id").orderBy("_slot"))
+    pairs = slots.select("device_id", "_last.*", following.alias("_next")).select(
+        "device_id", "timestamp", "seq", F.col("_next.timestamp").alias("_next_time"), F.col("_next.seq").alias("_next_seq")
     )
     gap = F.unix_micros("_next_time") - F.unix_micros("timestamp")
-    pairs = placed.join(following, "_position").where(F.col("device_id") == F.col("_next_device"))
-    return pairs.where(gap > F.lit(int(round(min_gap_seconds * 1_000_000)))).select(
+    return pairs.where(gap > F.lit(least)).select(
         "device_id",
         F.col("timestamp").alias("gap_start"),
         F.col("_next_time").alias("gap_end"),

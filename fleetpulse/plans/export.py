@@ -73,13 +73,13 @@ def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each line is rendered once; the returned frame is what was written.
     """
-    return write_lines(ops.point_lines(tables.store_for_rendering(spark, tables_dir)), fresh_dir(spark, "points"))
+    return write_lines(ops.point_lines(tables.store(spark, tables_dir)), fresh_dir(spark, "points"))
 
 
 def export_points_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental export pass: the table's ledger is the read-only history, new keys go to a fresh folder."""
     ledger_path = fresh_dir(spark, "ledger")
-    store = tables.store_for_rendering(spark, tables_dir)
+    store = tables.store(spark, tables_dir)
     return export_pass(store, ledger_path, fresh_dir(spark, "export"), history=tables.ledger(spark, tables_dir))
 
 
@@ -108,14 +108,14 @@ def advance_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export everything not yet exported, then return the advanced ledger's distinct keys."""
     ledger_path = fresh_dir(spark, "ledger")
     history = tables.ledger(spark, tables_dir)
-    export_pass(tables.store_for_rendering(spark, tables_dir), ledger_path, fresh_dir(spark, "export"), history=history)
+    export_pass(tables.store(spark, tables_dir), ledger_path, fresh_dir(spark, "export"), history=history)
     return known_keys(spark, ledger_path, history).distinct()
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON document per reading to a folder; return (seq_text, json) read back."""
     path = fresh_dir(spark, "json")
-    ops.export_json(tables.store_for_rendering(spark, tables_dir)).select("json").write.mode("errorifexists").text(path)
+    ops.export_json(tables.store(spark, tables_dir)).select("json").write.mode("errorifexists").text(path)
     docs = spark.read.text(path).select(F.col("value").alias("json"))
     return docs.select(F.get_json_object("json", "$.seq").alias("seq_text"), "json")
 
@@ -148,7 +148,7 @@ def publish_messages(
         (F.col("_position") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    envelope.orderBy("offset").write.format(fmt).options(**(options or {})).mode("errorifexists").save(log_path)
+    envelope.write.format(fmt).options(**(options or {})).mode("errorifexists").save(log_path)
 
 
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,9 +57,7 @@ OVERVIEW_SCHEMA = StructType(
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table as a stream, each micro-batch parsed on every core."""
-    path = tables.stream_path(tables.table_path(tables_dir, tables.MESSAGES))
-    return message_stream(spark, path, min_partitions=spark.sparkContext.defaultParallelism)
+    return message_stream(spark, tables.stream_path(tables.table_path(tables_dir, tables.MESSAGES)))
 
 
 def _cores(spark: SparkSession) -> int:

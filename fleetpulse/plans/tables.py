@@ -18,55 +18,6 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, table_path(tables_dir, MESSAGES))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy work (payload parsing) at least one task per core.
-
-    A scan yields one task per file split, and a Parquet row group cannot be
-    split, so a log kept in a few large row groups would parse on a few
-    cores. Such an input is hash-redistributed on its key first (hashing
-    keeps a retried task's rows the same, unlike round-robin); an input
-    that already has a task per core - any large one - is left as it is,
-    with no extra shuffle.
-    """
-    cores, splits = _cores_and_splits(df)
-    if splits < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
-def _cores_and_splits(df: DataFrame) -> tuple[int, int]:
-    """Default parallelism and the input's partition count (equal, so no spreading, where unknown)."""
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
-    except Exception:
-        return 1, 1
-
-
-def messages_for_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message log, spread over all cores when it arrives in few splits."""
-    return spread(messages(spark, tables_dir), "partition", "offset")
-
-
-def store_for_rendering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store, spread over all cores when it arrives in few splits (for per-row text rendering)."""
-    return spread(store(spark, tables_dir), "seq")
-
-
-def messages_for_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message log for a date-partitioned write, spread over all cores by arrival-time ranges.
-
-    Ranges of arrival time keep each task to a few ingest dates, so the
-    store gets few files per date without a shuffle before the write. An
-    input that already has a task per core keeps its own splits, which a log
-    written in arrival order also keeps to a few dates each.
-    """
-    df = messages(spark, tables_dir)
-    cores, splits = _cores_and_splits(df)
-    if splits < cores:
-        return df.repartitionByRange(cores, "timestamp", "partition", "offset")
-    return df
-
-
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reading store table of a folder."""
     return read_store(spark, table_path(tables_dir, STORE))

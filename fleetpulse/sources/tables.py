@@ -40,9 +40,9 @@ def message_stream(
 
     With `kafka_options` (bootstrap servers, `subscribe`, `startingOffsets`,
     `maxOffsetsPerTrigger`, ...) it reads a Kafka topic; otherwise it reads
-    envelope files as they land in `path`. `min_partitions` spreads each
-    micro-batch over at least that many tasks: Kafka splits its offset
-    ranges itself, files are hash-redistributed on the message key.
+    envelope files as they land in `path`, one task per file split.
+    `min_partitions` has Kafka split its offset ranges over at least that
+    many tasks.
     """
     if kafka_options is not None:
         options = dict(kafka_options)
@@ -58,10 +58,7 @@ def message_stream(
     reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(path)
-    if min_partitions:
-        stream = stream.repartition(min_partitions, "partition", "offset")
-    return stream
+    return reader.load(path)
 
 
 def store_stream(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
@@ -126,6 +126,12 @@ def recent_snapshot(candidates: DataFrame, n_recent: int = RECENT_LIMIT, n_tempe
     )
 
 
+def _newest_of_each(rows: DataFrame, n: int) -> DataFrame:
+    """The newest n rows with a temperature and the newest n without, in one pass over `rows`."""
+    order = Window.partitionBy(F.col("temperature_celsius").isNull()).orderBy(F.desc("seq"))
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place")
+
+
 def start_recent(
     readings: DataFrame,
     out_dir: str,
@@ -150,8 +156,12 @@ def start_recent(
         previous = latest_committed(spark, out_dir, commit_log(out_dir), snapshot_schema, before=batch_id)
         previous = previous.drop("in_recent", "in_temperatures")
         candidates = previous.unionByName(batch.select(*previous.columns))
-        snapshot = recent_snapshot(candidates, n_recent, n_temperatures)
-        commit_batch(spark, out_dir, batch_id, lambda folder: snapshot.write.parquet(folder), batch)
+        few = _newest_of_each(candidates, max(n_recent, n_temperatures)).persist()
+        try:
+            snapshot = recent_snapshot(few, n_recent, n_temperatures)
+            commit_batch(spark, out_dir, batch_id, lambda folder: snapshot.write.parquet(folder), batch)
+        finally:
+            few.unpersist()
 
     writer = readings.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return apply_trigger(writer, trigger, REFRESH_EVERY).start()

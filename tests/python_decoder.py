@@ -18,7 +18,7 @@ def payload_object(value):
         return None
     try:
         text = bytes(value).decode("utf-8")
-        parsed = json.loads(text)
+        parsed = json.loads(text, parse_float=Spelled)
     except (UnicodeDecodeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -28,19 +28,23 @@ def as_string(v):
     return v if isinstance(v, str) else None
 
 
-# Marks a field whose expected text is not pinned down: a fractional JSON number
-# sent as the event time (its text form may differ between JSON writers).
-ANY_TEXT = object()
+class Spelled(float):
+    """A fractional JSON number that remembers its text."""
+
+    def __init__(self, text: str):
+        self.text = text
 
 
 def as_text(v):
-    """Event-time text: strings as they are, whole JSON numbers as their digits."""
+    """Event-time text: strings as they are, JSON numbers as the payload spells them."""
     if isinstance(v, str):
         return v
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
+    if isinstance(v, Spelled):
+        return v.text
     if isinstance(v, float):
-        return ANY_TEXT
+        return "NaN" if math.isnan(v) else "Infinity" if v > 0 else "-Infinity"
     return None
 
 
@@ -91,7 +95,7 @@ def decode_extended(value):
 
 def parse_time(text):
     """ISO-8601 text to epoch microseconds, or None."""
-    if text is None or text is ANY_TEXT:
+    if text is None:
         return None
     m = ISO.fullmatch(text)
     if not m:

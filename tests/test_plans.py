@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from fleetpulse.operators.messages import readings_from_messages
 from fleetpulse.plans import messages as message_jobs
 from fleetpulse.plans import store as store_jobs
+from fleetpulse.sources.tables import message_stream
 
 
 def plan(df) -> str:
@@ -56,14 +58,34 @@ def test_unexported_anti_join_moves_keys_only(spark, data_dir):
     assert text.count("ReadSchema: struct<seq:bigint>") >= 2
 
 
-def test_redelivery_join_is_salted(spark, data_dir):
+def test_redelivery_join_is_salted_and_moves_no_payloads(spark, data_dir):
     text = plan(message_jobs.redelivered_messages(spark, f"{data_dir}/sf0.001"))
     assert "_salt" in text and "explode" in text.lower()
     assert "Window" not in text
+    assert "sha2(value" in text and "hashpartitioning(value" not in text
 
 
 @pytest.mark.parametrize("job", [store_jobs.anomaly_episodes, store_jobs.reporting_gaps])
-def test_per_device_sequences_avoid_per_device_windows(spark, data_dir, job):
+def test_per_device_sequences_keep_no_copy_of_the_store(spark, data_dir, job):
     text = plan(job(spark, f"{data_dir}/sf0.001"))
-    assert "windowspecdefinition(device_id" not in text
-    assert "Scan ExistingRDD" in text
+    assert "Scan ExistingRDD" not in text
+    per_device = [line for line in text.splitlines() if "windowspecdefinition(device_id" in line and "_bucket" not in line and "_slot" not in line]
+    assert not per_device
+
+
+def test_newest_n_finds_its_cut_off_from_the_order_column(spark, data_dir):
+    text = plan(store_jobs.recent_readings(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<seq:bigint>" in text
+    assert "seq" in text.split("DataFilters: [")[1].split("]")[0] and "subquery" in text.lower()
+
+
+@pytest.mark.parametrize("job", [message_jobs.decode_readings, message_jobs.bad_timestamps])
+def test_decoding_is_narrow(spark, data_dir, job):
+    assert "Exchange" not in plan(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_message_streams_are_not_shuffled(spark, data_dir, tmp_path):
+    readings = readings_from_messages(message_stream(spark, f"{data_dir}/sf0.001/sensor_messages.parquet*"))
+    query = readings.writeStream.format("noop").option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "Exchange" not in query._jsq.explainInternal(False)

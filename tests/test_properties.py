@@ -103,6 +103,7 @@ PAYLOADS = st.one_of(
     st.sampled_from([
         b'{"device_id":"a"} junk', b'{"device_id":"a"}{"device_id":"b"}', b"{'device_id':'a'}", b'{"device_id":"a"},{}',
         b'{}],"w":[{}', b'{},"w":{}', b'{}} x', b'{}]} x', b' {"device_id":"a"}\n',
+        b'{"timestamp":1740787200.50}', b'{"timestamp" : 1.5e12}', b'{"device_id":"\\"timestamp\\":2.50","timestamp":-2.5}',
     ]),
     st.none(),
 )
@@ -121,9 +122,7 @@ def test_decoding_matches_python_on_generated_payloads(spark, payloads):
         got = decoded[i]
         assert len(got) == len(expected)
         for a, b in zip(got, expected):
-            if b is python_decoder.ANY_TEXT:
-                assert isinstance(a, str)
-            elif isinstance(b, float):
+            if isinstance(b, float):
                 assert _same_float(a, b), (p, got, expected)
             else:
                 assert a == b, (p, got, expected)

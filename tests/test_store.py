@@ -267,3 +267,34 @@ def test_chart_summary_matches_sql_on_dirty_data(spark, data_dir):
     assert row["devices"] == counts
     assert row["anomalies"]["anomaly"] == sum(1 for t in top if t[3])
     assert row["anomalies"]["normal"] == sum(1 for t in top if not t[3])
+
+
+def test_episodes_and_gaps_cross_range_edges(spark):
+    from fleetpulse.operators.summary import anomaly_episodes, reporting_gaps
+
+    hour = 3600
+    # (seq, hours since the start, flag): a run over three ranges of four keys, a normal reading, a run on an edge.
+    rows = [(1, 0, False), (2, 1, True), (5, 7, True), (9, 8, True), (10, 20, False), (11, 26, True), (12, 26, True), (30, 33, None)]
+    store = spark.createDataFrame(
+        [("a", s, h * hour, 36.0 + s, f) for s, h, f in rows] + [("b", 3, 0, 1.0, False), ("b", 4, 100 * hour, 40.0, True)],
+        "device_id string, seq long, t long, temperature_celsius float, is_anomaly boolean",
+    ).withColumn("timestamp", F.timestamp_seconds("t"))
+    runs = anomaly_episodes(store, bucket_size=4).orderBy("start_seq").collect()
+    assert [(r["device_id"], r["start_seq"], r["end_seq"], r["readings"], r["max_temperature"]) for r in runs] == [
+        ("a", 2, 9, 3, 45.0), ("b", 4, 4, 1, 40.0), ("a", 11, 12, 2, 48.0)
+    ]
+    gaps = reporting_gaps(store, 6.0 * hour).orderBy("before_seq").collect()
+    assert [(g["before_seq"], g["after_seq"], g["gap_seconds"]) for g in gaps] == [
+        (3, 4, 100.0 * hour), (9, 10, 12.0 * hour), (12, 30, 7.0 * hour)
+    ]
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 10])
+def test_newest_rows_with_ties_and_missing_keys(spark, n):
+    from fleetpulse.operators.recent import newest
+
+    rows = [(5, 1), (5, 2), (7, 1), (None, 9), (None, 8), (1, 1)]
+    ranked = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]), reverse=True)
+    df = spark.createDataFrame(rows, "a long, b long")
+    assert [tuple(r) for r in newest(df, n, ("a", "b")).collect()] == ranked[:n]
+    assert newest(df.where("false"), n, ("a", "b")).count() == 0
