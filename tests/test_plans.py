@@ -76,7 +76,7 @@ def test_per_device_sequences_keep_no_copy_of_the_store(spark, data_dir, job):
 def test_newest_n_finds_its_cut_off_from_the_order_column(spark, data_dir):
     text = plan(store_jobs.recent_readings(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<seq:bigint>" in text
-    assert "seq" in text.split("DataFilters: [")[1].split("]")[0] and "subquery" in text.lower()
+    assert "PushedFilters: [Or(GreaterThanOrEqual(seq," in text
 
 
 @pytest.mark.parametrize("job", [message_jobs.decode_readings, message_jobs.bad_timestamps])
