@@ -127,9 +127,9 @@ def recent_snapshot(candidates: DataFrame, n_recent: int = RECENT_LIMIT, n_tempe
 
 
 def _newest_of_each(rows: DataFrame, n: int) -> DataFrame:
-    """The newest n rows with a temperature and the newest n without, in one pass over `rows`."""
+    """The newest n rows with a temperature and the newest n without, in one pass over `rows` and one partition."""
     order = Window.partitionBy(F.col("temperature_celsius").isNull()).orderBy(F.desc("seq"))
-    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place")
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place").coalesce(1)
 
 
 def start_recent(
