@@ -113,3 +113,35 @@ def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType
         else:
             columns.append(F.when(is_object, parsed[f.name]).alias(f.name))
     return columns
+
+
+def payload_key_types(value: Column) -> Column:
+    """The top-level keys of a JSON object as an array of (payload_key, json_type), in the payload's order.
+
+    Spark makes no VARIANT of an object that repeats a key, and one nested in
+    the payload spoils the whole; only then do the values' texts tell the
+    types, so that a quoted number counts as a number there.
+    """
+    text = value.cast("string")
+    typed = F.map_entries(F.from_json(text, "map<string,variant>", _PARSE_OPTIONS))
+    plain = F.map_entries(F.from_json(text, "map<string,string>", _PARSE_OPTIONS))
+
+    def kind(entry: Column) -> Column:
+        name = F.schema_of_variant(entry["value"])
+        return (
+            F.when(name.isNull() | (name == "VOID"), "null").when(name.rlike(NUMBER_KINDS), "number")
+            .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").otherwise(F.lower(name))
+        )
+
+    def likely_kind(entry: Column) -> Column:
+        shown = entry["value"]
+        return (
+            F.when(shown.isNull(), "null").when(shown.startswith("{"), "object").when(shown.startswith("["), "array")
+            .when(shown.isin("true", "false"), "boolean").when(shown.try_cast("double").isNotNull(), "number")
+            .otherwise("string")
+        )
+
+    def keyed(entries: Column, of) -> Column:
+        return F.transform(entries, lambda e: F.struct(e["key"].alias("payload_key"), of(e).alias("json_type")))
+
+    return F.coalesce(keyed(typed, kind), keyed(plain, likely_kind))

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.payload import NUMBER_KINDS, decode_payload_columns, is_json_object, number_text, parse_payload
+from fleetpulse.functions.payload import (
+    NUMBER_KINDS, decode_payload_columns, is_json_object, number_text, parse_payload, payload_key_types,
+)
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
-from fleetpulse.functions.timeparse import parse_iso_instant
+from fleetpulse.functions.timeparse import parse_iso_instant, utc_date
 from fleetpulse.schemas import AIR_QUALITY_FIELDS, ANOMALY_THRESHOLD_CELSIUS, INGESTED_COLUMNS, WIRE_SCHEMA
 from fleetpulse.session import checkpoint_root
 
@@ -293,3 +295,37 @@ def with_arrival_key(messages: DataFrame) -> DataFrame:
     return global_rank(source, ["ingest_time", "partition", "offset"], "arrival_rank").select(
         *KEY, "ingest_time", "arrival_rank"
     )
+
+
+def payload_schema_report(messages: DataFrame) -> DataFrame:
+    """Which top-level keys the payloads hold, with which JSON types, how often and when.
+
+    A key sent with two types gives two rows. Each message counts once for a
+    key and type, also if it repeats the key.
+    """
+    source = with_ingest_time(messages).where(is_json_object(F.col("value")))
+    found = source.select("ingest_time", F.explode(F.array_distinct(payload_key_types(F.col("value")))).alias("_key"))
+    return found.groupBy(F.col("_key.payload_key"), F.col("_key.json_type")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("ingest_time").alias("first_arrival"),
+        F.max("ingest_time").alias("last_arrival"),
+    )
+
+
+def air_quality_daily(messages: DataFrame) -> DataFrame:
+    """Daily CO2, fine-dust and battery figures per device, for messages with a CO2 or fine-dust value.
+
+    The day is the UTC date of the event, so a late message counts for the
+    day it tells of; no device or readable event time is a group of its own.
+    """
+    schema = StructType([*_fields("device_id", "timestamp").fields, *AIR_QUALITY_FIELDS.fields])
+    decoded = decode_messages(messages, schema=schema, keep=[])
+    measured = decoded.where(F.col("co2_ppm").isNotNull() | F.col("pm25").isNotNull())
+    return measured.groupBy("device_id", utc_date(parse_iso_instant(F.col("timestamp"))).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg("co2_ppm").alias("avg_co2_ppm"),
+        F.max("co2_ppm").alias("max_co2_ppm"),
+        F.avg("pm25").alias("avg_pm25"),
+        F.max("pm25").alias("max_pm25"),
+        F.min("battery_pct").alias("min_battery_pct"),
+    )

@@ -83,3 +83,32 @@ def repeated_readings(store: DataFrame) -> DataFrame:
         F.max("seq").alias("last_seq"),
     )
     return groups.where(F.col("copies") > 1).select("first_seq", "device_id", "timestamp", "copies", "last_seq")
+
+
+def without_copies(store: DataFrame) -> DataFrame:
+    """The store with only the first of equal readings, as redelivered messages leave them.
+
+    Readings are equal when all their measures are, null and NaN included,
+    for the same device and event time. Without a device or an event time
+    nothing tells a copy from another reading, so those all stay. Copies meet
+    on the map side first, however many one reading has.
+    """
+    unclear = F.col("device_id").isNull() | F.col("timestamp").isNull()
+    own = [c for c in store.columns if c not in ("seq", "device_id", "timestamp", "motion_detected", "camera_status")]
+    groups = store.groupBy(*READING_FIELDS, F.when(unclear, F.col("seq")).alias("_alone")).agg(
+        F.min(F.struct("seq", *own)).alias("_first")
+    )
+    return groups.select(*(F.col("_first")[c].alias(c) if c in ("seq", *own) else F.col(c) for c in store.columns))
+
+
+def reconcile_with_log(sources: DataFrame, messages: DataFrame) -> DataFrame:
+    """Message keys that no stored reading has, and those that two or more have.
+
+    `sources` names the message (partition, offset) behind each reading's
+    `seq`. Both sides are counted in one grouping: a key with no reading can
+    only come from the log.
+    """
+    logged = messages.select("partition", "offset", F.lit(None).cast("long").alias("seq"))
+    keys = logged.unionByName(sources.select("partition", "offset", "seq"))
+    counted = keys.groupBy("partition", "offset").agg(F.count("seq").alias("stored"), F.min("seq").alias("first_seq"))
+    return counted.where(F.col("stored") != 1)

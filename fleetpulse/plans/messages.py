@@ -79,6 +79,16 @@ def message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.message_quality(tables.messages(spark, tables_dir))
 
 
+def payload_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and JSON types that devices really send, to find what the ingest schema lacks."""
+    return ops.payload_schema_report(tables.messages(spark, tables_dir))
+
+
+def air_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily CO2, fine-dust and battery figures per air-quality sensor."""
+    return ops.air_quality_daily(tables.messages(spark, tables_dir))
+
+
 # SQL (DuckDB dialect) stating what the message jobs that need no payload decoding return.
 
 READ_MESSAGES_SQL = "SELECT value, partition, \"offset\", timestamp AS ingest_time FROM sensor_messages"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.operators import behaviour
 from fleetpulse.operators import export as export_ops
 from fleetpulse.operators import recent as recent_ops
 from fleetpulse.operators import store as store_ops
@@ -409,3 +410,58 @@ FROM (
   FROM reading_store WHERE device_id IS NOT NULL AND timestamp IS NOT NULL
 ) WHERE next_time IS NOT NULL AND epoch_us(next_time) - epoch_us(timestamp) > 21600000000
 """
+
+
+def store_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that were never stored, and those stored more than once."""
+    return store_ops.reconcile_with_log(tables.sources(spark, tables_dir), tables.messages(spark, tables_dir))
+
+
+STORE_LOG_RECONCILIATION_SQL = """
+SELECT partition, "offset", CAST(coalesce(readings, 0) AS BIGINT) AS stored, first_seq
+FROM (SELECT DISTINCT partition, "offset" FROM sensor_messages)
+FULL JOIN (SELECT partition, "offset", count(*) AS readings, min(seq) AS first_seq FROM reading_source GROUP BY ALL)
+  USING (partition, "offset")
+WHERE readings IS NULL OR readings > 1
+"""
+
+
+def device_baseline_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperatures that are unusual for their own device, judged by its past week."""
+    return behaviour.baseline_anomalies(tables.store(spark, tables_dir))
+
+
+DEVICE_BASELINE_ANOMALIES_SQL = """
+WITH readings AS (
+  SELECT seq, device_id, timestamp, temperature_celsius, CAST(temperature_celsius AS DOUBLE) AS t,
+         CAST(floor(epoch_us(timestamp) / 86400000000) AS BIGINT) AS day
+  FROM reading_store WHERE timestamp IS NOT NULL AND isfinite(temperature_celsius)
+), baselines AS (
+  SELECT d.device_id, d.day, avg(r.t) AS baseline_mean, stddev_pop(r.t) AS baseline_stddev
+  FROM (SELECT DISTINCT device_id, day FROM readings) d
+  JOIN readings r ON r.device_id IS NOT DISTINCT FROM d.device_id AND r.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY d.device_id, d.day HAVING count(*) >= 20 AND min(r.t) < max(r.t)
+)
+SELECT seq, r.device_id, timestamp, temperature_celsius, baseline_mean, baseline_stddev
+FROM readings r JOIN baselines b ON r.device_id IS NOT DISTINCT FROM b.device_id AND r.day = b.day
+WHERE abs(t - baseline_mean) > 3 * baseline_stddev
+"""
+
+
+def motion_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each motion sensor's detections in sessions, ended by a pause of over 30 minutes."""
+    return behaviour.motion_sessions(tables.store(spark, tables_dir))
+
+
+MOTION_SESSIONS_SQL = """
+SELECT device_id, min(timestamp) AS session_start, max(timestamp) AS session_end, CAST(count(*) AS BIGINT) AS detections
+FROM (
+  SELECT device_id, timestamp, sum(starts) OVER (PARTITION BY device_id ORDER BY timestamp) AS session
+  FROM (
+    SELECT device_id, timestamp,
+           CASE WHEN epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp))
+                     <= 1800000000 THEN 0 ELSE 1 END AS starts
+    FROM reading_store WHERE motion_detected AND timestamp IS NOT NULL
+  )
+) GROUP BY device_id, session
+"""

@@ -1,4 +1,4 @@
-"""Loading the three tables from a folder."""
+"""Loading the tables from a folder."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.sources.tables import read_ledger, read_messages, read_store, table_path
+from fleetpulse.sources.tables import read_ledger, read_messages, read_sources, read_store, table_path
 
 MESSAGES = "sensor_messages"
 STORE = "reading_store"
 LEDGER = "export_ledger"
+SOURCES = "reading_source"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +29,11 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger(spark, table_path(tables_dir, LEDGER))
 
 
+def sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of a folder that names the message behind each stored reading."""
+    return read_sources(spark, table_path(tables_dir, SOURCES))
+
+
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, a single local file as a glob.
 

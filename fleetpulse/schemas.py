@@ -88,6 +88,15 @@ LEDGER_SCHEMA = StructType(
     ]
 )
 
+# The log message that each stored reading came from.
+SOURCE_SCHEMA = StructType(
+    [
+        StructField("seq", LongType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+    ]
+)
+
 # Default anomaly rule: temperature strictly above this, compared as 32-bit float.
 ANOMALY_THRESHOLD_CELSIUS = 35.0
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.schemas import ENVELOPE_SCHEMA, LEDGER_SCHEMA, STORE_SCHEMA
+from fleetpulse.schemas import ENVELOPE_SCHEMA, LEDGER_SCHEMA, SOURCE_SCHEMA, STORE_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,6 +28,11 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).schema(LEDGER_SCHEMA).load(path)
 
 
+def read_sources(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """For each stored reading, the key of the message it came from."""
+    return spark.read.format(fmt).schema(SOURCE_SCHEMA).load(path)
+
+
 def message_stream(
     spark: SparkSession,
     path: str | None = None,

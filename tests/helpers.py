@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
 
-TABLES = ("sensor_messages", "reading_store", "export_ledger", "documents")
+TABLES = ("sensor_messages", "reading_store", "export_ledger", "reading_source", "documents")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

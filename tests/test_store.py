@@ -50,6 +50,9 @@ WITH_SQL = [
     "hourly_temperature",
     "anomaly_episodes",
     "reporting_gaps",
+    "device_baseline_anomalies",
+    "motion_sessions",
+    "store_log_reconciliation",
 ]
 
 
