@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -83,38 +84,24 @@ def merge_messages(messages: DataFrame, store_path: str, store_exists: bool) ->
     readings.write.mode("append").partitionBy(INGEST_DATE).parquet(store_path)
 
 
-_V1_SOURCES = "spark.sql.sources.useV1SourceList"
-_AGGREGATE_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
-
-
 def high_key(spark: SparkSession, store_path: str, column: str = "seq"):
     """The store's highest `column` value, answered from Parquet footer statistics.
 
     Reading the key column of a very large store just to continue its keys
     would scan every row; Parquet footers already hold each row group's
     maximum. Spark answers MAX from them through its v2 Parquet reader with
-    aggregate pushdown, switched on only for this one read. Files without
+    aggregate pushdown, switched on in a session of its own. Files without
     statistics fall back to an ordinary column scan.
     """
-    saved = {key: spark.conf.get(key, None) for key in (_V1_SOURCES, _AGGREGATE_PUSHDOWN)}
-
-    def restore() -> None:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-    v1_sources = saved[_V1_SOURCES] or "avro,csv,json,kafka,orc,parquet,text"
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,text")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     try:
-        spark.conf.set(_V1_SOURCES, ",".join(s for s in v1_sources.split(",") if s.strip() != "parquet"))
-        spark.conf.set(_AGGREGATE_PUSHDOWN, "true")
-        return read_store(spark, store_path).agg(F.max(column)).collect()[0][0]
-    except Exception:
-        restore()
-        return read_store(spark, store_path).agg(F.max(column)).collect()[0][0]
-    finally:
-        restore()
+        return read_store(footers, store_path).agg(F.max(column)).first()[0]
+    except Py4JJavaError as error:
+        if "No min/max found" not in str(error):
+            raise
+        return read_store(spark, store_path).agg(F.max(column)).first()[0]
 
 
 def append_messages(messages: DataFrame, store_path: str) -> None:

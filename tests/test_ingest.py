@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.messages import readings_from_messages
@@ -118,3 +119,11 @@ def test_arrival_bound_prunes_date_partitions(spark, data_dir, scratch):
     assert rows and all(r["ingest_time"].isoformat() >= "2025-03-20" for r in rows)
     unbounded = recent_readings(store, 10, order=INGEST_ORDER).collect()
     assert [r["offset"] for r in rows] == [r["offset"] for r in unbounded]
+
+
+def test_high_key_with_and_without_statistics(spark, scratch):
+    for name, rows, expected in (("some", "id", 4), ("nulls", "CAST(NULL AS LONG)", None)):
+        spark.range(5).selectExpr(f"{rows} AS seq").write.parquet(f"{scratch}/{name}")
+        assert jobs.high_key(spark, f"{scratch}/{name}") == expected
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.high_key(spark, f"{scratch}/absent")
