@@ -1,19 +1,16 @@
-"""Nearest neighbours by inner product over a graph of near vectors.
+"""The nearest neighbours by inner product, exactly.
 
-The graph is built by NN-descent: starting from random groups, vectors that
-share a neighbour are compared with each other, and each keeps the nearest it
-has met, until little changes. A query walks the graph greedily, from the
-nearest vectors it knows to their neighbours. Both work on vectors of one byte
-a component; the results are scored again on the original ones.
+Every query is compared with every vector, in double precision. Vectors and
+queries are dealt into blocks of bounded size, and each pair of blocks is one
+matrix product, of which only the best of each query leave the task. The work
+grows with the number of queries times the number of vectors.
 
-Equal vectors are one node, so a vector that a third of all rows share costs
-no more than any other.
+Equal vectors are compared once, so a vector that a third of all rows share
+costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,142 +18,62 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import keep, read_table
 
-DEGREE = 48  # neighbours a node keeps
-REVERSE = 24  # nodes that have it as a neighbour and meet there too
-OFFERS = 12  # most new neighbours that one meeting offers a node
-FIRST_GROUP, FIRST_ROUNDS = 64, 3  # size and number of the random groups at the start
-ROUNDS = 8  # most rounds; they end when under SETTLED of all neighbours change
-SETTLED = 0.01
-BEAM = 20  # nodes a query expands in a step
-STEPS = 5
-
-
-def _codes(column: pa.Array) -> np.ndarray:
-    """Binary values of equal length as rows of float32."""
-    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.int8)[bounds[0] : bounds[-1]]
-    return data.reshape(len(column), -1).astype(np.float32)
-
-
-def _encode(scale: float):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch.column("vector")
-            codes = np.rint(vectors.flatten().to_numpy() * scale).astype(np.int8).reshape(len(vectors), -1)
-            yield batch.append_column("code", pa.array([c.tobytes() for c in codes], pa.binary()))
-
-    return encode
-
-
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's members compared with each other: what each could take as new neighbours."""
-    for batch in batches:
-        groups = batch.column("members")
-        members, bounds = groups.flatten(), groups.offsets.to_numpy() - groups.offsets[0].as_py()
-        ids, fresh, least = (members.field(f).to_numpy(zero_copy_only=False) for f in ("other", "fresh", "least"))
-        codes = _codes(members.field("code"))
-        found = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            scores = codes[a:b] @ codes[a:b].T
-            useful = (fresh[a:b, None] | fresh[a:b]) & (scores > least[a:b, None])
-            np.fill_diagonal(useful, False)
-            scores = np.where(useful, scores, -np.inf)
-            if b - a > OFFERS:
-                best = np.argpartition(scores, -OFFERS, axis=1)[:, -OFFERS:]
-            else:
-                best = np.tile(np.arange(b - a), (b - a, 1))
-            values = np.take_along_axis(scores, best, axis=1)
-            row, column = np.nonzero(values > -np.inf)
-            found.append((ids[a + row], ids[a + best[row, column]], values[row, column]))
-        node, other, score = map(np.concatenate, zip(*found)) if found else ([], [], [])
-        columns = [pa.array(node, pa.int64()), pa.array(other, pa.int64()), pa.array(score, pa.float32())]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "other", "score"])
-
-
-def _offers(members: DataFrame, codes: DataFrame, least: DataFrame | None) -> DataFrame:
-    """New pairs (node, other, score) from groups (`group`, `other`, `fresh`) of at most a few dozen nodes."""
-    known = codes.select(F.col("node").alias("other"), "code")
-    if least is not None:
-        known = known.join(least, "other", "left")
-    bar = F.coalesce("least", F.lit(-1e30)) if least is not None else F.lit(-1e30)
-    return (
-        members.join(known.withColumn("least", bar.cast("float")), "other")
-        .groupBy("group").agg(F.collect_list(F.struct("other", "fresh", "least", "code")).alias("members"))
-        .select("members").mapInArrow(_meet, "node long, other long, score float")
-    )
+SCORES = 1 << 22  # scores that a task holds at once
+GROUPS = 1024  # groups of vectors whose best scores give a bound for a query's results
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _best(count: int):
+    def best(asked: pa.Table, known: pa.Table) -> pa.Table:
+        """The `count` nearest in `known` of each query; of equally near ones, the smallest nodes."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(asked) and len(known):
+            known = known.sort_by("node")
+            queries, nodes = asked["query"].to_numpy(), known["node"].to_numpy()
+            x, y = _matrix(asked["vector"]), _matrix(known["vector"])
+            groups = min(GROUPS, len(y))
+            step = max(1, SCORES // len(y))
+            for a in range(0, len(x), step):
+                scores = x[a : a + step] @ y.T
+                row, column = np.divmod(np.arange(scores.size), len(y)) if groups <= count else _above(scores, groups, count)
+                order = np.lexsort((column, -scores[row, column], row))
+                row, column = row[order], column[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < count
+                row, column = row[first] + a, column[first]
+                found.append((queries[row], nodes[column], np.einsum("ij,ij->i", x[row], y[column])))
+        return pa.table(dict(zip(("query", "other", "score"), map(np.concatenate, zip(*found)))))
+
+    return best
 
 
-def build_graph(codes: DataFrame) -> DataFrame:
-    """The graph over `codes` (node, code): per node its `near`, an array of (score, other), nearest first."""
-    count = codes.count()
-    groups = [
-        codes.select(
-            F.pmod(F.xxhash64(F.lit(i), "node"), F.lit(max(1, count // FIRST_GROUP))).alias("_cell"),
-            F.lit(i).alias("_pass"), F.col("node").alias("other"),
-        )
-        for i in range(FIRST_ROUNDS)
-    ]
-    first = groups[0].unionByName(groups[1]).unionByName(groups[2])
-    first = first.select(F.struct("_pass", "_cell").alias("group"), "other", F.lit(True).alias("fresh"))
-    edges = _offers(first, codes, None).withColumn("fresh", F.lit(True))
-    for i in range(ROUNDS):
-        # Both counts and the list are by node, so one shuffle serves them.
-        graph = keep(
-            edges.repartition("node").groupBy("node", "other")
-            .agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-            .groupBy("node").agg(F.collect_list(F.struct("score", "other", "fresh")).alias("near"))
-            .select("node", F.slice(F.sort_array("near", asc=False), 1, DEGREE).alias("near")),
-            "near-graph",
-        )
-        forward = graph.select("node", F.explode("near").alias("n")).select("node", "n.*")
-        changed = forward.filter("fresh").count()
-        if i == ROUNDS - 1 or changed <= SETTLED * DEGREE * count:
-            break
-        turn = Window.partitionBy("group").orderBy(F.xxhash64(F.lit(i), "other"))
-        backward = forward.select(F.col("other").alias("group"), F.col("node").alias("other"), "fresh")
-        backward = backward.withColumn("_turn", F.row_number().over(turn)).filter(F.col("_turn") <= REVERSE).drop("_turn")
-        members = (
-            forward.select(F.col("node").alias("group"), "other", "fresh").unionByName(backward)
-            .groupBy("group", "other").agg(F.max("fresh").alias("fresh"))
-        )
-        full = F.when(F.size("near") >= DEGREE, F.element_at("near", -1)["score"])
-        offers = _offers(members, codes, graph.select(F.col("node").alias("other"), full.alias("least")))
-        edges = forward.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
-    return graph.select("node", F.transform("near", lambda n: F.struct(n["score"], n["other"])).alias("near"))
-
-
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        score = np.einsum("ij,ij->i", _codes(batch.column("asked")), _codes(batch.column("code")))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("query"), batch.column("other"), pa.array(score)], ["query", "other", "score"]
-        )
-
-
-def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """For each node in `queries` (query), about the `count` nearest nodes as (query, other), itself among them."""
-    asked = queries.join(codes.select(F.col("node").alias("query"), F.col("code").alias("asked")), "query")
-    near = graph.select(F.col("node").alias("other"), F.col("near.other").alias("next"))
-    start = queries.join(graph.withColumnRenamed("node", "query"), "query").select("query", F.explode("near").alias("n"))
-    found = start.select("query", "n.other", "n.score", F.lit(False).alias("done"))
-    order = Window.partitionBy("query").orderBy("done", F.desc("score"), "other")
-    for _ in range(STEPS):
-        ranked = found.withColumn("_now", ~F.col("done") & (F.row_number().over(order) <= BEAM))
-        ranked = keep(ranked, "graph-walk")
-        new = (
-            ranked.filter("_now").join(near, "other").select("query", F.explode("next").alias("other")).distinct()
-            .join(ranked.select("query", "other"), ["query", "other"], "left_anti")
-        )
-        scored = (
-            new.join(codes.select(F.col("node").alias("other"), "code"), "other").join(asked, "query")
-            .select("query", "other", "asked", "code").mapInArrow(_measure, "query long, other long, score float")
-        )
-        every = ranked.select("query", "other", "score", (F.col("done") | F.col("_now")).alias("done")).unionByName(
-            scored.withColumn("done", F.lit(False))
-        )
-        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "other"))
-        found = every.withColumn("_place", place).filter(F.col("_place") <= 4 * count).drop("_place")
-    return found.select("query", "other").unionByName(queries.select("query", F.col("query").alias("other"))).distinct()
+def _above(scores: np.ndarray, groups: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a few more than the `count` best scores of each row, all of them included.
+
+    The best scores of `groups` separate groups are scores themselves, so at
+    least `count` scores reach the `count`-th best of these.
+    """
+    whole = scores.shape[1] // groups * groups
+    tops = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    return np.nonzero(scores >= np.partition(tops, -count, axis=1)[:, [-count]])
+
+
+def nearest_nodes(nodes: DataFrame, queries: DataFrame, size: int, count: int, block_bytes: int) -> DataFrame:
+    """For each of `queries` (query, vector), its nearest of `nodes` (node, vector) as (query, other, score).
+
+    Each block of nodes gives its own `count` best, so the overall best are among them.
+    """
+    rows = max(1, block_bytes // (8 * max(1, size)))
+    node_blocks, query_blocks = (max(1, -(-df.count() // rows)) for df in (nodes, queries))
+    block = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asked = queries.select("query", "vector", block("query", query_blocks).alias("_q"), every(node_blocks).alias("_n"))
+    known = nodes.select("node", "vector", block("node", node_blocks).alias("_n"), every(query_blocks).alias("_q"))
+    return asked.groupBy("_q", "_n").cogroup(known.groupBy("_q", "_n")).applyInArrow(
+        _best(count), "query long, other long, score double"
+    )
 
 
 def _usable(vector: Column) -> Column:
@@ -165,16 +82,17 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, count: int = 20, vec_id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, is_query: Column, count: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
+    block_bytes: int = 1 << 25,
 ) -> DataFrame:
-    """For each row of `vectors` where `is_query` holds, about its `count` nearest other rows by inner product.
+    """For each row of `vectors` where `is_query` holds, its `count` nearest other rows by inner product.
 
     Returns `query_id`, `rank` (from 1), the neighbour's id and `score`, the
     inner product in double precision; equal scores rank the smaller id first.
     A query never finds its own id. Vectors that are null, empty, all zero or
     hold a null or non-finite component take no part, nor do those of another
     length than most. Fewer other rows give fewer neighbours, an empty table
-    gives none.
+    gives none. A task compares two blocks of about `block_bytes` of vectors.
     """
     rows = keep(
         vectors.filter(_usable(F.col(vector))).select(
@@ -183,34 +101,25 @@ def nearest_vectors(
         ),
         "usable-vectors",
     )
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.array_max(F.transform("vector", F.abs))).alias("most")
-    ).orderBy(F.desc("n"), "size").first()
-    size, most = (sizes["size"], sizes["most"]) if sizes else (0, 1.0)
+    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = sizes["size"] if sizes else 0
     rows = rows.filter(F.size("vector") == size)
     same = F.sha2(F.array_join(F.col("vector").cast("array<string>"), ","), 256)
     rows = rows.withColumn("_same", same)
     nodes = keep(
-        rows.groupBy("_same").agg(F.min(F.struct("id", "vector")).alias("_first"))
-        .select("_same", F.col("_first.id").alias("node"), "_first.vector")
-        .mapInArrow(_encode(127 / most), "_same string, node long, vector array<double>, code binary"),
+        rows.groupBy("_same").agg(F.min(F.struct("id", "vector")).alias("_first"), F.max("asks").alias("asked"))
+        .select("_same", F.col("_first.id").alias("node"), "_first.vector", "asked"),
         "distinct-vectors",
     )
     placed = keep(rows.join(nodes.select("_same", "node"), "_same").select("id", "asks", "node"), "vector-nodes")
-    queries = placed.filter("asks").select(F.col("node").alias("query")).distinct()
-    codes = nodes.select("node", "code")
-    pairs = search_graph(build_graph(codes), codes, queries, count)
+    queries = nodes.filter("asked").select(F.col("node").alias("query"), "vector")
+    # One more than asked for, as the query is among them.
+    pairs = nearest_nodes(nodes.select("node", "vector"), queries, size, count + 1, block_bytes)
 
-    # Of equal vectors, the smallest ids come first: one more than asked for, as the query may be among them.
+    # Of equal vectors, the smallest ids come first.
     ids = Window.partitionBy("node").orderBy("id")
     firsts = placed.withColumn("_nth", F.row_number().over(ids)).filter(F.col("_nth") <= count + 1)
-    product = F.aggregate(F.zip_with("x", "y", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    scored = (
-        pairs.join(nodes.select(F.col("node").alias("query"), F.col("vector").alias("x")), "query")
-        .join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("y")), "other")
-        .select("query", "other", product.alias("score"))
-        .join(firsts.select(F.col("node").alias("other"), F.col("id").alias("_found")), "other")
-    )
+    scored = pairs.join(firsts.select(F.col("node").alias("other"), F.col("id").alias("_found")), "other")
     by_node = Window.partitionBy("query").orderBy(F.desc("score"), "_found")
     lists = (
         scored.withColumn("_n", F.row_number().over(by_node)).filter(F.col("_n") <= count + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -80,6 +81,25 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def _assert_exact(spark, vectors, every, **options):
+    ids = pa.array(np.arange(len(vectors)))
+    table = pa.table({"vec_id": ids, "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float64()))})
+    found = nearest_vectors(spark.createDataFrame(table), F.col("vec_id") % every == 0, **options).collect()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    for query in range(0, len(vectors), every):
+        order = [i for i in np.argsort(-(vectors @ vectors[query]))[:21] if i != query][:20]
+        assert [got[query, k] for k in range(1, 21)] == order
+    assert len(got) == 20 * len(range(0, len(vectors), every))
+
+
+def test_neighbours_among_near_equal_vectors_and_beside_a_long_one(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 32))
+    vectors[:1500] = vectors[0] + 0.003 * rng.normal(size=(1500, 32))
+    vectors[2999] *= 100
+    _assert_exact(spark, vectors, 50, block_bytes=100_000)
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     pieces = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 2048").count() == 0 < pieces.count()
