@@ -100,6 +100,10 @@ def test_neighbours_among_near_equal_vectors_and_beside_a_long_one(spark):
     _assert_exact(spark, vectors, 50, block_bytes=100_000)
 
 
+def test_neighbours_in_a_larger_table(spark):
+    _assert_exact(spark, np.random.default_rng(7).normal(size=(30_000, 64)), 1000, block_bytes=5_000_000)
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     pieces = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 2048").count() == 0 < pieces.count()
