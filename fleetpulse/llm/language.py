@@ -131,39 +131,42 @@ def _identify(model: LanguageModel):
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     own = which[a:b][lettered[which[a:b]]]
                     if not len(own):
-                        rows.append((UNKNOWN, 0.0, []))
+                        rows.append((UNKNOWN, 0.0, 0.0, []))
                         continue
                     scores = table[own]
                     path = best_path(scores)
                     many = np.bincount(path, minlength=len(model.languages))
-                    top = int(many.argmax())
-                    total = scores[path == top].sum(axis=0)
-                    sure = 1 / np.exp(np.minimum(700, total - total[top])).sum()
+                    top, found = int(many.argmax()), np.flatnonzero(many)
+                    totals = [scores[path == k].sum(axis=0) for k in found]
+                    sure = np.zeros(len(many))
+                    sure[found] = [1 / np.exp(np.minimum(700, t - t[k])).sum() for k, t in zip(found, totals)]
+                    share = sure * many / len(path)
                     cuts = np.flatnonzero(np.diff(path, prepend=-1))
                     spans = [{"lang": model.languages[path[i]], "words": int(n)} for i, n in zip(cuts, np.diff([*cuts, len(path)]))]
-                    rows.append((model.languages[top], float(sure * many[top] / len(path)), spans))
-            columns = list(zip(*rows)) or [()] * 3
+                    rows.append((model.languages[top], float(share[top]), float(share.sum()), spans))
+            columns = list(zip(*rows)) or [()] * 4
             spans = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-            made = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), spans))]
+            made = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64(), spans))]
             keys = [n for n in batch.schema.names if n != "_text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *made], [*keys, "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *made], [*keys, "lang_pred", "score", "certainty", "spans"])
 
     return identify
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """`docs` plus `lang_pred`, `score` and `spans`, without `text` unless a copy of it has another name.
+    """`docs` plus `lang_pred`, `score`, `certainty` and `spans`, without `text` unless a copy of it has another name.
 
     `spans` lists language and length in words (those with letters) from the
     start of the text on. `lang_pred` is the language of most words, `score`
-    its share of them times the certainty that they are in it. A text without
-    letters, empty or null gets `und`, 0 and no spans. Equal rows get equal
-    results, an empty table none. Existing columns of these names are replaced.
+    its share of them times the certainty that they are in it, `certainty` the
+    sum of this over all languages of the text. A text without letters, empty
+    or null gets `und`, 0, 0 and no spans. Equal rows get equal results, an
+    empty table none. Existing columns of these names are replaced.
     """
-    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score", "spans")]
+    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score", "certainty", "spans")]
     rows = docs.select(*rest, F.col(text).alias("_text"))
     kept = "".join(f"`{n}` {t}, " for n, t in rows.select(*rest).dtypes)
-    return rows.mapInArrow(_identify(model), f"{kept}lang_pred string, score double, spans array<struct<lang string, words long>>")
+    return rows.mapInArrow(_identify(model), f"{kept}lang_pred string, score double, certainty double, spans array<struct<lang string, words long>>")
 
 
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -175,10 +178,10 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of `docs` whose text is in one language for at least a share `least`, columns unchanged."""
+    """The rows of `docs` whose languages, one or several, are told with a certainty of at least `least`, columns unchanged."""
     model = learn_languages(docs)
     found = identify_languages(docs.withColumn("_whole", F.col("text")), model)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).withColumnRenamed(
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= least)).withColumnRenamed(
         "_whole", "text"
     ).select(*docs.columns)
 

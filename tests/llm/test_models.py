@@ -25,6 +25,17 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert drop_unidentified(docs).columns == docs.columns
 
 
+def test_texts_in_several_languages_are_identified(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    longest = docs.filter("lang is not null").groupBy("lang").agg(F.max_by("text", F.length("text")).alias("text"), F.count("*").alias("n"))
+    parts = [r["text"].split() for r in longest.orderBy(F.desc("n")).limit(3).collect()]
+    mixed = " ".join(w for words, n in zip(parts, (80, 60, 60)) for w in words[:n])
+    # Made up for the test: a text of three languages, and one in a script that no document has.
+    made = spark.createDataFrame([(-1, mixed), (-2, "ქართული ენა " * 50), (-3, "12 !?")], "doc_id long, text string")
+    kept = drop_unidentified(docs.unionByName(made, allowMissingColumns=True)).filter("doc_id < 0")
+    assert [r["doc_id"] for r in kept.collect()] == [-1]
+
+
 def test_best_path_beats_all_others():
     rng = np.random.default_rng(3)
     for _ in range(30):
