@@ -57,6 +57,18 @@ def test_mix_moves_shares_towards_the_targets(spark):
     assert weigh_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_meets_given_shares(spark):
+    texts = [("physics " if i % 2 else "biology ") + f"note number {i} " * 5 for i in range(900)]
+    docs = _docs(spark, texts).withColumn("source", F.when(F.col("doc_id") < 800, "big").otherwise(F.col("source")))
+    targets = {"source": {"s1": 0.2, "big": 0.5}, "lang": {None: 0.4}, "topic": {"physics": 0.75}}
+    rows = weigh_documents(docs, topics=0, targets=targets).collect()
+    tokens = sum(r["tokens"] * r["probability"] for r in rows)
+    for side, wanted in targets.items():
+        for value, share in wanted.items():
+            got = sum(r["tokens"] * r["probability"] for r in rows if r[side] == value) / tokens
+            assert abs(got - share) < 0.02, (side, value, got)
+
+
 def test_plan_uses_every_piece_once_and_fills_windows():
     rng = np.random.default_rng(1)
     counts = {int(n): int(c) for n, c in zip(rng.integers(1, 100, 60), rng.integers(1, 30, 60))}
