@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bytes of text handled at once; a longer text is cut at blanks.
+#: Bytes of text handled at once; a word may reach over several pieces.
 PIECE = 1 << 20
 
 _rng = np.random.default_rng(20250301)
@@ -37,27 +37,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hashes(data: np.ndarray) -> np.ndarray:
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of codes times powers of each word, and where the words start and end."""
     edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _UP[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _DOWN[starts])
+    return (total[ends] - total[starts]) * _DOWN[starts], starts, ends
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """The hash of each word, in order; none for null. A word longer than PIECE bytes counts as several."""
+    """The hash of each word, in order; none for null."""
     data = np.frombuffer((text or "").encode(), np.uint8)
-    if len(data) <= PIECE:
-        return _hashes(data)
-    parts, at = [], 0
-    while at < len(data):
+    parts, length = [np.empty(0, np.uint64)], 0  # length: bytes so far of a word that reaches the end of a piece
+    for at in range(0, len(data), PIECE):
         piece = data[at : at + PIECE]
-        blanks = np.flatnonzero(_BLANK[piece]) if at + PIECE < len(data) else ()
-        end = at + (int(blanks[-1]) + 1 if len(blanks) else len(piece))
-        parts.append(_hashes(data[at:end]))
-        at = end
-    return np.concatenate(parts)
+        sums, starts, ends = _sums(piece)
+        goes_on = length > 0 and not _BLANK[piece[0]]
+        if goes_on:
+            parts[-1][-1:] += sums[:1] * np.uint64(pow(_BASE, length, 1 << 64))
+            sums = sums[1:]
+        if not len(ends) or ends[-1] < len(piece):
+            length = 0
+        else:
+            length = int(ends[-1] - starts[-1]) + (length if goes_on and len(ends) == 1 else 0)
+        if len(sums):
+            parts.append(sums)
+    return mix(np.concatenate(parts))
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:

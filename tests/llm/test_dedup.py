@@ -10,6 +10,7 @@ from fleetpulse.llm.exact_dedup import COPIES_SQL, drop_copies, label_copies
 from fleetpulse.llm.line_dedup import REPEATED_LINES_SQL, documents_without_repeated_lines, drop_repeated_lines
 from fleetpulse.llm.near_dedup import drop_near_copies, label_near_copies
 from fleetpulse.llm.exact_dedup import document_copies
+from fleetpulse.llm.words import PIECE, word_hashes
 
 SCHEMA = "doc_id long, text string, kept string"
 LONG_LINE = "this line is repeated in very many documents"
@@ -72,6 +73,13 @@ def test_near_copies_equal_brute_force(spark):
     assert got == _brute_force_components(rows)
 
 
+def test_a_word_longer_than_a_piece_is_one_word():
+    word = "ab" * PIECE
+    hashes = word_hashes(f"x {word}c  {word}d yy {word}c x {'z' * (PIECE - 1)} x")
+    assert len(hashes) == 8 and hashes[1] == hashes[4] != hashes[2]
+    assert hashes[0] == hashes[5] == hashes[7] == word_hashes("x")[0] and hashes[3] == word_hashes("yy")[0]
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = _docs(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "x " * 700_000)])
     rows = label_near_copies(docs).collect()
