@@ -6,19 +6,21 @@ quoted number, the string "yes" for a boolean) nulls only its own field; the
 JSON token NaN is a number. Anything else - null, empty, not UTF-8, truncated,
 an array, a bare number - leaves every field null but keeps the message.
 
-Spark's `from_json` does almost all of this on the JVM: in PERMISSIVE mode with
-partial results it keeps the fields that parsed. Whether the text is one
-object, `is_json_object` finds out. Spark would turn any JSON value sent for a text key into its
-text and read a quoted "NaN" as a number, so text and number keys are parsed
-as VARIANT, which keeps each value's JSON type, and are kept only when that
-type is right (the event time also accepts a JSON number, as its digits).
+Spark's `from_json` does almost all of this on the JVM. Its parser stops after
+the first JSON value, so the text is parsed as the only element of a list,
+where a second value shows. Keys are parsed as VARIANT, which keeps each
+value's JSON type, and a value is kept only when that type is right (the event
+time also accepts a JSON number, as its digits). That one parse settles nearly
+every payload; `is_json_object` looks closer at the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType, VariantType,
+)
 
 CORRUPT_FIELD = "_unparsed"
 
@@ -42,19 +44,39 @@ _LIST_PROBE = StructType([StructField("w", ArrayType(StringType()), True), *_OBJ
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _strict(field: StructField) -> bool:
+def _as_variant(field: StructField) -> bool:
     text = field.name in STRICT_TEXT_FIELDS + NUMERIC_TEXT_FIELDS and isinstance(field.dataType, StringType)
-    return text or isinstance(field.dataType, (FloatType, DoubleType))
+    return text or isinstance(field.dataType, (BooleanType, LongType, FloatType, DoubleType))
 
 
-def _with_corrupt(schema: StructType) -> StructType:
-    fields = [StructField(f.name, VariantType(), True) if _strict(f) else f for f in schema.fields]
-    return StructType(fields + [StructField(CORRUPT_FIELD, StringType(), True)])
+def _parsed_schema(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, VariantType(), True) if _as_variant(f) else f for f in schema.fields])
+
+
+def parse_listed(value: Column, schema: StructType) -> Column:
+    """`value` (bytes) parsed as the only element of the list `w`, plus the corrupt marker."""
+    listed = StructType([StructField("w", ArrayType(_parsed_schema(schema)), True), *_OBJECT_PROBE.fields])
+    return F.from_json(F.concat(F.lit('{"w":['), value.cast("string"), F.lit("]}")), listed, _PARSE_OPTIONS)
+
+
+def is_plain_object(value: Column, listed: Column) -> Column:
+    """True when `listed`, the parse of `value` by `parse_listed`, already shows exactly one JSON object.
+
+    Only a bracket could end the list early and hide what follows, so texts
+    with one are left to `is_json_object`, as are those with an odd value.
+    """
+    text = value.cast("string")
+    return F.coalesce(
+        listed[CORRUPT_FIELD].isNull() & (F.size(listed["w"]) == 1) & ~text.contains("]")
+        & F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.is_valid_utf8(text),
+        F.lit(False),
+    )
 
 
 def parse_payload(value: Column, schema: StructType) -> Column:
-    """The raw partial parse of `value` (bytes) against `schema`, plus the corrupt marker."""
-    return F.from_json(value.cast("string"), _with_corrupt(schema), _PARSE_OPTIONS)
+    """The fields of `value` (bytes) that parse against `schema`, whatever the rest holds."""
+    schema = StructType([*_parsed_schema(schema).fields, *_OBJECT_PROBE.fields])
+    return F.from_json(value.cast("string"), schema, _PARSE_OPTIONS).dropFields(CORRUPT_FIELD)
 
 
 def is_json_object(value: Column) -> Column:
@@ -92,26 +114,26 @@ def number_text(payload: Column, key: str, number: Column) -> Column:
     return F.when(whole, plain).otherwise(F.coalesce(F.try_element_at(same, F.lit(-1)), plain))
 
 
-def decode_payload_columns(parsed: Column, is_object: Column, schema: StructType, payload: Column) -> list[Column]:
-    """One column per field of `schema`, null unless the payload is an object (and, for strict
-    text keys, unless the value is a JSON string)."""
+def decode_payload_columns(parsed: Column, schema: StructType, payload: Column) -> list[Column]:
+    """One column per field of `schema` from the parsed fields, null where the JSON type is wrong."""
     columns = []
     for f in schema.fields:
-        if _strict(f) and isinstance(f.dataType, StringType):
-            value = parsed[f.name]
+        value = parsed[f.name]
+        if _as_variant(f):
             kind = F.schema_of_variant(value)
-            text = F.when(kind == F.lit("STRING"), F.variant_get(value, "$", "string"))
-            if f.name in NUMERIC_TEXT_FIELDS:
-                text = text.when(kind.rlike(NUMBER_KINDS), number_text(payload, f.name, value))
-            columns.append(F.when(is_object, text).alias(f.name))
-        elif _strict(f):
-            value = parsed[f.name]
-            number = F.when(
-                F.schema_of_variant(value).rlike(NUMBER_KINDS), F.variant_get(value, "$", f.dataType.simpleString())
-            )
-            columns.append(F.when(is_object, number).alias(f.name))
-        else:
-            columns.append(F.when(is_object, parsed[f.name]).alias(f.name))
+            typed = F.variant_get(value, "$", f.dataType.simpleString())
+            if isinstance(f.dataType, StringType):
+                found = F.when(kind == F.lit("STRING"), typed)
+                if f.name in NUMERIC_TEXT_FIELDS:
+                    found = found.when(kind.rlike(NUMBER_KINDS), number_text(payload, f.name, value))
+            elif isinstance(f.dataType, BooleanType):
+                found = F.when(kind == F.lit("BOOLEAN"), typed)
+            elif isinstance(f.dataType, LongType):
+                found = F.when(kind == F.lit("BIGINT"), typed)
+            else:
+                found = F.when(kind.rlike(NUMBER_KINDS), typed)
+            value = found
+        columns.append(value.alias(f.name))
     return columns
 
 
@@ -120,7 +142,7 @@ def payload_key_types(value: Column) -> Column:
 
     Spark makes no VARIANT of an object that repeats a key, and one nested in
     the payload spoils the whole; only then do the values' texts tell the
-    types, so that a quoted number counts as a number there.
+    types. A number's text is then looked for behind its key, without quotes.
     """
     text = value.cast("string")
     typed = F.map_entries(F.from_json(text, "map<string,variant>", _PARSE_OPTIONS))
@@ -133,12 +155,15 @@ def payload_key_types(value: Column) -> Column:
             .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").otherwise(F.lower(name))
         )
 
+    def bare(entry: Column) -> Column:
+        return F.regexp_like(text, F.concat(F.lit(r'"\Q'), entry["key"], F.lit(r'\E"\s*:\s*\Q'), entry["value"], F.lit(r"\E")))
+
     def likely_kind(entry: Column) -> Column:
         shown = entry["value"]
         return (
             F.when(shown.isNull(), "null").when(shown.startswith("{"), "object").when(shown.startswith("["), "array")
-            .when(shown.isin("true", "false"), "boolean").when(shown.try_cast("double").isNotNull(), "number")
-            .otherwise("string")
+            .when(~bare(entry), "string").when(shown.isin("true", "false"), "boolean")
+            .when(shown.try_cast("double").isNotNull(), "number").otherwise("string")
         )
 
     def keyed(entries: Column, of) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.functions.payload import (
-    NUMBER_KINDS, decode_payload_columns, is_json_object, number_text, parse_payload, payload_key_types,
+    NUMBER_KINDS, decode_payload_columns, is_json_object, is_plain_object, number_text, parse_listed, parse_payload,
+    payload_key_types,
 )
 from fleetpulse.functions.rules import anomaly_flag, rule_flag
 from fleetpulse.functions.timeparse import parse_iso_instant, utc_date
@@ -34,18 +35,27 @@ def read_envelope(messages: DataFrame) -> DataFrame:
     return with_ingest_time(messages).select("value", "partition", "offset", "ingest_time")
 
 
-def decode_messages(messages: DataFrame, schema: StructType = WIRE_SCHEMA, keep: list[str] | None = None) -> DataFrame:
-    """Decode every payload into the fields of `schema`, plus `is_object`.
+def parse_messages(messages: DataFrame, schema: StructType, keep: list[str]) -> DataFrame:
+    """The columns `keep`, `_payload` (the bytes), `is_object`, and `_fields`: the parsed keys of `schema`, null unless
+    the payload is an object.
 
-    The partial parse is projected once and reused by all fields; Spark keeps
-    the two projections apart because the parse is too costly to repeat.
+    One parse settles nearly every payload. Each step is a projection of its
+    own, which Spark keeps apart, as a parse is too costly to repeat; the
+    closer look is taken only where the step before it asks for one.
     """
+    value = F.col("_payload")
+    listed = messages.select(*keep, F.col("value").alias("_payload"), parse_listed(F.col("value"), schema).alias("_listed"))
+    plain = listed.select("*", is_plain_object(value, F.col("_listed")).alias("_plain"))
+    told = plain.select("*", F.when(F.col("_plain"), True).otherwise(is_json_object(value)).alias("is_object"))
+    fields = F.when(F.col("_plain"), F.col("_listed.w")[0]).when(F.col("is_object"), parse_payload(value, schema))
+    return told.select(*keep, "_payload", "is_object", fields.alias("_fields"))
+
+
+def decode_messages(messages: DataFrame, schema: StructType = WIRE_SCHEMA, keep: list[str] | None = None) -> DataFrame:
+    """Decode every payload into the fields of `schema`, plus `is_object`."""
     keep = list(keep if keep is not None else ["partition", "offset", "ingest_time"])
-    source = with_ingest_time(messages)
-    parsed = source.select(*keep, F.col("value").alias("_payload"), parse_payload(F.col("value"), schema).alias("_parsed"))
-    flagged = parsed.select(*keep, is_json_object(F.col("_payload")).alias("is_object"), "_parsed", "_payload")
-    fields = decode_payload_columns(F.col("_parsed"), F.col("is_object"), schema, F.col("_payload"))
-    return flagged.select(*keep, "is_object", *fields)
+    parsed = parse_messages(with_ingest_time(messages), schema, keep)
+    return parsed.select(*keep, "is_object", *decode_payload_columns(F.col("_fields"), schema, F.col("_payload")))
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -139,16 +149,14 @@ def message_defects(messages: DataFrame) -> DataFrame:
     The keys are parsed into VARIANT values, which keep each one's JSON type
     (string, number, null, ...).
     """
-    source = with_ingest_time(messages)
     variant_schema = StructType.fromDDL("device_id variant, timestamp variant, temperature_celsius variant")
-    parsed = source.select("partition", "value", parse_payload(F.col("value"), variant_schema).alias("_v"))
-    staged = parsed.select(
+    staged = parse_messages(with_ingest_time(messages), variant_schema, ["partition"]).select(
         "partition",
-        F.col("value").isNull().alias("null_value"),
-        is_json_object(F.col("value")).alias("is_object"),
-        F.col("_v.device_id").alias("device"),
-        F.col("_v.timestamp").alias("stamp"),
-        F.col("_v.temperature_celsius").alias("temperature"),
+        F.col("_payload").isNull().alias("null_value"),
+        "is_object",
+        F.col("_fields.device_id").alias("device"),
+        F.col("_fields.timestamp").alias("stamp"),
+        F.col("_fields.temperature_celsius").alias("temperature"),
     )
 
     def present(v: Column) -> Column:

@@ -9,6 +9,8 @@ reach the final merge, so no full sort or shuffle of the store happens.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +33,42 @@ STORE_ORDER = ("seq",)
 INGEST_ORDER = ("ingest_time", "partition", "offset")
 
 
+def _days(store: DataFrame) -> list[str]:
+    """The ingest dates that a date-partitioned store has files for, newest first; only file names are read."""
+    names = (re.search(rf"/{INGEST_DATE}=(\d{{4}}-\d\d-\d\d)/", path) for path in store.inputFiles())
+    return sorted({name[1] for name in names if name}, reverse=True)
+
+
+def newest_days(store: DataFrame, n: int) -> DataFrame:
+    """The newest days of a date-partitioned store that hold n of its rows, or all of it.
+
+    Looks at one day first, then at twice as many each time, so history
+    stays unread unless the rows asked for are that old.
+    """
+    days, taken = _days(store), 1
+    while taken < len(days):
+        recent = store.where(F.col(INGEST_DATE) >= F.lit(days[taken - 1]).cast("date"))
+        if recent.limit(n).count() >= n:
+            return recent
+        taken *= 2
+    return store
+
+
 def newest(df: DataFrame, n: int, order: tuple[str, ...] | str = STORE_ORDER) -> DataFrame:
     """The n newest rows by `order` (descending, nulls last), newest first.
 
-    A first scan reads only the order column and finds its n-th newest value;
-    the second skips row groups that hold nothing as new.
+    A store partitioned by ingest date opens only its newest days; `order`
+    must then follow the date, as both recency orders do. Otherwise a first
+    scan reads only the order column and finds its n-th newest value, and the
+    second skips row groups that hold nothing as new.
     """
     columns = (order,) if isinstance(order, str) else tuple(order)
     first = F.col(columns[0])
-    cutoff = df.select(first.alias("_key")).orderBy(F.desc("_key")).limit(n).agg(F.min("_key")).scalar()
-    as_new = df.where((first >= cutoff) | first.isNull())
+    if INGEST_DATE in df.columns:
+        as_new = newest_days(df, n)
+    else:
+        cutoff = df.select(first.alias("_key")).orderBy(F.desc("_key")).limit(n).agg(F.min("_key")).scalar()
+        as_new = df.where((first >= cutoff) | first.isNull())
     return as_new.orderBy(*[F.col(c).desc() for c in columns]).limit(n)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import device_kind
-from fleetpulse.operators.recent import recent_temperatures
+from fleetpulse.operators.recent import STORE_ORDER, recent_temperatures
 from fleetpulse.schemas import CHART_LIMIT, UNKNOWN_DEVICE
 
 
@@ -153,20 +153,20 @@ def busiest_devices(store: DataFrame, n: int = 10) -> DataFrame:
     return top.withColumn("position", F.row_number().over(ranking))
 
 
-def _recent_rows(store: DataFrame, n: int) -> DataFrame:
+def _recent_rows(store: DataFrame, n: int, order: tuple[str, ...]) -> DataFrame:
     """The newest n temperature readings as one sorted array of structs (newest first).
 
     An array of structs keeps null timestamps as elements, which a
     `collect_list` over a bare column would drop.
     """
-    rows = recent_temperatures(store, n).select(
-        "seq",
+    rows = recent_temperatures(store, n, order).select(
+        F.struct(*order).alias("_order"),
         "temperature_celsius",
         "timestamp",
         F.coalesce(F.col("device_id"), F.lit(UNKNOWN_DEVICE)).alias("device"),
         F.coalesce(F.col("is_anomaly"), F.lit(False)).alias("anomaly"),
     )
-    return rows.agg(F.sort_array(F.collect_list(F.struct("seq", "temperature_celsius", "timestamp", "device", "anomaly")), asc=False).alias("_rows"))
+    return rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns)), asc=False).alias("_rows"))
 
 
 def recent_device_counts(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
@@ -183,18 +183,18 @@ def recent_anomaly_split(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
     return rows.agg(F.count_if(~flag).alias("normal"), F.count_if(flag).alias("anomaly"))
 
 
-def recent_series(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
+def recent_series(store: DataFrame, n: int = CHART_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """Aligned temperature and time lists of the newest n temperature readings."""
-    rows = _recent_rows(store, n)
+    rows = _recent_rows(store, n, order)
     return rows.select(
         F.transform("_rows", lambda r: r["temperature_celsius"]).alias("temperature"),
         F.transform("_rows", lambda r: r["timestamp"]).alias("timestamps"),
     )
 
 
-def chart_summary(store: DataFrame, n: int = CHART_LIMIT) -> DataFrame:
+def chart_summary(store: DataFrame, n: int = CHART_LIMIT, order: tuple[str, ...] = STORE_ORDER) -> DataFrame:
     """The dashboard chart record: series, per-device counts map and anomaly split."""
-    rows = _recent_rows(store, n)
+    rows = _recent_rows(store, n, order)
     devices = F.array_distinct(F.transform("_rows", lambda r: r["device"]))
     counts = F.transform(devices, lambda d: F.size(F.filter("_rows", lambda r: r["device"] == d)).cast("long"))
     anomalies = F.size(F.filter("_rows", lambda r: r["anomaly"])).cast("long")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.recent import recent_readings
+from fleetpulse.operators.recent import INGEST_ORDER, recent_readings
 from fleetpulse.operators.store import with_store_key
 from fleetpulse.operators.summary import chart_summary, fleet_stats
 from fleetpulse.plans import tables
-from fleetpulse.plans.ingest import ingest_batch
+from fleetpulse.plans.ingest import ingest_messages, read_ingested
+from fleetpulse.schemas import INGEST_DATE
 from fleetpulse.session import fresh_dir
 
 
@@ -49,11 +50,15 @@ def dashboard_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the message log, then summarise the store it made: fleet figures and the newest 30 temperatures.
 
     Also writes the store's newest 100 readings as a table, as a refresh does.
+    Newest is what arrived last, by message time, log partition and offset.
     """
-    store = with_store_key(ingest_batch(spark, tables_dir))
-    recent_readings(store).write.mode("errorifexists").parquet(f"{fresh_dir(spark, 'log-dashboard')}/recent_readings")
+    store_path = fresh_dir(spark, "store")
+    ingest_messages(tables.messages(spark, tables_dir), store_path)
+    store = with_store_key(read_ingested(spark, store_path, with_date=True))
+    recent = recent_readings(store, order=INGEST_ORDER).drop(INGEST_DATE)
+    recent.write.mode("errorifexists").parquet(f"{fresh_dir(spark, 'log-dashboard')}/recent_readings")
     fleet = fleet_stats(store, include_devices=False).select("total_records", "anomalies", "active_devices", "avg_temperature")
-    chart = chart_summary(store).select(
+    chart = chart_summary(store, order=INGEST_ORDER).select(
         "temperature", "timestamps", "devices",
         F.col("anomalies.normal").alias("recent_normal"), F.col("anomalies.anomaly").alias("recent_anomalies"),
     )

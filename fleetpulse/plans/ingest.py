@@ -5,13 +5,13 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from fleetpulse.functions.timeparse import utc_date
 from fleetpulse.operators.messages import readings_from_messages, with_ingest_time
 from fleetpulse.operators.ranking import global_rank
 from fleetpulse.plans import tables
-from fleetpulse.schemas import INGEST_DATE, INGESTED_COLUMNS, STORE_COLUMNS
+from fleetpulse.schemas import INGEST_DATE, INGESTED_COLUMNS, SOURCE_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
 from fleetpulse.session import fresh_dir
 from fleetpulse.sources.tables import read_store
 
@@ -19,24 +19,14 @@ KEY = ["partition", "offset"]
 
 # A store written by the ingest jobs: readings keyed on their message.
 INGESTED_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType(), True),
-        StructField("offset", LongType(), True),
-        StructField("device_id", StringType(), True),
-        StructField("timestamp", TimestampType(), True),
-        StructField("temperature_celsius", FloatType(), True),
-        StructField("humidity_percent", FloatType(), True),
-        StructField("motion_detected", BooleanType(), True),
-        StructField("camera_status", StringType(), True),
-        StructField("is_anomaly", BooleanType(), True),
-        StructField("ingest_time", TimestampType(), True),
-    ]
+    [f for f in SOURCE_SCHEMA.fields if f.name in KEY] + [f for f in STORE_SCHEMA.fields if f.name in INGESTED_COLUMNS]
 )
 
 
-def read_ingested(spark: SparkSession, store_path: str) -> DataFrame:
-    """A keyed store written by the ingest jobs (its date partitions are pruned by filters on `ingest_date`)."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(store_path).select(*INGESTED_COLUMNS)
+def read_ingested(spark: SparkSession, store_path: str, with_date: bool = False) -> DataFrame:
+    """A keyed store written by the ingest jobs; `with_date` adds its partition column, which newest-N views look for."""
+    stored = spark.read.schema(INGESTED_SCHEMA).parquet(store_path)
+    return stored.select(*INGESTED_COLUMNS, *[INGEST_DATE] * with_date)
 
 
 def write_ingested(readings: DataFrame, store_path: str, mode: str = "append") -> None:

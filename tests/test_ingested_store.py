@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.recent import reading_report
+from fleetpulse.operators.recent import INGEST_ORDER, reading_report, recent_anomalies, recent_readings
 from fleetpulse.operators.store import late_readings, repeated_readings, with_store_key
 from fleetpulse.operators.summary import device_summary, recent_device_counts
 from fleetpulse.plans.dashboard import dashboard_from_log, refresh
 from fleetpulse.plans.export import export_ingested_batch, export_ingested_pass, export_pass
-from fleetpulse.plans.ingest import ingest_batch
+from fleetpulse.plans.ingest import ingest_batch, read_ingested, write_ingested
 from fleetpulse.streaming.export import exported_lines, start_export
 from fleetpulse.plans import tables
 from fleetpulse.sources.tables import store_stream
@@ -64,3 +64,30 @@ def test_export_stream_with_nothing_to_export(spark, data_dir, scratch):
     query.awaitTermination()
     lines = exported_lines(f"{scratch}/out", spark)
     assert lines.columns == ["seq", "line", "batch_id"] and lines.count() == 0
+
+
+def test_log_dashboard_orders_messages_of_one_millisecond(spark, scratch):
+    """Made-up messages of one instant, with offsets on both sides of 4096 and a second log partition."""
+    keys = [(0, 4090 + i) for i in range(12)] + [(1, 8190 + i) for i in range(22)]
+    rows = [(f'{{"temperature_celsius":{i}}}'.encode(), p, o) for i, (p, o) in enumerate(keys)]
+    messages = spark.createDataFrame(rows[::-1], "value binary, partition int, offset long")
+    messages.withColumn("timestamp", F.timestamp_seconds(F.lit(1_740_787_200))).write.parquet(f"{scratch}/sensor_messages.parquet")
+    assert dashboard_from_log(spark, scratch).first()["temperature"] == [float(i) for i in range(33, 3, -1)]
+
+
+def test_newest_rows_open_only_the_newest_days(spark, scratch):
+    days = spark.range(40_000).select(
+        F.timestamp_seconds(F.lit(1_740_787_200) + F.col("id") * 60).alias("ingest_time"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), (F.col("id") % 10_000 == 5).alias("is_anomaly"),
+    )
+    write_ingested(days.repartition(3), f"{scratch}/store")
+    store = read_ingested(spark, f"{scratch}/store", with_date=True)
+    wanted = recent_readings(store, 100, INGEST_ORDER)
+    assert [r["offset"] for r in wanted.collect()] == [39_999 - i for i in range(100)]
+    text = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "(ingest_date" in text and ">= 2025-03-28)]" in text  # the last of 28 days
+    older = recent_anomalies(store, 1, INGEST_ORDER)
+    assert [r["offset"] for r in older.collect()] == [30_005]
+    assert ">= 2025-03-21)]" in older._jdf.queryExecution().executedPlan().toString()
+    everything = recent_anomalies(store, 50, INGEST_ORDER).collect()
+    assert [r["offset"] for r in everything] == [30_005, 20_005, 10_005, 5]

@@ -8,10 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.payload import is_plain_object, parse_listed
 from fleetpulse.functions.timeparse import parse_iso_instant
 from fleetpulse.operators import messages as ops
 from fleetpulse.plans import messages as jobs
 from fleetpulse.plans import tables
+from fleetpulse.schemas import WIRE_SCHEMA
 from tests import python_decoder as ref
 from tests.helpers import assert_same, duck
 
@@ -202,8 +204,29 @@ def test_edge_messages(spark):
     assert failures == [9, 12, 13, 14, 15, 18]
 
 
+def test_payloads_that_need_a_closer_look(spark):
+    """Made-up payloads with brackets, several values, or a nested object that repeats a key."""
+    payloads = [
+        b'{"device_id":"a","note":[1,{"b":2}]}', b'{"device_id":"b"}],"x":[{}', b'{"device_id":"c"}]} tail', b'{"device_id":"d"} {}',
+        b'{"device_id":"e"},{}', b'{"device_id":"f","temperature_celsius":{"x":1,"x":2},"humidity_percent":5}', b' \n{"device_id":"g"}\r\n ',
+        b'{"device_id":"h","note":"]"}', b'{"device_id":"i","motion_detected":"yes","humidity_percent":"5","camera_status":"on"}',
+    ]
+    messages = spark.createDataFrame([(p, 0, i, None) for i, p in enumerate(payloads)], "value binary, partition int, offset long, timestamp timestamp")
+    rows = {r["offset"]: r for r in ops.decode_readings(messages).collect()}
+    assert [rows[i]["device_id"] for i in range(9)] == ["a", None, None, None, None, "f", "g", "h", "i"]
+    assert rows[5]["humidity_percent"] == 5 and rows[8]["humidity_percent"] is None and rows[8]["camera_status"] == "on"
+    assert sorted(r["offset"] for r in ops.decode_failures(messages).collect()) == [1, 2, 3, 4]
+
+
+def test_one_parse_settles_plain_payloads(spark, data_dir):
+    parsed = tables.messages(spark, f"{data_dir}/sf0.001").select("value", parse_listed(F.col("value"), WIRE_SCHEMA).alias("listed"))
+    plain = parsed.select(is_plain_object(F.col("value"), F.col("listed")).cast("int").alias("plain"))
+    assert plain.agg(F.avg("plain")).first()[0] > 0.9
+
+
 def test_iso_parser_rejects_loose_forms(spark):
-    texts = ["2025-03-01", "2025", "2025-03-01T00:51", "2025-03-01T00:51:04 UTC", " 2025-03-01T00:51:04Z", "2025-02-30T00:00:00Z"]
+    texts = ["2025-03-01", "2025", "2025-03-01T00:51", "2025-03-01T00:51:04 UTC", " 2025-03-01T00:51:04Z", "2025-02-30T00:00:00Z",
+             "2025-03-01T00:51:04Z\n", "2025-03-01T00:51:04\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_instant(F.col("t")).alias("ts"))
     assert [r["ts"] for r in df.collect()] == [None] * len(texts)
 
