@@ -7,7 +7,7 @@ list of keys collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.formats import iso_micros_json_options, json_with_bare_non_finite, line_protocol
@@ -123,3 +123,37 @@ def publish_readings(store: DataFrame) -> DataFrame:
     payload = F.to_json(F.struct(*[F.col(c) for c in READING_FIELDS]), options)
     payload = json_with_bare_non_finite(payload, [F.col(c) for c in FLOAT_FIELDS], FLOAT_FIELDS)
     return store.select("seq", payload.cast("binary").alias("value"))
+
+
+def export_coverage(store: DataFrame, ledger: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
+    """Longest runs of readings, in `seq` order, that are all exported or all not.
+
+    Runs are found within ranges of `bucket_size` keys. A table of one row a
+    range then tells which first runs go on from the range before, and where
+    they began.
+    """
+    done = ledger.select("seq").distinct().withColumn("_done", F.lit(True))
+    readings = store.select("seq").join(done, "seq", "left").select(
+        "seq", F.col("_done").isNotNull().alias("exported"), F.floor(F.col("seq") / bucket_size).alias("_bucket")
+    )
+    in_bucket = Window.partitionBy("_bucket").orderBy("seq")
+    changes = F.coalesce(F.lag("exported").over(in_bucket) != F.col("exported"), F.lit(False))
+    pieces = (
+        readings.withColumn("_changes", changes).withColumn("_run", F.count_if("_changes").over(in_bucket))
+        .groupBy("_bucket", "_run", "exported")
+        .agg(F.min("seq").alias("_from"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("readings"))
+    )
+    ends = pieces.groupBy("_bucket").agg(
+        F.min(F.struct("_run", "exported")).alias("_first"), F.max(F.struct("_run", "exported", "_from")).alias("_last")
+    )
+    in_order = Window.orderBy("_bucket")
+    joins = F.coalesce(F.lag("_last").over(in_order)["exported"] == F.col("_first.exported"), F.lit(False))
+    begun = F.when(~F.col("_joins") | (F.col("_last._run") > 0), F.col("_last._from"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.withColumn("_joins", joins).withColumn("_begun", begun).select(
+        "_bucket", F.when(F.col("_joins"), F.last("_begun", ignorenulls=True).over(earlier)).alias("_start")
+    )
+    first = F.when((F.col("_run") == 0) & F.col("_start").isNotNull(), F.col("_start")).otherwise(F.col("_from"))
+    return pieces.join(starts, "_bucket").groupBy(first.alias("first_seq")).agg(
+        F.max("last_seq").alias("last_seq"), F.first("exported").alias("exported"), F.sum("readings").alias("readings")
+    )

@@ -1,4 +1,4 @@
-"""Rewriting a reading store without what should not have been stored."""
+"""Rewriting a reading store: without copies, with what it lacks, or with further columns."""
 
 from __future__ import annotations
 
@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timeparse import utc_date
+from fleetpulse.operators.repair import repair_readings, with_air_quality, with_message_key
 from fleetpulse.operators.store import without_copies
 from fleetpulse.plans import tables
-from fleetpulse.schemas import INGEST_DATE, STORE_COLUMNS
+from fleetpulse.schemas import INGEST_DATE
 from fleetpulse.session import fresh_dir
-from fleetpulse.sources.tables import read_store
 
 
-def rewrite_without_copies(store: DataFrame, store_path: str) -> DataFrame:
-    """Write `store` without copies of readings to the new folder `store_path`, and read it back.
+def _rewritten(store: DataFrame, store_path: str) -> DataFrame:
+    """`store` written to the new folder `store_path` by UTC ingest date, and read back; its source is only read.
 
-    The old store is only read. The new one is partitioned by UTC ingest
-    date; rows of a date are brought together first, as each task would
-    otherwise write a file for every date, and dates too large for one task
-    are split.
+    Rows of a date are brought together first, as each task would otherwise
+    write a file for every date; dates too large for one task are split.
     """
-    dated = without_copies(store).withColumn(INGEST_DATE, utc_date(F.col("ingest_time")))
+    dated = store.withColumn(INGEST_DATE, utc_date(F.col("ingest_time")))
     dated.hint("rebalance", INGEST_DATE).write.mode("errorifexists").partitionBy(INGEST_DATE).parquet(store_path)
-    return read_store(store.sparkSession, store_path).select(*STORE_COLUMNS)
+    return store.sparkSession.read.schema(store.schema).parquet(store_path).select(*store.columns)
+
+
+def rewrite_without_copies(store: DataFrame, store_path: str) -> DataFrame:
+    """Write `store` without copies of readings to the new folder `store_path`, and read it back."""
+    return _rewritten(without_copies(store), store_path)
 
 
 def deduplicate_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +41,15 @@ QUALIFY device_id IS NULL OR timestamp IS NULL OR row_number() OVER (
   ORDER BY seq
 ) = 1
 """
+
+
+def repair_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store rewritten with one reading for each message of the log, as after an outage of ingest."""
+    keyed = with_message_key(tables.store(spark, tables_dir), tables.sources(spark, tables_dir))
+    return _rewritten(repair_readings(keyed, tables.messages(spark, tables_dir)), fresh_dir(spark, "repaired-store"))
+
+
+def backfill_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store rewritten with the air-quality values that its readings' messages held all along."""
+    stored = (tables.store(spark, tables_dir), tables.sources(spark, tables_dir), tables.messages(spark, tables_dir))
+    return _rewritten(with_air_quality(*stored), fresh_dir(spark, "extended-store"))

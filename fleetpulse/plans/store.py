@@ -465,3 +465,15 @@ FROM (
   )
 ) GROUP BY device_id, session
 """
+
+
+def export_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stretches of the store the time-series copy has, and which it lacks."""
+    return export_ops.export_coverage(tables.store(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+EXPORT_COVERAGE_SQL = """
+WITH flagged AS (SELECT seq, seq IN (SELECT seq FROM export_ledger) AS exported FROM reading_store),
+numbered AS (SELECT *, row_number() OVER (ORDER BY seq) - row_number() OVER (PARTITION BY exported ORDER BY seq) AS run FROM flagged)
+SELECT min(seq) AS first_seq, max(seq) AS last_seq, exported, count(*) AS readings FROM numbered GROUP BY exported, run
+"""

@@ -25,6 +25,7 @@ from fleetpulse.plans.ingest import INGESTED_SCHEMA, read_ingested
 from fleetpulse.schemas import STORE_SCHEMA
 from fleetpulse.session import fresh_dir
 from fleetpulse.sources.tables import message_stream, store_stream
+from fleetpulse.streaming.alerts import ESCALATION
 from fleetpulse.streaming.common import commit_log, latest_committed
 from fleetpulse.streaming.dashboard import device_partials_schema
 from fleetpulse.streaming.export import exported_lines
@@ -33,6 +34,7 @@ from fleetpulse.streaming import (
     start_device_counts,
     start_export,
     start_fleet_stats,
+    start_heat_escalation,
     start_ingest,
     start_message_quality,
     start_recent,
@@ -90,6 +92,16 @@ def stream_anomaly_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/alerts")
 
 
+def stream_heat_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the store for devices that stay too warm for half an hour; return the alerts."""
+    work = fresh_dir(spark, "escalations")
+    query = start_heat_escalation(
+        _store(spark, tables_dir), f"{work}/alerts", f"{work}/checkpoint", trigger=DRAIN, state_partitions=_cores(spark)
+    )
+    query.awaitTermination()
+    return spark.read.schema(ESCALATION).parquet(f"{work}/alerts")
+
+
 def export_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the store into line protocol, skipping keys the ledger already holds; return (seq, line)."""
     work = fresh_dir(spark, "export-stream")
@@ -191,3 +203,25 @@ SELECT s.*, s.seq IN (SELECT seq FROM newest) AS in_recent, s.seq IN (SELECT seq
 FROM reading_store s
 WHERE s.seq IN (SELECT seq FROM newest) OR s.seq IN (SELECT seq FROM temperatures)
 """
+
+STREAM_HEAT_ESCALATION_SQL = """
+WITH readings AS (
+  SELECT *, count(*) FILTER (WHERE NOT is_anomaly AND temperature_celsius IS NOT NULL)
+            OVER (PARTITION BY device_id ORDER BY ingest_time, seq) AS normal
+  FROM reading_store
+), ends AS (
+  SELECT device_id, normal - 1 AS normal, min(ingest_time) AS ended_at
+  FROM readings WHERE NOT is_anomaly AND temperature_celsius IS NOT NULL GROUP BY ALL
+), alarms AS (
+  SELECT *, min(ingest_time) OVER (PARTITION BY device_id, normal) AS raised_at,
+         row_number() OVER (PARTITION BY device_id, normal ORDER BY ingest_time, seq) AS place
+  FROM readings WHERE is_anomaly
+), counted AS (
+  SELECT *, count(*) FILTER (WHERE ingest_time <= raised_at + INTERVAL 30 MINUTE) OVER (PARTITION BY device_id, normal) AS anomalies
+  FROM alarms
+)
+SELECT seq, c.device_id, raised_at, temperature_celsius, anomalies
+FROM counted c LEFT JOIN ends e ON c.device_id IS NOT DISTINCT FROM e.device_id AND c.normal = e.normal
+WHERE place = 1 AND (ended_at IS NULL OR ended_at > raised_at + INTERVAL 30 MINUTE)
+  AND raised_at + INTERVAL 30 MINUTE < (SELECT max(ingest_time) FROM reading_store)
+"""

@@ -8,7 +8,7 @@ sinks, per-batch attempt folders and an append-only commit log that a
 replayed batch finds and skips (`fleetpulse.streaming.common`).
 """
 
-from fleetpulse.streaming.alerts import start_anomaly_feed
+from fleetpulse.streaming.alerts import start_anomaly_feed, start_heat_escalation
 from fleetpulse.streaming.dashboard import start_device_counts, start_fleet_stats, start_recent
 from fleetpulse.streaming.export import start_export
 from fleetpulse.streaming.health import start_message_quality
@@ -19,6 +19,7 @@ __all__ = [
     "start_device_counts",
     "start_export",
     "start_fleet_stats",
+    "start_heat_escalation",
     "start_ingest",
     "start_ingest_to",
     "start_message_quality",

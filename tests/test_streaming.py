@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.messages import readings_from_messages
 from fleetpulse.operators.recent import recent_readings, recent_temperatures
 from fleetpulse.operators.summary import device_summary, fleet_stats
-from fleetpulse.plans import tables
+from fleetpulse.plans import streams, tables
 from fleetpulse.plans.ingest import INGESTED_SCHEMA, read_ingested
 from fleetpulse.plans.streams import OVERVIEW_SCHEMA, latest_snapshot
+from fleetpulse.streaming.alerts import ESCALATION
 from fleetpulse.streaming.common import commit_log, read_committed
 from fleetpulse.streaming.dashboard import device_partials_schema
 from fleetpulse.streaming.export import exported_lines
@@ -23,9 +24,11 @@ from fleetpulse.streaming import (
     start_device_counts,
     start_export,
     start_fleet_stats,
+    start_heat_escalation,
     start_ingest,
     start_recent,
 )
+from tests.helpers import assert_same, duck
 
 DRAIN = {"availableNow": True}
 
@@ -325,3 +328,24 @@ def test_ingest_jobs_agree(spark, data_dir):
     bounded = ingest_jobs.ingest_batch(spark, path).fillna(-1.0, fill)
     assert streamed.count() == tables.messages(spark, path).count()
     assert _same(streamed, bounded)
+
+
+def test_heat_escalation_matches_its_sql(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        path = f"{data_dir}/{folder}"
+        assert_same(streams.stream_heat_escalation(spark, path), duck(path), streams.STREAM_HEAT_ESCALATION_SQL)
+
+
+def test_heat_escalation_survives_restarts_and_escalates_silent_devices(spark, data_dir, scratch):
+    path = f"{data_dir}/sf0.001"
+    store = tables.store(spark, path)
+    at = F.unix_seconds("ingest_time")
+    low, high = store.agg(F.min(at), F.max(at)).first()
+    for k in range(4):  # the store grows in four steps, and the stream is started anew after each
+        part = F.least(F.floor((at - low) * 4 / (high - low)), F.lit(3)) == k
+        store.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/store")
+        query = start_heat_escalation(store_stream(spark, f"{scratch}/store"), f"{scratch}/alerts", f"{scratch}/c", trigger=DRAIN)
+        query.awaitTermination()
+    alerts = spark.read.schema(ESCALATION).parquet(f"{scratch}/alerts")
+    assert_same(alerts, duck(path), streams.STREAM_HEAT_ESCALATION_SQL)
+    assert alerts.count() > 10
