@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ from fleetpulse.llm.tables import read_table
 from fleetpulse.llm.vocabulary import held_out, sample_rows, words_of
 from fleetpulse.llm.words import word_hashes
 
-SAMPLE_DOCS = 6000  # labelled documents that a model is fitted on, and characters of each
-SAMPLE_CHARS = 10_000
+SAMPLE_DOCS = 6000  # labelled documents, about, whose whole texts a model is fitted on
 SWITCH_PENALTY = 15.0
 UNKNOWN = "und"
 
@@ -77,24 +77,37 @@ class LanguageModel:
         return out
 
 
-def fit_languages(sample: list) -> LanguageModel:
-    """A model from rows of text and label."""
-    languages = sorted({r["label"] for r in sample})
-    pieces, words = (np.full((_TABLE, len(languages)), 0.05) for _ in range(2))
-    scripts = np.zeros((len(_NAMES), len(languages)))
-    for k, language in enumerate(languages):
-        texts = pa.array([r["text"] for r in sample if r["label"] == language])
-        for distinct, which, _ in words_of(texts):
-            distinct, count = distinct.to_pylist(), np.bincount(which, minlength=len(distinct))
-            used = [i for i, w in enumerate(distinct) if any(map(str.isalpha, w))]
-            if used:
-                found, starts, whole, script = _features([distinct[i] for i in used])
-                times = count[used]
-                np.add.at(pieces[:, k], found, np.repeat(times, np.diff([*starts, len(found)])))
-                np.add.at(words[:, k], whole, times)
-                np.add.at(scripts[:, k], script, times)
-    shares = scripts / np.maximum(1, scripts.sum(axis=0))
-    allowed = shares >= 0.001
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often texts of each label use each piece, word and script, from all texts of a task."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for label in pc.unique(batch.column("label")).to_pylist():
+            own = counts.setdefault(label, np.zeros((3, _TABLE), np.int64))
+            for distinct, which, _ in words_of(batch.column("text").filter(pc.equal(batch.column("label"), label))):
+                distinct, count = distinct.to_pylist(), np.bincount(which, minlength=len(distinct))
+                used = [i for i, w in enumerate(distinct) if any(map(str.isalpha, w))]
+                if used:
+                    found, starts, whole, script = _features([distinct[i] for i in used])
+                    times = count[used]
+                    repeated = np.repeat(times, np.diff([*starts, len(found)]))
+                    for row, places, weights in zip(own, (found, whole, script), (repeated, times, times)):
+                        row += np.bincount(places, weights, _TABLE).astype(np.int64)
+    for label, own in counts.items():
+        kind, place = np.nonzero(own)
+        columns = [pa.array([label] * len(kind), pa.string()), *map(pa.array, (kind, place, own[kind, place]))]
+        yield pa.RecordBatch.from_arrays(columns, ["label", "kind", "place", "n"])
+
+
+def fit_languages(sample: DataFrame) -> LanguageModel:
+    """A model from rows of `text` and `label`; only counts reach the driver, a bounded number for each label."""
+    counts = sample.select("text", F.col("label").cast("string")).mapInArrow(_count_features, "label string, kind long, place long, n long")
+    found = counts.groupBy("label", "kind", "place").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(found["label"].unique().to_pylist())
+    which = pc.index_in(found["label"], pa.array(languages, pa.string())).to_numpy()
+    sums = np.zeros((3, _TABLE, len(languages)))
+    sums[found["kind"].to_numpy(), found["place"].to_numpy(), which] = found["n"].to_numpy()
+    pieces, words, scripts = sums[0] + 0.05, sums[1] + 0.05, sums[2, : len(_NAMES)]
+    allowed = scripts >= 0.001 * np.maximum(1, scripts.sum(axis=0))
     allowed[_NAMES.index("")] = True
     return LanguageModel(languages, *(np.log(x / x.sum(axis=0)) for x in (pieces, words)), allowed)
 
@@ -120,16 +133,18 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     return path
 
 
-def _identify(model: LanguageModel):
+def _identify(model: LanguageModel, inside: str | None):
+    """Adds results to the column `rest`; the text is its field `inside`, or else the column `text`."""
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for distinct, which, bounds in words_of(batch.column("_text")):
-                distinct = distinct.to_pylist()
-                table = model.scores(distinct)
+            for distinct, which, bounds in words_of(batch.column("rest").field(inside) if inside else batch.column("text")):
+                distinct = distinct.to_pylist() if model.languages else []
                 lettered = np.array([any(map(str.isalpha, w)) for w in distinct], bool)
+                table = model.scores(distinct)
                 for a, b in zip(bounds[:-1], bounds[1:]):
-                    own = which[a:b][lettered[which[a:b]]]
+                    own = which[a:b][lettered[which[a:b]]] if model.languages else []
                     if not len(own):
                         rows.append((UNKNOWN, 0.0, 0.0, []))
                         continue
@@ -147,43 +162,51 @@ def _identify(model: LanguageModel):
             columns = list(zip(*rows)) or [()] * 4
             spans = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
             made = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64(), spans))]
-            keys = [n for n in batch.schema.names if n != "_text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *made], [*keys, "lang_pred", "score", "certainty", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), *made], ["rest", *FOUND])
 
     return identify
 
 
+FOUND = ["lang_pred", "score", "certainty", "spans"]
+_FOUND_TYPES = "lang_pred string, score double, certainty double, spans array<struct<lang string, words long>>"
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """`docs` plus `lang_pred`, `score`, `certainty` and `spans`, without `text` unless a copy of it has another name.
+    """`docs` plus `lang_pred`, `score`, `certainty` and `spans`, without `text`.
 
     `spans` lists language and length in words (those with letters) from the
     start of the text on. `lang_pred` is the language of most words, `score`
     its share of them times the certainty that they are in it, `certainty` the
     sum of this over all languages of the text. A text without letters, empty
-    or null gets `und`, 0, 0 and no spans. Equal rows get equal results, an
-    empty table none. Existing columns of these names are replaced.
+    or null gets `und`, 0, 0 and no spans, as does every text if the model
+    knows no language. Equal rows get equal results, an empty table none.
+    Existing columns of these names are replaced.
     """
-    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score", "certainty", "spans")]
-    rows = docs.select(*rest, F.col(text).alias("_text"))
-    kept = "".join(f"`{n}` {t}, " for n, t in rows.select(*rest).dtypes)
-    return rows.mapInArrow(_identify(model), f"{kept}lang_pred string, score double, certainty double, spans array<struct<lang string, words long>>")
+    rest = [c for c in docs.columns if c not in (text, *FOUND)]
+    rows = docs.select(F.struct(*rest).alias("rest"), F.col(text).alias("text"))
+    return rows.mapInArrow(_identify(model, None), f"rest {rows.schema['rest'].dataType.simpleString()}, {_FOUND_TYPES}").select("rest.*", *FOUND)
 
 
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """A model from up to SAMPLE_DOCS labelled documents that are not held out."""
+    """A model from about SAMPLE_DOCS labelled documents that are not held out; their whole texts count."""
     labelled = docs.filter(~held_out(doc_id) & F.col(lang).isNotNull())
-    start = F.substring(F.coalesce(F.col(text), F.lit("")), 1, SAMPLE_CHARS)
-    sample = sample_rows(labelled, doc_id, SAMPLE_DOCS).select(start.alias("text"), F.col(lang).alias("label"))
-    return fit_languages(sample.collect())
+    return fit_languages(sample_rows(labelled, doc_id, SAMPLE_DOCS).select(F.col(text).alias("text"), F.col(lang).alias("label")))
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of `docs` whose languages, one or several, are told with a certainty of at least `least`, columns unchanged."""
+    """The rows of `docs` whose languages, one or several, are told with a certainty of at least `least`, columns unchanged.
+
+    Null and empty texts and those without letters go. Texts count whole,
+    however long; equal rows share their fate, ties between languages do not
+    matter, and an empty table stays empty. If no document has a `lang` to
+    learn from, nothing can be told and all rows stay.
+    """
     model = learn_languages(docs)
-    found = identify_languages(docs.withColumn("_whole", F.col("text")), model)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= least)).withColumnRenamed(
-        "_whole", "text"
-    ).select(*docs.columns)
+    if not model.languages:
+        return docs
+    rows = docs.select(F.struct(*docs.columns).alias("rest"))
+    found = rows.mapInArrow(_identify(model, "text"), f"rest {rows.schema['rest'].dataType.simpleString()}, {_FOUND_TYPES}")
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= least)).select("rest.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

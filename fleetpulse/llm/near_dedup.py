@@ -27,6 +27,7 @@ from fleetpulse.llm.words import mix, shingles, word_hashes
 SHINGLE_WORDS = 5
 BINS, BAND = 128, 4
 PERCENT = 75  # least overlap of two sets, in percent of their union
+ROWS = 500  # rows whose sets a task holds at once
 BLOCK = 500  # members of a bucket that one task compares with as many others
 
 #: For each bin, the bins to borrow from, in turn.
@@ -55,9 +56,14 @@ def band_keys(sets: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ROWS rows, so that few sets are in memory at once."""
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, max(1, len(batch)), ROWS))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per row: shingle count, a 128-bit name of the set, and its bucket keys."""
-    for batch in batches:
+    for batch in _in_turn(batches):
         counts, names, bands = [], [], []
         for text in batch.column("_text"):
             sets = shingles(word_hashes(text.as_py()), SHINGLE_WORDS)
@@ -71,7 +77,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_turn(batches):
         sets = [shingles(word_hashes(t.as_py()), SHINGLE_WORDS).view(np.int64) for t in batch.column("_text")]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 

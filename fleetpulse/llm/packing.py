@@ -24,6 +24,7 @@ from fleetpulse.llm.tables import keep, read_table
 
 WINDOW = 2048
 END_ID = 1
+PIECES = 500  # pieces that leave a task at once
 
 
 def fill(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -92,23 +93,32 @@ def _place(places: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def _cut(path: str, window: int, end_id: int, with_ids: bool):
+    names = ["start", "length", "ids_crc32", "doc_tokens", "ids", "_task", "_rank"]
+    kinds = [*[pa.int64()] * 4, pa.binary(), pa.int64(), pa.int64()]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(window + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            rows: list[tuple] = []
+            which, rows = [], []
+
+            def made() -> pa.RecordBatch:
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * len(names), kinds)]
+                done = pa.RecordBatch.from_arrays([batch.column("_id").take(pa.array(which, pa.int64())), *columns], ["_id", *names])
+                which.clear()
+                rows.clear()
+                return done
+
             for i, ids in enumerate(encoder(path).encode(batch.column("_text"))):
                 ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     data = piece.astype("<u4").tobytes()
-                    rows.append((i, start, len(piece), zlib.crc32(data), len(ids), data if with_ids else None, task, seen[len(piece)]))
+                    which.append(i)
+                    rows.append((start, len(piece), zlib.crc32(data), len(ids), data if with_ids else None, task, seen[len(piece)]))
                     seen[len(piece)] += 1
-            which, *columns = zip(*rows) if rows else [()] * 8
-            kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(pa.array(which, pa.int64())), *map(pa.array, columns, kinds)],
-                ["_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "_task", "_rank"],
-            )
+                    if len(rows) == PIECES:
+                        yield made()
+            yield made()
 
     return cut
 

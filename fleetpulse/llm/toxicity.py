@@ -21,11 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import read_table
+from fleetpulse.llm.tables import keep, read_table
 from fleetpulse.llm.vocabulary import held_out, sample_rows, words_of
 
-SAMPLE_DOCS = 12_000  # labelled documents that a model is fitted on, and characters of each
-SAMPLE_CHARS = 20_000
+SAMPLE_DOCS = 12_000  # labelled documents, about, whose whole texts a model is fitted on
 PRIOR_WORDS = 100_000.0  # weight of the prior, in words
 WORD_COST = 0.5
 SIGNIFICANT = 4.0  # standard errors by which log-odds must exceed 0
@@ -36,24 +35,26 @@ def maximal_segments(at: np.ndarray, gains: np.ndarray, cost: float = WORD_COST)
     """All maximal scoring segments as (first word, last word, score).
 
     Words at the sorted places `at` add `gains` (positive), every other word
-    takes `cost`. Each word is looked at once and each segment merged once.
+    takes `cost`. Each segment knows the nearest one before it that starts at
+    a lower total, so the time needed grows with the number of words alone.
     """
-    segments: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    segments: list[tuple[int, int, float, float, int]] = []  # first, last, total before and after, the lower one
     total, last = 0.0, -1
     for place, gain in zip(at.tolist(), gains.tolist()):
         total -= cost * (place - last - 1)
         first, before, after = place, total, total + gain
         total, last = after, place
+        k = len(segments) - 1
         while True:
-            k = len(segments) - 1
             while k >= 0 and segments[k][2] >= before:
-                k -= 1
+                k = segments[k][4]
             if k < 0 or segments[k][3] >= after:
                 break
-            first, before = segments[k][0], segments[k][2]
+            first, _, before, _, lower = segments[k]
             del segments[k:]
-        segments.append((first, place, before, after))
-    return [(a, b, after - before) for a, b, before, after in segments]
+            k = lower
+        segments.append((first, place, before, after, k))
+    return [(a, b, after - before) for a, b, before, after, _ in segments]
 
 
 @dataclass
@@ -101,49 +102,83 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def _word_counts(texts: list[str]) -> pa.Table:
-    parts = [
-        pa.table({"word": distinct, "n": np.bincount(which, minlength=len(distinct))})
-        for distinct, which, _ in words_of(pa.array(texts, pa.string()))
-    ]
-    return pa.concat_tables(parts)
-
-
-def _stem_gains(toxic: pa.Table, clean: pa.Table, letters: int) -> dict[str, float]:
-    """The log-odds of the beginnings of `letters` letters that are significantly toxic."""
-    seen = pa.concat_tables([
-        pa.table({"stem": pc.utf8_slice_codeunits(t["word"], 0, letters), "toxic": t["n"] if k else none, "clean": none if k else t["n"]})
-        for k, t in enumerate((clean, toxic)) for none in [pa.array(np.zeros(len(t), np.int64))]
-    ]).group_by("stem").aggregate([("toxic", "sum"), ("clean", "sum")])
-    counts = np.stack([seen["toxic_sum"].to_numpy(), seen["clean_sum"].to_numpy()]).astype(float)
-    smooth = counts + counts.sum(axis=0) / counts.sum() * PRIOR_WORDS
-    odds = np.log(smooth / (smooth.sum(axis=1, keepdims=True) - smooth))
-    difference = odds[0] - odds[1]
-    found = np.flatnonzero(difference > np.maximum(1.0, SIGNIFICANT * np.sqrt((1 / smooth).sum(axis=0))))
-    return {w: float(g) for w, g in zip(seen["stem"].take(found).to_pylist(), difference[found]) if w}
-
-
-def fit_toxicity(sample: list) -> ToxicityModel:
-    """A model from rows of text and label (1: toxic)."""
-    labels = np.array([float(r["label"]) for r in sample])
-    if not labels.any() or labels.all():
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often toxic and clean texts use each word beginning of STEMS."""
+    for batch in batches:
+        for label in (0, 1):
+            for distinct, which, _ in words_of(batch.column("text").filter(pc.equal(batch.column("label"), label))):
+                times = pa.array(np.bincount(which, minlength=len(distinct)))
+                none = pa.array(np.zeros(len(times), np.int64))
+                for letters in STEMS:
+                    stems = pc.utf8_slice_codeunits(distinct, 0, letters).cast(pa.string())
+                    counts = (times, none) if label else (none, times)
+                    yield pa.RecordBatch.from_arrays([pa.array([letters] * len(times)), stems, *counts], ["letters", "stem", "toxic", "clean"])
+
+
+def _stem_gains(sample: DataFrame) -> list[dict[str, float]]:
+    """For each of STEMS, the log-odds of the beginnings that are significantly toxic; only these reach the driver."""
+    counts = keep(
+        sample.mapInArrow(_count_stems, "letters long, stem string, toxic long, clean long")
+        .groupBy("letters", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        "word-beginnings",
+    )
+    totals = counts.groupBy("letters").agg(F.sum("toxic").alias("_toxic"), F.sum("clean").alias("_clean"))
+    prior = (F.col("toxic") + F.col("clean")) / (F.col("_toxic") + F.col("_clean")) * PRIOR_WORDS
+    smooth = {k: F.col(k) + prior for k in ("toxic", "clean")}
+    odds = {k: F.log(v / (F.col(f"_{k}") + PRIOR_WORDS - v)) for k, v in smooth.items()}
+    error = F.sqrt(1 / smooth["toxic"] + 1 / smooth["clean"])
+    found = counts.join(F.broadcast(totals), "letters").withColumns({"gain": odds["toxic"] - odds["clean"], "error": error})
+    found = found.filter((F.col("stem") != "") & (F.col("gain") > F.greatest(F.lit(1.0), SIGNIFICANT * F.col("error"))))
+    gains: dict[int, dict[str, float]] = {letters: {} for letters in STEMS}
+    for r in found.select("letters", "stem", "gain").collect():
+        gains[r["letters"]][r["stem"]] = r["gain"]
+    return list(gains.values())
+
+
+def _clean_gains(model: ToxicityModel):
+    """How many words of clean texts have each gain."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for distinct, which, _ in words_of(batch.column("text")):
+                gains, place = np.unique(model.word_gains(distinct), return_inverse=True)
+                times = np.bincount(place[which], minlength=len(gains))
+                yield pa.RecordBatch.from_arrays([pa.array(gains), pa.array(times)], ["gain", "n"])
+
+    return count
+
+
+def _surprises(model: ToxicityModel):
+    def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.surprise(*x) for x in model.read(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.float64())], ["label", "surprise"])
+
+    return surprises
+
+
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """A model from rows of `text` and `label` (1: toxic)."""
+    sample = keep(sample.select(F.coalesce("text", F.lit("")).alias("text"), (F.col("label") == 1).cast("int").alias("label")), "labelled-texts")
+    if {r["label"] for r in sample.select("label").distinct().collect()} != {0, 1}:
         return ToxicityModel([], curve=(-3.0, 0.0))
-    clean, toxic = (_word_counts([r["text"] for r in sample if r["label"] == k]) for k in (0, 1))
-    model = ToxicityModel([_stem_gains(toxic, clean, letters) for letters in STEMS])
-
-    # The decay makes the mean of exp(decay * score) over the words of clean texts 1; half a word more of each
-    # toxic form than was seen keeps it finite.
-    gains, times = model.word_gains(clean["word"].combine_chunks()), clean["n"].to_numpy()
-    total, hits = times.sum() + 0.5, gains > 0
-    share, hit = np.append(times[hits], 0.5) / total, np.append(gains[hits], gains.max(initial=1.0))
+    model = ToxicityModel(_stem_gains(sample))
+
+    # The decay makes the mean of exp(decay * score) over the words of clean texts 1; half a word more of the
+    # highest gain than was seen keeps it finite.
+    clean = sample.filter("label = 0").select("text").mapInArrow(_clean_gains(model), "gain double, n long")
+    times = {r["gain"]: r["n"] for r in clean.groupBy("gain").agg(F.sum("n").alias("n")).collect()}
+    total, words = sum(times.values()) + 0.5, times.pop(0.0, 0)
+    hit = np.array([*times, max(times, default=1.0)])
+    share, missed = np.array([*times.values(), 0.5]) / total, words / total
     low, high = 0.0, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        mean = (share * np.exp(middle * hit)).sum() + (1 - share.sum()) * np.exp(-middle * WORD_COST)
+        mean = (share * np.exp(middle * hit)).sum() + missed * np.exp(-middle * WORD_COST)
         low, high = (middle, high) if mean < 1 else (low, middle)
     model.decay = low or 1.0
-    surprises = [model.surprise(*x) for x in model.read(pa.array([r["text"] for r in sample], pa.string()))]
-    model.curve = _logistic(np.log1p(surprises), labels)
+    scored = sample.mapInArrow(_surprises(model), "label int, surprise double").toArrow()
+    model.curve = _logistic(np.log1p(scored["surprise"].to_numpy()), scored["label"].to_numpy().astype(float))
     return model
 
 
@@ -178,12 +213,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """A model from the texts of up to SAMPLE_DOCS rows of `labels` (the id and `toxic`) that are not held out."""
+    """A model from the whole texts of about SAMPLE_DOCS rows of `labels` (the id and `toxic`) that are not held out."""
     labelled = labels.filter(~held_out(doc_id) & F.col("toxic").isNotNull())
     chosen = sample_rows(labelled, doc_id, SAMPLE_DOCS).select(F.col(doc_id).alias("_id"), F.col("toxic").alias("label"))
-    start = F.substring(F.coalesce(F.col(text), F.lit("")), 1, SAMPLE_CHARS)
-    texts = docs.select(F.col(doc_id).alias("_id"), start.alias("text")).join(F.broadcast(chosen), "_id")
-    return fit_toxicity(texts.select("text", "label").limit(SAMPLE_DOCS).collect())
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id")
+    return fit_toxicity(texts)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8_000_000  # text handled at once; a longer text is handled alone
+SLICE_BYTES = 2_000_000  # text handled at once; a longer text is handled alone
 
 
 def held_out(doc_id: str) -> Column:
@@ -19,9 +19,9 @@ def held_out(doc_id: str) -> Column:
 
 
 def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About `rows` rows of `df` and never more, chosen by a hash of `key`, so no task sends more than its share."""
+    """About `rows` rows of `df`, or all if it has fewer, chosen by a hash of `key` where they lie."""
     share = rows / max(1, df.count())
-    return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40))).limit(rows)
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
 def words_of(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

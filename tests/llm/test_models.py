@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fleetpulse.llm.language import best_path, document_languages, drop_unidentified, identify_languages, learn_languages
 from fleetpulse.llm.neighbours import nearest_vectors
-from fleetpulse.llm.toxicity import document_toxicity, learn_toxicity, maximal_segments, score_toxicity
+from fleetpulse.llm.toxicity import document_toxicity, fit_toxicity, learn_toxicity, maximal_segments, score_toxicity
 
 
 def test_language_of_held_out_documents(spark, data_dir):
@@ -44,20 +45,51 @@ def test_best_path_beats_all_others():
         assert np.isclose(value(best_path(scores, 2.0)), max(map(value, itertools.product(range(3), repeat=6))))
 
 
-def test_maximal_segments_include_the_best_one():
+def _best_first(line, offset=0):
+    """The best stretch of a line of scores, then those of what is left on both sides, as (first, last)."""
+    sums = [(line[a:b].sum(), a, b) for a in range(len(line)) for b in range(a + 1, len(line) + 1)]
+    best, a, b = max(sums, default=(0.0, 0, 0))
+    if best <= 0:
+        return []
+    return _best_first(line[:a], offset) + [(offset + a, offset + b - 1)] + _best_first(line[b:], offset + b)
+
+
+def test_maximal_segments_equal_brute_force():
     rng = np.random.default_rng(4)
-    for _ in range(30):
-        at = np.flatnonzero(rng.random(30) < 0.3)
+    for _ in range(40):
+        at = np.flatnonzero(rng.random(30) < 0.4)
         gains = rng.random(len(at)) * 3 + 0.1
         line = np.full(30, -0.5)
         line[at] = gains
-        best = max((line[a:b].sum() for a in range(30) for b in range(a + 1, 31)), default=0)
         found = maximal_segments(at, gains)
-        assert not len(at) or np.isclose(max(s for *_, s in found), best)
-        assert all(a[1] < b[0] for a, b in zip(found, found[1:]))
+        assert [s[:2] for s in found] == _best_first(line)
         assert all(np.isclose(line[a : b + 1].sum(), s) for a, b, s in found)
 
 
+def test_maximal_segments_of_many_hits_take_little_time():
+    started = time.perf_counter()
+    maximal_segments(np.arange(0, 1_600_000, 10), np.full(160_000, 1.0))
+    assert time.perf_counter() - started < 5
+
+
+def test_a_text_that_turns_toxic_late_teaches_its_end(spark):
+    """Made-up words: `vile...` marks toxic texts, after more than 20,000 characters of ordinary ones."""
+    start = "plain words of all kinds " * 1000
+    rows = [(start + ("vilest vileness " * 20 if i % 4 == 0 else "mild kindness " * 20), int(i % 4 == 0)) for i in range(80)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    odd = spark.createDataFrame([(1, start), (2, start + "vilest vileness " * 20)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(odd, model).collect()}
+    assert scores[1] < 0.3 < 0.7 < scores[2]
+
+
+def test_documents_without_a_known_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None, {"a": 1}, 2), (2, None, None, None, 3)], "doc_id long, text string, lang string, _whole map<string,int>, _text int")
+    assert [r["lang_pred"] for r in identify_languages(docs, learn_languages(docs)).collect()] == ["und", "und"]
+    assert drop_unidentified(docs).count() == 2
+    labelled = docs.withColumn("lang", F.lit("en")).unionByName(docs.withColumn("doc_id", F.col("doc_id") + 10).withColumn("lang", F.lit("en")))
+    assert drop_unidentified(labelled).columns == docs.columns
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     path = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{path}/labels.parquet")
