@@ -26,7 +26,7 @@ CONTAINED = 80  # percent of a phrase's occurrences inside a longer one from whi
 TOP = 2000
 UNKNOWN = "und"
 
-SLICE = 1_000_000  # characters handled at once
+SLICE = 250_000  # characters handled at once
 FILTER_BITS = 27  # the filter of frequent pairs has two to this power bits
 
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: blank, 2: ends a piece
@@ -144,16 +144,16 @@ def _count(lengths: list[int], pairs: np.ndarray | None):
                     many, text = np.diff(np.append(new, len(at))), words.text[at[order[new]]]
                     by_text = np.argsort(text)  # neighbours that share their text's key compress well
                     new, text = new[by_text], keys[text[by_text]]
-                    columns = large[new].view(np.int64), small[new].view(np.int64), many[by_text], text, text
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["large", "small", "n", "one", "other"])
+                    columns = large[new].view(np.int64), small[new].view(np.int64), many[by_text], text
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["large", "small", "n", "text"])
 
     return count
 
 
 def _frequent(texts: DataFrame, lengths: list[int], least: int, pairs: np.ndarray | None = None) -> DataFrame:
     """Fingerprints of the phrases that occur `least` times or more, their counts, and two of the texts each is in."""
-    counted = texts.select("key", "language", "text").mapInArrow(_count(lengths, pairs), "large long, small long, n long, one long, other long")
-    sums = counted.groupBy("large", "small").agg(F.sum("n").alias("n"), F.min("one").alias("one"), F.max("other").alias("other"))
+    counted = texts.select("key", "language", "text").mapInArrow(_count(lengths, pairs), "large long, small long, n long, text long")
+    sums = counted.groupBy("large", "small").agg(F.sum("n").alias("n"), F.min("text").alias("one"), F.max("text").alias("other"))
     return keep(sums.filter(F.col("n") >= least), "frequent-phrases")
 
 
