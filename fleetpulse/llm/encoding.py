@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORDS_KNOWN = 300_000  # distinct words whose ids a Python worker remembers
-SLICE_CHARS = 3_000_000  # text laid out at once
+WORDS_KNOWN = 200_000  # distinct words whose ids a Python worker remembers
+SLICE_CHARS = 1_000_000  # text laid out at once
 
 
 def tokenizer_path(name: str) -> str:
