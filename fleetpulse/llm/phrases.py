@@ -254,12 +254,15 @@ def mine_phrases(
         .select("lang", F.explode(within).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     )
     total = counts.filter("length = 0").select("lang", "n")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    # A language's phrases are ranked in 64 parts first, so that no task sees them all.
+    best = [Window.partitionBy("lang", *part).orderBy(*order) for part in ([F.pmod(F.xxhash64("phrase"), F.lit(64))], [])]
     return (
         scored.join(longer, ["lang", "phrase"], "left")
         .filter(F.coalesce(F.col("longer") * 100 < F.col("a") * contained, F.lit(True)))
-        .withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= top)
-        .join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        .withColumn("rank", F.row_number().over(best[0])).filter(F.col("rank") <= top)
+        .withColumn("rank", F.row_number().over(best[1])).filter(F.col("rank") <= top)
+        .join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     )
 
 
