@@ -74,11 +74,12 @@ def label_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tr
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tracked: int = 4096) -> DataFrame:
     """The rows of `docs` that `label_copies` keeps, with their columns unchanged."""
     numbered = keep(
-        docs.withColumns({"_row": F.monotonically_increasing_id(), "_digest": _digest(text)}), "numbered-documents"
+        docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_row"), _digest(text).alias("_digest")),
+        "numbered-documents",
     )
-    labels = _label(numbered.select("_row", F.col(doc_id).alias("_id"), "_digest"), tracked)
+    labels = _label(numbered.select("_row", F.col("doc")[doc_id].alias("_id"), "_digest"), tracked)
     dropped = labels.filter(F.col("_row") != F.col("_best._row")).select("_row")
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return numbered.join(dropped, "_row", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,16 +81,16 @@ def drop_repeated_lines(
     split = F.split("_text", "\n")
     positions = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_dropped"))
     left = F.array_join(F.transform(positions, lambda i: F.get(F.col("_lines"), i)), "\n")
+    made = {
+        "n_lines": F.size("_lines").cast("long"),
+        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+        text: F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(left),
+    }
     return (
-        docs.withColumns({**row, "_text": whole})
+        docs.select(F.struct(*(c for c in docs.columns if c not in made)).alias("doc"), *(v.alias(k) for k, v in row.items()), whole.alias("_text"))
         .join(dropped, ["_row1", "_row2"], "left")
         .withColumn("_lines", split)
-        .withColumns({
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-            text: F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(left),
-        })
-        .select(*dict.fromkeys([*docs.columns, "n_lines", "n_dropped"]))
+        .select(*((made[c] if c in made else F.col("doc")[c]).alias(c) for c in dict.fromkeys([*docs.columns, "n_lines", "n_dropped"])))
     )
 
 

@@ -118,16 +118,18 @@ def weigh_documents(
     by = [*sides, "topic"]
     cells = keep(named.groupBy(*by).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     fitted = rake(cells, by, share, evenness, sweeps, targets).select(
-        *(F.col(c).alias(f"_{c}") for c in by),
-        F.when(F.col("tokens") > 0, F.col("goal") / F.col("tokens")).otherwise(1.0).alias("probability"),
+        F.struct(*by).alias("cell"), F.when(F.col("tokens") > 0, F.col("goal") / F.col("tokens")).otherwise(1.0).alias("probability")
     )
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
-    chance = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 52)) / float(1 << 52)
+    same = F.lit(True)
+    for c in by:
+        same &= F.col("doc")[c].eqNullSafe(F.col("cell")[c])
+    # Spark hashes no maps, but their entries.
+    values = [F.map_entries(c) if t.startswith("map<") else F.col(c) for c, t in docs.dtypes]
+    chance = F.pmod(F.xxhash64(*values), F.lit(1 << 52)) / float(1 << 52)
     return (
-        named.withColumn("_chance", chance)
-        .join(fitted, [*same])
-        .withColumn("drawn", F.col("_chance") < F.col("probability"))
-        .select(*docs.columns, "topic", "tokens", "probability", "drawn")
+        named.select(F.struct(*docs.columns, "topic", "tokens").alias("doc"), chance.alias("chance"))
+        .join(fitted, same)
+        .select("doc.*", "probability", (F.col("chance") < F.col("probability")).alias("drawn"))
     )
 
 

@@ -201,7 +201,8 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     labels = label_near_copies(docs, doc_id, text)
     gone = labels.groupBy(F.col(doc_id).alias("_gone")).agg(F.max("kept").alias("_kept")).filter("not _kept")
-    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_gone")), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    return rows.join(gone, F.col("doc")[doc_id].eqNullSafe(F.col("_gone")), "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

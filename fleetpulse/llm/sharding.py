@@ -41,7 +41,7 @@ def shard_records(
     columns = [c for c in records.columns if c not in ("size", "shard", "slot")]
     table = keep(
         records.select(
-            *columns,
+            F.struct(*columns).alias("record"),
             F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
             F.coalesce(key.cast("long"), F.lit(-(2**63))).alias("_key"),
             F.monotonically_increasing_id().alias("_row"),
@@ -72,13 +72,13 @@ def shard_records(
     within = Window.partitionBy("_range", "_part").orderBy("_key", "_row")
     middle = F.col("_bytes") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     placed = divided.join(F.broadcast(starts), ["_range", "_part"]).select(
-        *columns, "size",
+        "record", "size",
         F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("_rows") + F.row_number().over(within) - 1).alias("_index"),
     )
     firsts = placed.groupBy("shard").agg(F.min("_index").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").select(
-        *columns, "size", "shard", (F.col("_index") - F.col("_first")).alias("slot")
+        "record.*", "size", "shard", (F.col("_index") - F.col("_first")).alias("slot")
     )
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import components
 from fleetpulse.llm.exact_dedup import COPIES_SQL, drop_copies, label_copies
 from fleetpulse.llm.line_dedup import REPEATED_LINES_SQL, documents_without_repeated_lines, drop_repeated_lines
+from fleetpulse.llm.mixing import weigh_documents
 from fleetpulse.llm.near_dedup import drop_near_copies, label_near_copies
 from fleetpulse.llm.exact_dedup import document_copies
+from fleetpulse.llm.sharding import shard_records
 from fleetpulse.llm.words import PIECE, word_hashes
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -92,3 +95,16 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(5, 5)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 21)}, **{100 + i: 100 for i in range(1, 9)}}
+
+
+@pytest.mark.parametrize("operator", [
+    drop_copies, drop_near_copies, drop_repeated_lines, weigh_documents,
+    lambda docs: shard_records(docs, F.octet_length("text"), F.xxhash64("text"), 2),
+])
+def test_columns_keep_their_values_whatever_their_names(spark, operator):
+    names = ["_row", "_text", "_dropped", "_gone", "_source", "_key", "_id", "_digest", "doc", "record", "cell", "chance"]
+    texts = ["one two three", "four five six", None]
+    docs = spark.createDataFrame([(i, t, "s", "en") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    docs = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names}).withColumn("_map", F.create_map(F.lit("a"), "doc_id"))
+    rows = operator(docs).collect()
+    assert len(rows) == 3 and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names) and all(r["_map"] == {"a": r["doc_id"]} for r in rows)
