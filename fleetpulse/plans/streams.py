@@ -28,9 +28,11 @@ from fleetpulse.sources.tables import message_stream, store_stream
 from fleetpulse.streaming.alerts import ESCALATION
 from fleetpulse.streaming.common import commit_log, latest_committed
 from fleetpulse.streaming.dashboard import device_partials_schema
+from fleetpulse.streaming.delivery import UNDELIVERED
 from fleetpulse.streaming.export import exported_lines
 from fleetpulse.streaming import (
     start_anomaly_feed,
+    start_delivery_check,
     start_device_counts,
     start_export,
     start_fleet_stats,
@@ -102,6 +104,36 @@ def stream_heat_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ESCALATION).parquet(f"{work}/alerts")
 
 
+def stream_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log and the store for messages not stored within ten minutes; return them.
+
+    The store is keyed by `seq`, so the table of sources names each reading's
+    message, as it is when the stream starts. A store that ingest wrote holds
+    the message key itself and needs no such table.
+    """
+    work = fresh_dir(spark, "delivery")
+    readings = _store(spark, tables_dir).join(tables.sources(spark, tables_dir), "seq")
+    query = start_delivery_check(
+        _messages(spark, tables_dir), readings, f"{work}/reports", f"{work}/checkpoint", trigger=DRAIN,
+        state_partitions=_cores(spark),
+    )
+    query.awaitTermination()
+    return spark.read.schema(UNDELIVERED).parquet(f"{work}/reports")
+
+
+STREAM_DELIVERY_CHECK_SQL = """
+WITH present AS (
+  SELECT greatest((SELECT max(timestamp) FROM sensor_messages), (SELECT max(ingest_time) FROM reading_store)) AS now
+)
+SELECT DISTINCT m.partition, m.offset, m.timestamp AS arrived FROM sensor_messages m, present
+WHERE m.timestamp < now - INTERVAL 10 MINUTE AND NOT EXISTS (
+  SELECT 1 FROM reading_source s JOIN reading_store r USING (seq)
+  WHERE s.partition = m.partition AND s.offset = m.offset
+    AND r.ingest_time BETWEEN m.timestamp - INTERVAL 10 MINUTE AND m.timestamp + INTERVAL 10 MINUTE
+)
+"""
+
+
 def export_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the store into line protocol, skipping keys the ledger already holds; return (seq, line)."""
     work = fresh_dir(spark, "export-stream")

@@ -10,12 +10,14 @@ replayed batch finds and skips (`fleetpulse.streaming.common`).
 
 from fleetpulse.streaming.alerts import start_anomaly_feed, start_heat_escalation
 from fleetpulse.streaming.dashboard import start_device_counts, start_fleet_stats, start_recent
+from fleetpulse.streaming.delivery import start_delivery_check
 from fleetpulse.streaming.export import start_export
 from fleetpulse.streaming.health import start_message_quality
 from fleetpulse.streaming.ingest import start_ingest, start_ingest_to
 
 __all__ = [
     "start_anomaly_feed",
+    "start_delivery_check",
     "start_device_counts",
     "start_export",
     "start_fleet_stats",

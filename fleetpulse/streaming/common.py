@@ -86,6 +86,12 @@ def has_commits(spark: SparkSession, commits: str) -> bool:
     return log is not None and not log.isEmpty()
 
 
+def newest_batch(spark: SparkSession, commits: str) -> int | None:
+    """The highest batch id that has a commit row, or None."""
+    log = _commits(spark, commits)
+    return log.agg(F.max("batch_id")).first()[0] if log is not None else None
+
+
 def is_committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
     """Whether batch `batch_id` already has a commit row (reads one folder of the log)."""
     log = _commits(spark, commits)
