@@ -35,12 +35,12 @@ def sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_path(path: str) -> str:
-    """A path a file stream can watch: a folder as is, a single local file as a glob.
+    """A path a file stream can watch: a local folder as is, a single file or a remote path as a glob.
 
     File streams watch folders; a table kept as one file is matched by a glob
-    on its own name instead.
+    on its own name instead, which finds a folder of that name as well.
     """
     local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
+    if "://" in path or os.path.isfile(local):
         return path + "*"
     return path
