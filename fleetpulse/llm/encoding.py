@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 
 WORDS_KNOWN = 200_000  # distinct words whose ids a Python worker remembers
 SLICE_CHARS = 1_000_000  # text laid out at once
+SHORT = 40  # characters up to which a word that is not all letters is remembered
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # punctuation that may follow a run of letters
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,18 +28,18 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> str:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     rest = [b for b in range(256) if b not in printable]
-    return {b: chr(256 + i) for i, b in enumerate(rest)}
+    return "".join(chr(b if b in printable else 256 + rest.index(b)) for b in range(256))
 
 
 class Encoder:
     """Encodes texts with the tokenizer in a JSON file; strings of special tokens count as text.
 
     For byte-level vocabularies whose pattern puts a run of letters, with or
-    without the space before it, and a full stop or comma apart.
+    without the space before it, and a run of punctuation after it apart.
     """
 
     def __init__(self, path: str):
@@ -46,45 +49,79 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes | None] = {}
+        self._marks = {"": b""}
         self._letters = _byte_letters()
         self._newline = self._whole("\n")
-        self._marks = {mark: self._whole(mark) for mark in ".,"} | {"": b""}
         self._space = " " if self._whole(" a") != self._whole("a") else ""
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _run(self, letters: str) -> bytes:
-        """Ids of a run of letters with or without a space before it."""
-        if self._normalizer:
-            letters = letters.lower() if letters.isascii() else self._normalizer.normalize_str(letters)
-        written = letters.encode().decode("latin-1").translate(self._letters)
-        return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
-
-    def _word(self, word: str) -> bytes | None:
+    def _spaced(self, word: str) -> bytes | None:
         """Ids of a word with the line break or else the space before it; None if it has other blanks at an end."""
-        start, bare = (self._newline, word[1:]) if word[:1] == "\n" else (b"", word)
-        space = "" if start or word[:1] == "\n" else self._space
-        mark = bare[-1:] if bare[-1:] in self._marks else ""
-        letters = bare[:-1] if mark else bare
-        if letters.isalpha():
-            key = space + letters
-            if (ids := self._known.get(key)) is None:
-                if len(self._known) >= WORDS_KNOWN:
-                    self._known.clear()
-                ids = self._known[key] = self._run(key)
-            return start + ids + self._marks[mark]
+        bare = word.removeprefix("\n")
         if not bare or bare[0].isspace() or bare[-1].isspace():
             return None
-        return start + self._whole(space + bare)
+        return self._newline + self._whole(bare) if word[0] == "\n" else self._whole(self._space + bare)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of runs of letters, each with the line break or else the space before it.
+
+        None if normalising adds an accent of its own, as to some capitals: punctuation after it joins it.
+        """
+        runs = [w.removeprefix("\n") for w in words]
+        if self._normalizer:
+            rare = [r for r in runs if not r.isascii()]
+            normal = self._normalizer.normalize_str(" ".join(rare)).split(" ") if rare else []
+            changed = dict(zip(rare, normal, strict=True))
+            runs = [changed.get(r) or r.lower() for r in runs]
+        lines = "\n".join(r if w[0] == "\n" else self._space + r for w, r in zip(words, runs))
+        written = charmap_decode(lines.encode(), "strict", self._letters)[0].split(self._letters[10])
+        for word, run, letters in zip(words, runs, written):
+            if not run.isalpha():
+                self._known[word] = None
+                continue
+            ids = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+            self._known[word] = self._newline + ids if word[0] == "\n" else ids
+
+    def _words(self, words: list[str]) -> list[bytes | None]:
+        """Ids of distinct words as `_spaced` gives them."""
+        if len(self._known) + len(self._marks) >= WORDS_KNOWN:
+            self._known.clear()
+            self._marks = {"": b""}
+        known, marks = self._known, self._marks
+        ids, runs, new = [*map(known.get, words)], [], {}
+        for i, word in enumerate(words):
+            if ids[i] is None:
+                run = word.rstrip(MARKS)
+                if run.removeprefix("\n").isalpha():
+                    runs.append((i, run, word[len(run) :]))
+                    if run not in known:
+                        new[run] = None
+                else:
+                    ids[i] = self._spaced(word)
+                    if ids[i] and len(word) <= SHORT:
+                        known[word] = ids[i]
+        if new:
+            self._learn([*new])
+        for i, run, mark in runs:
+            if known[run] is None:
+                ids[i] = self._spaced(words[i])
+                continue
+            if (after := marks.get(mark)) is None:
+                after = self._whole(mark)
+                if len(mark) <= SHORT:
+                    marks[mark] = after
+            ids[i] = known[run] + after
+        return ids
 
     def _slice(self, texts: pa.Array) -> list[np.ndarray]:
         break_, nothing = (pa.scalar(x, texts.type) for x in ("\n", ""))
         marked = pc.binary_join_element_wise(break_, pc.replace_substring(texts, "\n", " \n"), nothing)
         words = pc.split_pattern(marked, " ")
         distinct = words.flatten().dictionary_encode()
-        ids = [self._word(w) for w in distinct.dictionary.to_pylist()]
+        ids = self._words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         odd = np.array([x is None for x in ids])
         ids = [x or b"" for x in ids]
         size = np.array([*map(len, ids)]) // 4

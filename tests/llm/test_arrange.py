@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.encoding import encoder, tokenizer_path
+from fleetpulse.llm.encoding import Encoder, encoder, tokenizer_path
 from fleetpulse.llm.mixing import mix_documents, weigh_documents
 from fleetpulse.llm.packing import pack_documents, plan_windows
 from fleetpulse.llm.sharding import shard_records, write_shards
@@ -95,6 +95,27 @@ def test_encoder_equals_the_tokenizer():
         assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
 
 
+def test_encoder_handles_accents_and_punctuation_after_words():
+    # Words made up for this test.
+    words = ["İ", "İzmir,", "bİ!", "ΣΑΣ--", "end...", "can't,", "x''", "ab),", "mp3,", "", "\nİ.", "\nfoo;", "Foo", "foo", "foo;"]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(len(words))] + words
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        plain = Tokenizer.from_file(tokenizer_path(name))
+        plain.encode_special_tokens = True
+        for _ in range(2):  # the second time from memory
+            got = [ids.tolist() for ids in encoder(tokenizer_path(name)).encode(pa.array(texts))]
+            assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_encoder_spends_one_call_on_words_that_differ_in_punctuation(monkeypatch):
+    fresh, calls = Encoder(tokenizer_path("word_bpe_49k.json")), []
+    whole = fresh._whole
+    monkeypatch.setattr(fresh, "_whole", lambda text: calls.append(text) or whole(text))
+    letters = "abcdefghij"
+    texts = [f"{a}{b}{c}***" for a in letters for b in letters for c in letters]
+    assert len([*fresh.encode(pa.array(texts))]) == 1000 and len(calls) <= 2
+
+
 def test_packed_pieces_hold_the_documents(spark):
     docs = _docs(spark, ODD_TEXTS)
     path = tokenizer_path("word_bpe_49k.json")
