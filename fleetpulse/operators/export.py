@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.formats import iso_micros_json_options, json_with_bare_non_finite, line_protocol
 from fleetpulse.schemas import MEASUREMENT, READING_FIELDS, STORE_COLUMNS, UNKNOWN_DEVICE
+from fleetpulse.session import checkpoint_root
 
 # The 32-bit float keys of a reading.
 FLOAT_FIELDS = ["temperature_celsius", "humidity_percent"]
@@ -125,16 +126,27 @@ def publish_readings(store: DataFrame) -> DataFrame:
     return store.select("seq", payload.cast("binary").alias("value"))
 
 
+def keys_in_ranges(store: DataFrame, size: int) -> DataFrame:
+    """The store's `seq` and `_bucket`, the number of its range: about `size` readings each, in ascending order.
+
+    Checkpointed, so that a repeated task finds the same ranges.
+    """
+    checkpoint_root(store.sparkSession)
+    keys = store.select("seq").where(F.col("seq").isNotNull())
+    ranges = max(1, -(-keys.count() // size))
+    return keys.repartitionByRange(ranges, "seq").withColumn("_bucket", F.spark_partition_id()).checkpoint()
+
+
 def export_coverage(store: DataFrame, ledger: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Longest runs of readings, in `seq` order, that are all exported or all not.
 
-    Runs are found within ranges of `bucket_size` keys. A table of one row a
-    range then tells which first runs go on from the range before, and where
-    they began.
+    Runs are found within ranges of about `bucket_size` readings, however far
+    apart their keys are. A table of one row a range then tells which first
+    runs go on from the range before, and where they began.
     """
     done = ledger.select("seq").distinct().withColumn("_done", F.lit(True))
-    readings = store.select("seq").join(done, "seq", "left").select(
-        "seq", F.col("_done").isNotNull().alias("exported"), F.floor(F.col("seq") / bucket_size).alias("_bucket")
+    readings = keys_in_ranges(store, bucket_size).join(done, "seq", "left").select(
+        "seq", F.col("_done").isNotNull().alias("exported"), "_bucket"
     )
     in_bucket = Window.partitionBy("_bucket").orderBy("seq")
     changes = F.coalesce(F.lag("exported").over(in_bucket) != F.col("exported"), F.lit(False))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import history
-from fleetpulse.operators.export import export_coverage
+from fleetpulse.operators.export import export_coverage, keys_in_ranges
 from fleetpulse.operators.repair import repair_readings
 from fleetpulse.plans import cleanup
 from fleetpulse.plans import history as jobs
@@ -41,6 +41,15 @@ def test_coverage_runs_cross_many_ranges(spark):
     assert export_coverage(store.limit(0), ledger).count() == 0
 
 
+def test_coverage_has_few_ranges_however_far_apart_keys_are(spark):
+    store = spark.range(0, 1000, 1, 3).select((F.col("id") * (1 << 41) + (1 << 57)).alias("seq"))
+    ranges = keys_in_ranges(store, 250).groupBy("_bucket").agg(F.min("seq"), F.max("seq"), F.count("*")).orderBy("_bucket").collect()
+    assert 1 < len(ranges) <= 4 and sum(r[3] for r in ranges) == 1000
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+    found = export_coverage(store, store.where(F.col("seq") < 600 * (1 << 41) + (1 << 57)), 250).collect()
+    assert sorted((r["exported"], r["readings"]) for r in found) == [(False, 400), (True, 600)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_percentiles_stay_within_a_point_of_rank(spark, data_dir, folder, scratch):
     path = f"{data_dir}/{folder}"
