@@ -91,12 +91,15 @@ class Encoder:
             self._known.clear()
             self._marks = {"": b""}
         known, marks = self._known, self._marks
-        ids, runs, new = [*map(known.get, words)], [], {}
+        ids, new = [*map(known.get, words)], {}
+        places, runs, ends = [], [], []  # apart, as a tuple for each word would keep the garbage collector busy
         for i, word in enumerate(words):
             if ids[i] is None:
                 run = word.rstrip(MARKS)
                 if run.removeprefix("\n").isalpha():
-                    runs.append((i, run, word[len(run) :]))
+                    places.append(i)
+                    runs.append(run)
+                    ends.append(word[len(run) :])
                     if run not in known:
                         new[run] = None
                 else:
@@ -105,7 +108,7 @@ class Encoder:
                         known[word] = ids[i]
         if new:
             self._learn([*new])
-        for i, run, mark in runs:
+        for i, run, mark in zip(places, runs, ends):
             if known[run] is None:
                 ids[i] = self._spaced(words[i])
                 continue
